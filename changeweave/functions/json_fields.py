@@ -69,38 +69,50 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def long_field(v: Column) -> tuple[Column, Column]:
-    """(value, is_bad) of a long field held in a variant."""
-    t = json_type(v)
-    s = F.variant_get(v, "$", "string")
-    digits = F.regexp_extract(s, _LONG_TEXT, 1)
-    parsed_text = F.when(digits != F.lit(""), digits.try_cast("bigint"))
-    value = (F.when(t == F.lit("BIGINT"), F.variant_get(v, "$", "bigint"))
-             .when((t == F.lit("STRING")) & (s != F.lit("")), parsed_text))
-    bad = (F.when(v.isNull() | (t == F.lit("VOID")) | (t == F.lit("BIGINT")), F.lit(False))
-           .when(t == F.lit("STRING"), (s != F.lit("")) & parsed_text.isNull())
-           .otherwise(F.lit(True)))
-    return value, bad
-
-
-def text_field(v: Column) -> tuple[Column, Column]:
-    """(value, is_bad) of a text field: objects and arrays are bad."""
-    t = json_type(v)
-    bad = F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
-    return F.when(~bad, v.cast("string")), bad
-
-
-def double_field(v: Column, default: float = 0.0) -> tuple[Column, Column]:
-    """(value, is_bad) of a double field; null, missing or empty gives ``default``."""
-    t = json_type(v)
-    s = F.variant_get(v, "$", "string")
-    number = F.regexp_extract(s, _DOUBLE_TEXT, 1)
-    is_num = (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | (t == F.lit("FLOAT")) | t.startswith("DECIMAL")
-    value = (F.when(v.isNull() | (t == F.lit("VOID")), F.lit(default))
+# Each field is decoded in three projections so that no sub-expression is
+# evaluated more than once per row: (1) its JSON type and string content,
+# (2) the number text pulled out of a string, (3) the value and bad flag.
+
+def field_parts(kind: str, v: Column) -> dict[str, Column]:
+    """Stage 1: JSON type name and, for strings, the string content."""
+    parts = {"t": json_type(v)}
+    if kind in ("long", "double"):
+        parts["s"] = F.variant_get(v, "$", "string")
+    return parts
+
+
+def field_number_text(kind: str, s: Column) -> Column | None:
+    """Stage 2: the number text inside a string field ("" when not a number)."""
+    if kind == "long":
+        return F.regexp_extract(s, _LONG_TEXT, 1)
+    if kind == "double":
+        return F.regexp_extract(s, _DOUBLE_TEXT, 1)
+    return None
+
+
+def field_value(kind: str, v: Column, t: Column, s: Column | None, x: Column | None,
+                default: float = 0.0) -> tuple[Column, Column]:
+    """Stage 3: (value, is_bad) of one field."""
+    absent = v.isNull() | (t == F.lit("VOID"))
+    is_str = t == F.lit("STRING")
+    if kind == "long":
+        parsed = F.when(x != F.lit(""), x.try_cast("bigint"))
+        value = (F.when(t == F.lit("BIGINT"), F.variant_get(v, "$", "bigint"))
+                 .when(is_str & (s != F.lit("")), parsed))
+        bad = (F.when(absent | (t == F.lit("BIGINT")), F.lit(False))
+               .when(is_str, (s != F.lit("")) & parsed.isNull())
+               .otherwise(F.lit(True)))
+        return value, bad
+    if kind == "text":
+        bad = F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
+        return F.when(~bad, v.cast("string")), bad
+    is_num = ((t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | (t == F.lit("FLOAT"))
+              | t.startswith("DECIMAL"))
+    value = (F.when(absent, F.lit(default))
              .when(is_num, v.cast("double"))
-             .when((t == F.lit("STRING")) & (s == F.lit("")), F.lit(default))
-             .when((t == F.lit("STRING")) & (number != F.lit("")), number.try_cast("double")))
-    bad = (F.when(v.isNull() | (t == F.lit("VOID")) | is_num, F.lit(False))
-           .when(t == F.lit("STRING"), (s != F.lit("")) & (number == F.lit("")))
+             .when(is_str & (s == F.lit("")), F.lit(default))
+             .when(is_str & (x != F.lit("")), x.try_cast("double")))
+    bad = (F.when(absent | is_num, F.lit(False))
+           .when(is_str, (s != F.lit("")) & (x == F.lit("")))
            .otherwise(F.lit(True)))
     return value, bad

@@ -73,12 +73,24 @@ MISSING_REQUIRED = "missing_required"
 _ENVELOPE_OUT = ["topic", "partition", "offset", "timestamp", "key"]
 
 
-def _field(kind: str, v):
-    if kind == "long":
-        return J.long_field(v)
-    if kind == "text":
-        return J.text_field(v)
-    return J.double_field(v)
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def spread(log: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread rows over the cluster's cores when a sizeable scan has fewer
+    splits than cores.
+
+    Decoding is CPU-bound; a log stored as a few large row groups would
+    otherwise decode in a few tasks. Inputs large enough to matter at scale
+    already have many splits and are left as they are (no shuffle), and
+    inputs under ``min_bytes`` are not worth a shuffle.
+    """
+    spark = log.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = log._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) >= min_bytes and log.rdd.getNumPartitions() < cores:
+        return log.repartition(cores)
+    return log
 
 
 def decode(log: DataFrame, spec: RecordSpec) -> DataFrame:
@@ -89,38 +101,47 @@ def decode(log: DataFrame, spec: RecordSpec) -> DataFrame:
     de-duplicated here; see ``accepted`` and ``rejects``.
     """
     v = F.col("value")
-    parsed = log.select(
+    base = _ENVELOPE_OUT + ["value", "_null_value", "_malformed", "_unknown"]
+    stage0 = log.select(
         *_ENVELOPE_OUT, "value",
         J.is_null_value(v).alias("_null_value"),
         J.parse_object(v, spec.json_names).alias("_obj"),
-        J.has_unknown_field(v, spec.json_names).alias("_unknown"),
-    )
-    cols = []
-    bads = []
-    for f in spec.fields:
-        value, bad = _field(f.kind, F.col("_obj")[f.json_name])
+        J.has_unknown_field(v, spec.json_names).alias("_unknown"))
+    nv = F.col("_null_value")
+    stage1 = stage0.select(
+        *_ENVELOPE_OUT, "value", "_null_value",
+        (~nv & J.is_malformed(v, F.col("_obj"))).alias("_malformed"),
+        (~nv & F.col("_unknown")).alias("_unknown"),
+        *[F.col("_obj")[f.json_name].alias(f"_v{i}") for i, f in enumerate(spec.fields)])
+    parts1, parts2 = [], []
+    for i, f in enumerate(spec.fields):
+        for name, c in J.field_parts(f.kind, F.col(f"_v{i}")).items():
+            parts1.append(c.alias(f"_{name}{i}"))
+        x = J.field_number_text(f.kind, F.col(f"_s{i}")) if f.kind != "text" else None
+        if x is not None:
+            parts2.append(x.alias(f"_x{i}"))
+    vcols = [f"_v{i}" for i in range(len(spec.fields))]
+    stage2 = stage1.select(*base, *vcols, *parts1)
+    stage3 = stage2.select("*", *parts2)
+    cols, bads = [], []
+    for i, f in enumerate(spec.fields):
+        s = F.col(f"_s{i}") if f.kind != "text" else None
+        x = F.col(f"_x{i}") if f.kind != "text" else None
+        value, bad = J.field_value(f.kind, F.col(f"_v{i}"), F.col(f"_t{i}"), s, x)
         cols.append(value.alias(f.column))
         bads.append(bad)
     any_bad = bads[0]
     for b in bads[1:]:
         any_bad = any_bad | b
-    nv = F.col("_null_value")
-    malformed = ~nv & J.is_malformed(v, F.col("_obj"))
-    unknown = ~nv & F.col("_unknown")
-    bad = ~nv & any_bad
-    typed = parsed.select(
-        *_ENVELOPE_OUT, "value", "_null_value",
-        malformed.alias("_malformed"), unknown.alias("_unknown"), bad.alias("_bad"),
-        *cols)
-    nv = F.col("_null_value")
+    typed = stage3.select(*base, (~nv & any_bad).alias("_bad"), *cols)
     if spec.changelog:
         reason = (F.when(F.col("key").isNull(), F.lit(NULL_KEY))
                   .when(F.col("_malformed"), F.lit(MALFORMED))
                   .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
                   .when(F.col("_bad"), F.lit(BAD_VALUE)))
         payload = [F.when(~nv, F.col(c)).alias(c) for c in spec.columns]
-        return typed.select(*_ENVELOPE_OUT, "value", nv.alias("deleted"), *payload,
-                            reason.alias("reason"))
+        return _settle(typed.select(*_ENVELOPE_OUT, "value", nv.alias("deleted"), *payload,
+                                    reason.alias("reason")))
     missing = nv
     for f in spec.fields:
         if f.required:
@@ -129,7 +150,18 @@ def decode(log: DataFrame, spec: RecordSpec) -> DataFrame:
               .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
               .when(F.col("_bad"), F.lit(BAD_VALUE))
               .when(missing, F.lit(MISSING_REQUIRED)))
-    return typed.select(*_ENVELOPE_OUT, "value", *spec.columns, reason.alias("reason"))
+    return _settle(typed.select(*_ENVELOPE_OUT, "value", *spec.columns, reason.alias("reason")))
+
+
+def _settle(df: DataFrame) -> DataFrame:
+    """Emit each decoded row through a one-element generator.
+
+    A later filter on ``reason`` or a typed field would otherwise be pushed
+    below the decoding projections with every expression inlined, so the
+    JSON parse would run again inside the filter. Predicates on generator
+    output stay above it and read the computed columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def accepted(decoded: DataFrame, spec: RecordSpec, *, dedupe: bool = True) -> DataFrame:

@@ -98,25 +98,37 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
     to each other when these columns end the order).
     """
     base = df.withColumn(_ON, order_num)
-    hot = hot_groups(base, group_cols, _ON, rows_per_bucket)
+    order = [F.col(c) for c in order_cols]
+    # The hot-group table has at most count(df) / rows_per_bucket rows, so
+    # bringing it to the driver and broadcasting it is bounded by design.
+    hot_rows = hot_groups(base, group_cols, _ON, rows_per_bucket).collect()
+    if not hot_rows:
+        rows = base.withColumn(_B, F.lit(None).cast("long")).withColumn(_S, F.lit(1))
+        return _finish(rows, group_cols, order, aggs, drop_copies_on)
+    hot = df.sparkSession.createDataFrame(
+        hot_rows, hot_groups(base, group_cols, _ON, rows_per_bucket).schema)
     bucket = F.when(F.col("_w").isNotNull(),
                     F.floor((F.col(_ON) - F.col("_lo")) / F.col("_w")).cast("long"))
     rows = (base.join(F.broadcast(hot), on=group_cols, how="left")
             .withColumn(_B, bucket).drop("_lo", "_w")
             .withColumn(_S, F.lit(1)))
     part = group_cols + [_B]
-    order = [F.col(c) for c in order_cols]
     sources = sorted({a.source for a in aggs})
     by_source = {a.source: a for a in aggs}
 
-    hot_rows = rows.where(F.col(_B).isNotNull())
-    summaries = hot_rows.groupBy(*part).agg(*[_summary(by_source[s], order) for s in sources])
+    hot_part = rows.where(F.col(_B).isNotNull())
+    summaries = hot_part.groupBy(*part).agg(*[_summary(by_source[s], order) for s in sources])
     prior = Window.partitionBy(*group_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(
         *part, *[_window_agg(by_source[s].kind, F.col(s), prior).alias(s) for s in sources])
     sentinels = carried.withColumn(_S, F.lit(0))
+    return _finish(rows.unionByName(sentinels, allowMissingColumns=True), group_cols, order,
+                   aggs, drop_copies_on)
 
-    merged = rows.unionByName(sentinels, allowMissingColumns=True)
+
+def _finish(merged: DataFrame, group_cols: list[str], order: list[Column], aggs: list[Agg],
+            drop_copies_on: list[str] | None) -> DataFrame:
+    part = group_cols + [_B]
     w = Window.partitionBy(*part).orderBy(F.col(_S), *order)
     inc = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exc = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,7 @@ SPECS = {ORDER_LOG: R.ORDER, CONTACT_LOG: R.CONTACT, ADDRESS_LOG: R.ADDRESS, ITE
 
 def decoded(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
     """Every raw row of a log, classified and typed (copies not collapsed)."""
-    return R.decode(read_log(spark, data_dir, log), SPECS[log])
+    return R.decode(R.spread(read_log(spark, data_dir, log)), SPECS[log])
 
 
 def accepted(spark: SparkSession, data_dir: str, log: str, dedupe: bool = True) -> DataFrame:
