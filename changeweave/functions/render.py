@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship these helpers to Python workers by value, so executors need not
 # have this package installed.
@@ -50,7 +51,7 @@ def java_double(x: float | None) -> str | None:
     return f"{sign}{digits[0]}.{digits[1:] or '0'}E{sci}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def java_double_text(s: pd.Series) -> pd.Series:
     """Column form of ``java_double`` (Arrow-batched)."""
     return s.map(java_double, na_action="ignore")

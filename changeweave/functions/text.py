@@ -9,6 +9,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship these helpers to Python workers by value, so executors need not
 # have this package installed.
@@ -27,7 +28,7 @@ def canonical_name(s: str | None) -> str | None:
     return t or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_name_col(s: pd.Series) -> pd.Series:
     """Column form of ``canonical_name`` (Arrow-batched). Spark has no NFC
     function, so this one step runs in Python."""
