@@ -32,6 +32,11 @@ _LONG_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 _DOUBLE_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
+# The same patterns written as SQL string literals (backslashes doubled).
+LONG_TEXT_SQL = _LONG_TEXT.replace("\\", "\\\\")
+DOUBLE_TEXT_SQL = _DOUBLE_TEXT.replace("\\", "\\\\")
+OBJECT_START_SQL = _OBJECT_START.replace("\\", "\\\\")
+
 
 def is_null_value(value: Column) -> Column:
     """SQL null, or the JSON literal null with white space around it."""

@@ -93,64 +93,90 @@ def spread(log: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     return log
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _field_sql(kind: str, i: int) -> tuple[str, str]:
+    """SQL (value, is_bad) of field ``i`` from its stage columns."""
+    v, t, s, x = f"_v{i}", f"_t{i}", f"_s{i}", f"_x{i}"
+    absent = f"({v} IS NULL OR {t} = 'VOID')"
+    if kind == "long":
+        parsed = f"(CASE WHEN {x} <> '' THEN try_cast({x} AS BIGINT) END)"
+        value = (f"CASE WHEN {t} = 'BIGINT' THEN variant_get({v}, '$', 'bigint') "
+                 f"WHEN {t} = 'STRING' AND {s} <> '' THEN {parsed} END")
+        bad = (f"CASE WHEN {absent} OR {t} = 'BIGINT' THEN false "
+               f"WHEN {t} = 'STRING' THEN {s} <> '' AND {parsed} IS NULL ELSE true END")
+        return value, bad
+    if kind == "text":
+        bad = f"coalesce({t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%', false)"
+        return f"CASE WHEN NOT {bad} THEN CAST({v} AS STRING) END", bad
+    num = f"({t} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {t} LIKE 'DECIMAL%')"
+    value = (f"CASE WHEN {absent} THEN CAST(0.0 AS DOUBLE) "
+             f"WHEN {num} THEN CAST({v} AS DOUBLE) "
+             f"WHEN {t} = 'STRING' AND {s} = '' THEN CAST(0.0 AS DOUBLE) "
+             f"WHEN {t} = 'STRING' AND {x} <> '' THEN try_cast({x} AS DOUBLE) END")
+    bad = (f"CASE WHEN {absent} OR {num} THEN false "
+           f"WHEN {t} = 'STRING' THEN {s} <> '' AND {x} = '' ELSE true END")
+    return value, bad
+
+
 def decode(log: DataFrame, spec: RecordSpec) -> DataFrame:
     """Classify and type every row of a raw log.
 
     Output: the envelope, ``value``, ``deleted`` (changelogs), one column per
     field and ``reason`` (null when the record is accepted). Rows are not
     de-duplicated here; see ``accepted`` and ``rejects``.
+
+    The value is parsed once by ``from_json`` into VARIANT fields; each field
+    is then typed in three projections (JSON type and string content, number
+    text, value and bad flag) so that no sub-expression runs twice per row.
     """
-    v = F.col("value")
-    base = _ENVELOPE_OUT + ["value", "_null_value", "_malformed", "_unknown"]
-    stage0 = log.select(
-        *_ENVELOPE_OUT, "value",
-        J.is_null_value(v).alias("_null_value"),
-        J.parse_object(v, spec.json_names).alias("_obj"),
-        J.has_unknown_field(v, spec.json_names).alias("_unknown"))
-    nv = F.col("_null_value")
-    stage1 = stage0.select(
-        *_ENVELOPE_OUT, "value", "_null_value",
-        (~nv & J.is_malformed(v, F.col("_obj"))).alias("_malformed"),
-        (~nv & F.col("_unknown")).alias("_unknown"),
-        *[F.col("_obj")[f.json_name].alias(f"_v{i}") for i, f in enumerate(spec.fields)])
-    parts1, parts2 = [], []
+    env = _ENVELOPE_OUT
+    names = spec.json_names
+    schema = ", ".join(f"{_q(n)} VARIANT" for n in names) + f", {J.CORRUPT_FIELD} STRING"
+    known = ", ".join(f"'{n}'" for n in names)
+    ws = "concat(' ', char(9), char(13), char(10))"
+    stage0 = log.selectExpr(
+        *env, "value",
+        f"(value IS NULL OR btrim(value, {ws}) = 'null') AS _nv",
+        f"from_json(value, '{schema}', map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'false', "
+        f"'columnNameOfCorruptRecord', '{J.CORRUPT_FIELD}')) AS _obj",
+        f"size(array_except(coalesce(json_object_keys(value), CAST(array() AS ARRAY<STRING>)), "
+        f"array({known}))) > 0 AS _unk")
+    stage1 = stage0.selectExpr(
+        *env, "value", "_nv",
+        f"NOT _nv AND (NOT regexp_like(value, '{J.OBJECT_START_SQL}') OR _obj IS NULL "
+        f"OR _obj.{J.CORRUPT_FIELD} IS NOT NULL) AS _malformed",
+        "NOT _nv AND _unk AS _unknown",
+        *[f"_obj.{_q(f.json_name)} AS _v{i}" for i, f in enumerate(spec.fields)])
+    parts1 = []
     for i, f in enumerate(spec.fields):
-        for name, c in J.field_parts(f.kind, F.col(f"_v{i}")).items():
-            parts1.append(c.alias(f"_{name}{i}"))
-        x = J.field_number_text(f.kind, F.col(f"_s{i}")) if f.kind != "text" else None
-        if x is not None:
-            parts2.append(x.alias(f"_x{i}"))
-    vcols = [f"_v{i}" for i in range(len(spec.fields))]
-    stage2 = stage1.select(*base, *vcols, *parts1)
-    stage3 = stage2.select("*", *parts2)
-    cols, bads = [], []
+        parts1.append(f"schema_of_variant(_v{i}) AS _t{i}")
+        if f.kind != "text":
+            parts1.append(f"variant_get(_v{i}, '$', 'string') AS _s{i}")
+    stage2 = stage1.selectExpr("*", *parts1)
+    parts2 = [f"regexp_extract(_s{i}, '{J.LONG_TEXT_SQL if f.kind == 'long' else J.DOUBLE_TEXT_SQL}', 1) AS _x{i}"
+              for i, f in enumerate(spec.fields) if f.kind != "text"]
+    stage3 = stage2.selectExpr("*", *parts2)
+    values, bads = [], []
     for i, f in enumerate(spec.fields):
-        s = F.col(f"_s{i}") if f.kind != "text" else None
-        x = F.col(f"_x{i}") if f.kind != "text" else None
-        value, bad = J.field_value(f.kind, F.col(f"_v{i}"), F.col(f"_t{i}"), s, x)
-        cols.append(value.alias(f.column))
-        bads.append(bad)
-    any_bad = bads[0]
-    for b in bads[1:]:
-        any_bad = any_bad | b
-    typed = stage3.select(*base, (~nv & any_bad).alias("_bad"), *cols)
+        value, bad = _field_sql(f.kind, i)
+        values.append(f"{value} AS {_q(f.column)}")
+        bads.append(f"({bad})")
+    typed = stage3.selectExpr(*env, "value", "_nv", "_malformed", "_unknown",
+                              f"NOT _nv AND ({' OR '.join(bads)}) AS _bad", *values)
     if spec.changelog:
-        reason = (F.when(F.col("key").isNull(), F.lit(NULL_KEY))
-                  .when(F.col("_malformed"), F.lit(MALFORMED))
-                  .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
-                  .when(F.col("_bad"), F.lit(BAD_VALUE)))
-        payload = [F.when(~nv, F.col(c)).alias(c) for c in spec.columns]
-        return _settle(typed.select(*_ENVELOPE_OUT, "value", nv.alias("deleted"), *payload,
-                                    reason.alias("reason")))
-    missing = nv
-    for f in spec.fields:
-        if f.required:
-            missing = missing | F.col(f.column).isNull()
-    reason = (F.when(F.col("_malformed"), F.lit(MALFORMED))
-              .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
-              .when(F.col("_bad"), F.lit(BAD_VALUE))
-              .when(missing, F.lit(MISSING_REQUIRED)))
-    return _settle(typed.select(*_ENVELOPE_OUT, "value", *spec.columns, reason.alias("reason")))
+        payload = [f"CASE WHEN NOT _nv THEN {_q(c)} END AS {_q(c)}" for c in spec.columns]
+        reason = (f"CASE WHEN key IS NULL THEN '{NULL_KEY}' WHEN _malformed THEN '{MALFORMED}' "
+                  f"WHEN _unknown THEN '{UNKNOWN_FIELD}' WHEN _bad THEN '{BAD_VALUE}' END")
+        return _settle(typed.selectExpr(*env, "value", "_nv AS deleted", *payload,
+                                        f"{reason} AS reason"))
+    missing = " OR ".join(["_nv"] + [f"{_q(f.column)} IS NULL" for f in spec.fields if f.required])
+    reason = (f"CASE WHEN _malformed THEN '{MALFORMED}' WHEN _unknown THEN '{UNKNOWN_FIELD}' "
+              f"WHEN _bad THEN '{BAD_VALUE}' WHEN {missing} THEN '{MISSING_REQUIRED}' END")
+    return _settle(typed.selectExpr(*env, "value", *[_q(c) for c in spec.columns],
+                                    f"{reason} AS reason"))
 
 
 def _settle(df: DataFrame) -> DataFrame:
@@ -161,7 +187,8 @@ def _settle(df: DataFrame) -> DataFrame:
     JSON parse would run again inside the filter. Predicates on generator
     output stay above it and read the computed columns.
     """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    cols = ", ".join(_q(c) for c in df.columns)
+    return df.selectExpr(f"inline(array(struct({cols})))")
 
 
 def accepted(decoded: DataFrame, spec: RecordSpec, *, dedupe: bool = True) -> DataFrame:

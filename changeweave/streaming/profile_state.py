@@ -1,0 +1,153 @@
+"""Per-customer state for the streaming profile join.
+
+Contact versions, address versions and orders of one customer key meet in a
+single ``applyInPandasWithState`` step (Spark cannot join two updating
+streams). The state keeps, per key, the latest applied contact and address
+version (offset, payload, tombstone flag), the greatest timestamp seen in each
+log (so a late record takes effect at the time already reached) and whether
+the profile was live after the last version.
+
+Within a micro-batch a key's rows are walked in timeline order (effective
+time, side, partition, offset). A version at or below the offset already
+applied for its key and log is ignored, so a replayed micro-batch cannot move
+the state back. After each version a change row is emitted (upsert when both
+sides are live, delete when a live profile ends); each order yields one order
+row carrying the profile as it stands at that point.
+
+Ids travel as text through pandas so that 64-bit values stay exact.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CONTACT, ADDRESS, ORDER = 0, 1, 2
+
+INPUT_COLUMNS = ["key", "side", "partition", "offset", "timestamp", "deleted", "id", "name",
+                 "email", "city", "order_id", "customer_id", "item_id"]
+
+STATE_SCHEMA = (
+    "c_offset bigint, c_partition int, c_deleted boolean, c_id string, c_name string, "
+    "c_email string, c_max_ts timestamp, "
+    "a_offset bigint, a_partition int, a_deleted boolean, a_city string, a_max_ts timestamp, "
+    "was_live boolean")
+
+OUTPUT_SCHEMA = (
+    "kind string, side int, partition int, offset bigint, timestamp timestamp, key string, "
+    "op string, id string, name string, email string, city string, order_id string, "
+    "customer_id string, item_id string, has_profile boolean")
+
+
+def _live(st: dict) -> bool:
+    return (st["c_offset"] is not None and not st["c_deleted"]
+            and st["a_offset"] is not None and not st["a_deleted"])
+
+
+def _none(x):
+    return None if x is None or (not isinstance(x, str) and pd.isna(x)) else x
+
+
+def walk(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The state function: see the module docstring."""
+    names = STATE_SCHEMA_FIELDS
+    if state.exists:
+        st = dict(zip(names, state.get))
+    else:
+        st = dict.fromkeys(names)
+        st["was_live"] = False
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    events = []
+    for side, prefix in ((CONTACT, "c"), (ADDRESS, "a")):
+        v = pdf[pdf["side"] == side].sort_values(["offset", "partition"])
+        applied = (st[f"{prefix}_offset"], st[f"{prefix}_partition"])
+        max_ts = st[f"{prefix}_max_ts"]
+        for r in v.itertuples(index=False):
+            if applied[0] is not None and (r.offset, r.partition) <= applied:
+                continue
+            ts = r.timestamp
+            max_ts = ts if max_ts is None or ts > max_ts else max_ts
+            applied = (r.offset, r.partition)
+            events.append((max_ts, side, r.partition, r.offset, r))
+    o = pdf[pdf["side"] == ORDER].drop_duplicates(["partition", "offset"])
+    for r in o.itertuples(index=False):
+        events.append((r.timestamp, ORDER, r.partition, r.offset, r))
+    events.sort(key=lambda e: (e[0], e[1], e[2], e[3]))
+    out = []
+    k = key[0]
+    for eff, side, part, off, r in events:
+        if side == ORDER:
+            live = _live(st)
+            out.append(("order", side, part, off, r.timestamp, k, None,
+                        st["c_id"] if live else None, st["c_name"] if live else None,
+                        st["c_email"] if live else None, st["a_city"] if live else None,
+                        r.order_id, r.customer_id, r.item_id, live))
+            continue
+        if side == CONTACT:
+            st.update(c_offset=off, c_partition=part, c_deleted=bool(r.deleted),
+                      c_id=_none(r.id), c_name=_none(r.name), c_email=_none(r.email),
+                      c_max_ts=eff if st["c_max_ts"] is None or eff > st["c_max_ts"] else st["c_max_ts"])
+        else:
+            st.update(a_offset=off, a_partition=part, a_deleted=bool(r.deleted),
+                      a_city=_none(r.city),
+                      a_max_ts=eff if st["a_max_ts"] is None or eff > st["a_max_ts"] else st["a_max_ts"])
+        live = _live(st)
+        if live:
+            out.append(("change", side, part, off, eff, k, "upsert", st["c_id"], st["c_name"],
+                        st["c_email"], st["a_city"], None, None, None, True))
+        elif st["was_live"]:
+            out.append(("change", side, part, off, eff, k, "delete", None, None, None, None,
+                        None, None, None, False))
+        st["was_live"] = live
+    state.update(tuple(st[n] for n in names))
+    if out:
+        yield pd.DataFrame(out, columns=OUTPUT_FIELDS)
+
+
+STATE_SCHEMA_FIELDS = [f.strip().split(" ")[0] for f in STATE_SCHEMA.split(",")]
+OUTPUT_FIELDS = [f.strip().split(" ")[0] for f in OUTPUT_SCHEMA.split(",")]
+
+
+def tag_contacts(contacts: DataFrame) -> DataFrame:
+    return contacts.select(
+        "key", F.lit(CONTACT).alias("side"), "partition", "offset", "timestamp", "deleted",
+        F.col("id").cast("string").alias("id"), "name", "email",
+        F.lit(None).cast("string").alias("city"), *_no_order())
+
+
+def tag_addresses(addresses: DataFrame) -> DataFrame:
+    return addresses.select(
+        "key", F.lit(ADDRESS).alias("side"), "partition", "offset", "timestamp", "deleted",
+        F.col("id").cast("string").alias("id"), F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("email"), "city", *_no_order())
+
+
+def tag_orders(orders: DataFrame) -> DataFrame:
+    return orders.select(
+        F.col("customer_id").cast("string").alias("key"), F.lit(ORDER).alias("side"),
+        "partition", "offset", "timestamp", F.lit(False).alias("deleted"),
+        *[F.lit(None).cast("string").alias(c) for c in ("id", "name", "email", "city")],
+        F.col("id").cast("string").alias("order_id"),
+        F.col("customer_id").cast("string").alias("customer_id"),
+        F.col("item_id").cast("string").alias("item_id"))
+
+
+def _no_order():
+    return [F.lit(None).cast("string").alias(c) for c in ("order_id", "customer_id", "item_id")]
+
+
+def profile_walk(tagged: DataFrame) -> DataFrame:
+    """Run the per-key state function over tagged contact/address/order rows."""
+    return tagged.groupBy("key").applyInPandasWithState(
+        walk, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
