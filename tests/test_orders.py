@@ -125,14 +125,17 @@ def test_dedup_orders_keeps_first_record(spark, odd):
 
 
 def test_retry_pairs_match_brute_force(spark, odd):
-    rows = model.accepted(odd, "order_log")
+    by_id = collections.defaultdict(list)
+    for r in model.accepted(odd, "order_log"):
+        by_id[r["id"]].append(r)
     exp = set()
-    for a in rows:
-        for b in rows:
-            ka = (a["timestamp"], a["partition"], a["offset"])
-            kb = (b["timestamp"], b["partition"], b["offset"])
-            if a["id"] == b["id"] and ka < kb and (b["timestamp"] - a["timestamp"]).total_seconds() <= 3600:
-                exp.add((a["id"], a["partition"], a["offset"], b["partition"], b["offset"]))
+    for rows in by_id.values():
+        for a in rows:
+            for b in rows:
+                ka = (a["timestamp"], a["partition"], a["offset"])
+                kb = (b["timestamp"], b["partition"], b["offset"])
+                if ka < kb and (b["timestamp"] - a["timestamp"]).total_seconds() <= 3600:
+                    exp.add((a["id"], a["partition"], a["offset"], b["partition"], b["offset"]))
     got = {(r.id, r.first_partition, r.first_offset, r.second_partition, r.second_offset)
            for r in O.order_retries_within_window(spark, odd).collect()}
     assert got == exp
