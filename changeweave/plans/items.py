@@ -44,8 +44,15 @@ def publish_records(catalogue: DataFrame) -> DataFrame:
 
 
 def table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalogue as keyed JSON records, every value quoted."""
-    return publish_records(I.catalogue(spark, data_dir))
+    """Publish the current catalogue as gzip-compressed keyed JSON records of the
+    ITEM log, every value quoted as the loader scripts write them."""
+    from changeweave.session import new_location
+    from changeweave.sources.logs import write_log
+
+    path = new_location(spark, "item-publish")
+    records = publish_records(I.catalogue(spark, data_dir)).withColumn("topic", F.lit("ITEM"))
+    write_log(records, path)
+    return spark.read.parquet(path).select("key", "value")
 
 
 def apply_change_batches(spark: SparkSession, data_dir: str,

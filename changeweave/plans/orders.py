@@ -154,12 +154,31 @@ def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_order"), F.max("timestamp").alias("last_order"))
 
 
+def rekey(orders: DataFrame) -> DataFrame:
+    """Orders keyed by customer id (decimal text), with their source position."""
+    return orders.select(F.col("customer_id").cast("string").alias("key"), "id", "customer_id",
+                         "item_id", F.col("partition").alias("source_partition"),
+                         F.col("offset").alias("source_offset"), "timestamp")
+
+
+def write_rekeyed(rekeyed: DataFrame, path: str, partitions: int = 3) -> None:
+    """Write re-keyed orders as a log whose partition is a hash of the new key,
+    so all orders of a customer share one partition."""
+    from changeweave.sources.logs import write_log
+
+    part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
+    out = rekeyed.withColumn("partition", part).repartition(partitions, "partition")
+    write_log(out, path, partition_by=["partition"])
+
+
 def rekey_orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders re-keyed by customer id (decimal text), with their source position."""
-    o = I.orders(spark, data_dir)
-    return o.select(F.col("customer_id").cast("string").alias("key"), "id", "customer_id",
-                    "item_id", F.col("partition").alias("source_partition"),
-                    F.col("offset").alias("source_offset"), "timestamp")
+    """Re-key the order stream by customer id and write it as a keyed log."""
+    from changeweave.session import new_location
+
+    path = new_location(spark, "orders-by-customer")
+    write_rekeyed(rekey(I.orders(spark, data_dir)), path)
+    return spark.read.parquet(path).select("key", "id", "customer_id", "item_id",
+                                           "source_partition", "source_offset", "timestamp")
 
 
 def orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,14 +229,16 @@ def item_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched orders and customers per canonical city at order time."""
+    """Matched orders and customers per canonical city at order time.
+
+    Orders are first counted per (stored city, customer), so the Python
+    normalization runs once per distinct pair rather than once per order.
+    """
     m = matched_orders(spark, data_dir)
-    # Normalize once per distinct city rather than once per order.
-    cities = (m.select("customer_city").distinct()
-              .withColumn("city_norm", canonical_name_col(F.col("customer_city"))))
-    j = m.join(cities, m["customer_city"].eqNullSafe(cities["customer_city"]), "left")
-    return j.groupBy("city_norm").agg(F.count(F.lit(1)).alias("orders"),
-                                      F.count_distinct("key").alias("customers"))
+    pairs = m.groupBy("customer_city", "key").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = pairs.withColumn("city_norm", canonical_name_col(F.col("customer_city")))
+    return pairs.groupBy("city_norm").agg(F.sum("_n").cast("long").alias("orders"),
+                                          F.count_distinct("key").alias("customers"))
 
 
 def top_items_by_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -244,25 +244,41 @@ def merge_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
             .select("key", "_l.id", "_l.name", "_l.email", "_l.city"))
 
 
+def _store(spark: SparkSession, df: DataFrame, root: str, version: int) -> DataFrame:
+    """Write a new version of a stored table and read it back; the previous
+    version stays readable until the new one is complete."""
+    path = f"{root}/v={version:012d}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def merge_profiles_into_table(spark: SparkSession, data_dir: str,
                               cut: str = "2026-04-01 00:00:00") -> DataFrame:
-    """Build the profile table from the changes before ``cut``, then merge the rest."""
+    """Build the stored profile table from the changes before ``cut``, then
+    merge the later changes into it by key (insert, update, delete)."""
+    from changeweave.session import new_location
+
+    root = new_location(spark, "profile-table")
     ch = profile_changes(spark, data_dir)
     c = F.lit(cut).cast("timestamp")
-    before = ch.where(F.col("timestamp") < c)
-    target = merge_changes(spark.createDataFrame([], "key string, id bigint, name string, "
-                                                     "email string, city string"), before)
-    return merge_changes(target, ch.where(F.col("timestamp") >= c))
+    empty = spark.createDataFrame([], "key string, id bigint, name string, email string, city string")
+    target = _store(spark, merge_changes(empty, ch.where(F.col("timestamp") < c)), root, 1)
+    return _store(spark, merge_changes(target, ch.where(F.col("timestamp") >= c)), root, 2)
 
 
 def apply_address_changes(spark: SparkSession, data_dir: str,
                           cut: str = "2026-04-01 00:00:00") -> DataFrame:
-    """Apply the address records from ``cut`` on to the table as of before it."""
+    """Apply the address records from ``cut`` on to the stored table as of
+    before it: insert, replace and delete by key."""
+    from changeweave.session import new_location
+
+    root = new_location(spark, "address-table")
     a = I.addresses(spark, data_dir, dedupe=False)
     c = F.lit(cut).cast("timestamp")
-    table = snapshot(a.where(F.col("timestamp") < c)).select("key", "id", "city", "offset", "partition")
+    table = _store(spark, snapshot(a.where(F.col("timestamp") < c)).select(
+        "key", "id", "city", "offset", "partition"), root, 1)
     batch = a.where(F.col("timestamp") >= c).select("key", "id", "city", "offset", "partition", "deleted")
-    return apply_changes(table, batch).select("key", "id", "city", "offset")
+    return _store(spark, apply_changes(table, batch), root, 2).select("key", "id", "city", "offset")
 
 
 def key_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,3 +153,12 @@ def test_as_of_item_prices(spark, odd):
     got = {(r.partition, r.offset): (r.price, r.item_offset)
            for r in O.orders_with_item_as_of(spark, odd).collect()}
     assert got == exp
+
+
+def test_batch_job_writes_the_same_notifications(spark, odd, scratch):
+    result = O.run_order_notifications(spark, odd, os.path.join(scratch, "job"))
+    written = collections.Counter(map(tuple, spark.read.parquet(result["path"]).select("key", "value").collect()))
+    assert written == collections.Counter(map(tuple, O.order_notifications(spark, odd).collect()))
+    f = O.order_funnel_counts(spark, odd).collect()[0]
+    assert (result["received"], result["with_profile"], result["with_item"]) == tuple(f)
+    assert os.path.isdir(os.path.join(scratch, "job", "order_log_quarantine"))
