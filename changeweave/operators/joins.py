@@ -24,7 +24,8 @@ TIMELINE = ["_eff", "_side", "partition", "offset"]
 
 def join_as_of(events: DataFrame, event_key: Column, event_time: Column,
                tables: list[tuple[str, DataFrame]],
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               row_bound: int | None = None) -> DataFrame:
     """Attach to each event the latest version of each table before it.
 
     ``events`` must have ``partition`` and ``offset``; ``event_key`` and
@@ -52,7 +53,8 @@ def join_as_of(events: DataFrame, event_key: Column, event_time: Column,
     scanned = running(merged, ["_key"], TIMELINE, aggs,
                       order_num=F.unix_micros(F.col("_eff")),
                       rows_per_bucket=rows_per_bucket,
-                      drop_copies_on=["_eff", "_side", "partition", "offset"])
+                      drop_copies_on=["_eff", "_side", "partition", "offset"],
+                      row_bound=row_bound)
     out = scanned.where(F.col("_side") == F.lit(len(tables)))
     return out.drop("_key", "_eff", "_side", *[f"_state_{n}" for n in names])
 

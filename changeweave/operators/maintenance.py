@@ -37,7 +37,8 @@ def retain_time(log: DataFrame, as_of: str, horizon: str) -> DataFrame:
 
 
 def retain_bytes(log: DataFrame, budget: int,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 row_bound: int | None = None) -> DataFrame:
     """Per partition, the newest records whose sizes sum to at most ``budget``.
 
     The running total runs from the newest offset down; a log partition is
@@ -46,16 +47,17 @@ def retain_bytes(log: DataFrame, budget: int,
     records = log.dropDuplicates(RECORD_ID).withColumn("_size", record_size())
     records = records.withColumn("_desc", -F.col("offset"))
     s = running(records, ["topic", "partition"], ["_desc"], [Agg("_total", "sum", "_size")],
-                order_num=F.col("_desc"), rows_per_bucket=rows_per_bucket)
+                order_num=F.col("_desc"), rows_per_bucket=rows_per_bucket, row_bound=row_bound)
     return s.where(F.col("_total") <= F.lit(budget)).select(*ENVELOPE_COLUMNS)
 
 
 def late(records: DataFrame, min_lateness_seconds: float = 0.0,
-         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+         row_bound: int | None = None) -> DataFrame:
     """Records whose timestamp is behind the greatest earlier one in their partition."""
     s = running(records, ["topic", "partition"], ["offset"],
                 [Agg("prior_max", "max", "timestamp", inclusive=False)],
-                order_num=F.col("offset"), rows_per_bucket=rows_per_bucket)
+                order_num=F.col("offset"), rows_per_bucket=rows_per_bucket, row_bound=row_bound)
     lateness = (F.unix_micros("prior_max") - F.unix_micros("timestamp")) / F.lit(1e6)
     return (s.withColumn("lateness_seconds", lateness.cast("double"))
             .where(F.col("lateness_seconds") > F.lit(float(min_lateness_seconds))))

@@ -90,15 +90,23 @@ def _window_agg(kind: str, c: Column, w) -> Column:
 def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
             aggs: list[Agg], order_num: Column,
             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-            drop_copies_on: list[str] | None = None) -> DataFrame:
+            drop_copies_on: list[str] | None = None,
+            row_bound: int | None = None) -> DataFrame:
     """Add running aggregates over each group's rows in ``order_cols`` order.
 
     ``drop_copies_on``: when given, a row equal on these columns to the row
     just before it in the order is dropped (exact repeat rows, which sort next
     to each other when these columns end the order).
+
+    ``row_bound``: an upper bound on the rows of ``df`` (for instance the row
+    count of the raw logs it is derived from). When it is at most
+    ``rows_per_bucket`` no group can be hot and detection is skipped.
     """
     base = df.withColumn(_ON, order_num)
     order = [F.col(c) for c in order_cols]
+    if row_bound is not None and row_bound <= rows_per_bucket:
+        rows = base.withColumn(_B, F.lit(None).cast("long")).withColumn(_S, F.lit(1))
+        return _finish(rows, group_cols, order, aggs, drop_copies_on)
     # The hot-group table has at most count(df) / rows_per_bucket rows, so
     # bringing it to the driver and broadcasting it is bounded by design.
     hot_rows = hot_groups(base, group_cols, _ON, rows_per_bucket).collect()

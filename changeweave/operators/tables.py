@@ -32,13 +32,15 @@ def snapshot(versions: DataFrame, key: str = "key", order: list[str] | None = No
 
 
 def effective_time(versions: DataFrame, group: list[str] | None = None,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                   row_bound: int | None = None) -> DataFrame:
     """Add ``effective_time``: the greatest timestamp of the key's versions at or
     before each version's offset, so a late record never moves back in time."""
     group = group or ["key"]
     return running(versions, group, VERSION_ORDER,
                    [Agg("effective_time", "max", "timestamp")],
-                   order_num=F.col("offset"), rows_per_bucket=rows_per_bucket)
+                   order_num=F.col("offset"), rows_per_bucket=rows_per_bucket,
+                   row_bound=row_bound)
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: str = "key",

@@ -15,6 +15,16 @@ from changeweave.sources.logs import (ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_
 SPECS = {ORDER_LOG: R.ORDER, CONTACT_LOG: R.CONTACT, ADDRESS_LOG: R.ADDRESS, ITEM_LOG: R.ITEM}
 
 
+def row_bound(spark: SparkSession, data_dir: str, *logs: str) -> int:
+    """Rows of the raw logs together: an upper bound on anything derived from
+    them by decoding and filtering. Counting reads only Parquet metadata."""
+    frames = [read_log(spark, data_dir, log).select() for log in logs]
+    total = frames[0]
+    for f in frames[1:]:
+        total = total.unionByName(f)
+    return total.count()
+
+
 def decoded(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
     """Every raw row of a log, classified and typed (copies not collapsed)."""
     return R.decode(R.spread(read_log(spark, data_dir, log)), SPECS[log])
@@ -72,7 +82,8 @@ def contact_versions(spark: SparkSession, data_dir: str,
     """Contact versions with effective time and a ``state`` struct."""
     if rows is None:
         rows = contacts(spark, data_dir, dedupe=False)
-    v = effective_time(rows, rows_per_bucket=rows_per_bucket)
+    bound = row_bound(spark, data_dir, CONTACT_LOG) if data_dir else None
+    v = effective_time(rows, rows_per_bucket=rows_per_bucket, row_bound=bound)
     return v.withColumn("state", F.struct("deleted", "id", "name", "email"))
 
 
@@ -82,12 +93,14 @@ def address_versions(spark: SparkSession, data_dir: str,
     """Address versions with effective time and a ``state`` struct."""
     if rows is None:
         rows = addresses(spark, data_dir, dedupe=False)
-    v = effective_time(rows, rows_per_bucket=rows_per_bucket)
+    bound = row_bound(spark, data_dir, ADDRESS_LOG) if data_dir else None
+    v = effective_time(rows, rows_per_bucket=rows_per_bucket, row_bound=bound)
     return v.withColumn("state", F.struct("deleted", "id", "city"))
 
 
 def item_versions(spark: SparkSession, data_dir: str,
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Item versions with effective time and a ``state`` struct."""
-    v = effective_time(items(spark, data_dir, dedupe=False), rows_per_bucket=rows_per_bucket)
+    v = effective_time(items(spark, data_dir, dedupe=False), rows_per_bucket=rows_per_bucket,
+                       row_bound=row_bound(spark, data_dir, ITEM_LOG))
     return v.withColumn("state", F.struct("deleted", "id", "description", "price"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changeweave.functions.render import java_double_text
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, running
 from changeweave.plans import inputs as I
+from changeweave.sources.logs import ITEM_LOG
 
 DEFAULT_CUTS = ("2026-03-01 00:00:00", "2026-03-21 00:00:00", "2026-04-10 00:00:00",
                 "2026-05-01 00:00:00")
@@ -27,7 +28,8 @@ def item_price_history(spark: SparkSession, data_dir: str,
     nxt = running(rev, ["key"], ["_r0", "_r1"],
                   [Agg("_after", "last", "_next", inclusive=False)],
                   order_num=F.col("_r0"), rows_per_bucket=rows_per_bucket,
-                  drop_copies_on=["_r0", "_r1"])
+                  drop_copies_on=["_r0", "_r1"],
+                  row_bound=I.row_bound(spark, data_dir, ITEM_LOG))
     valid_to = F.col("_after.effective_time")
     return nxt.where(~F.col("deleted")).select(
         "key", "offset", "description", "price",

@@ -218,7 +218,8 @@ def late_records(spark: SparkSession, data_dir: str, min_lateness_seconds: float
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Records behind the greatest earlier timestamp of their partition."""
     recs = all_logs(spark, data_dir).select(*RECORD_ID, "key", "timestamp").dropDuplicates(RECORD_ID)
-    out = M.late(recs, min_lateness_seconds, rows_per_bucket)
+    out = M.late(recs, min_lateness_seconds, rows_per_bucket,
+                 row_bound=I.row_bound(spark, data_dir, *LOGS))
     return out.select("topic", "partition", "offset", "key", "timestamp", "prior_max",
                       "lateness_seconds")
 
@@ -316,5 +317,6 @@ def retention_by_size(spark: SparkSession, data_dir: str, log: str = ORDER_LOG,
                       budget: int = 262_144,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Keep per partition the newest records within ``budget`` bytes."""
-    kept = M.retain_bytes(read_log(spark, data_dir, log), budget, rows_per_bucket)
+    kept = M.retain_bytes(read_log(spark, data_dir, log), budget, rows_per_bucket,
+                          row_bound=I.row_bound(spark, data_dir, log))
     return _rewrite(spark, kept, f"sized-{log}")

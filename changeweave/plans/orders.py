@@ -18,6 +18,7 @@ from changeweave.functions.text import canonical_name_col
 from changeweave.operators.joins import join_as_of, join_lookup, join_within
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET
 from changeweave.plans import inputs as I
+from changeweave.sources.logs import ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_LOG
 
 ORDER_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "id", "customer_id", "item_id"]
 
@@ -42,7 +43,8 @@ def orders_at_profile(spark: SparkSession, data_dir: str, orders: DataFrame | No
         orders.withColumn("customer_key", key), F.col("customer_key"), F.col("timestamp"),
         [("contact", I.contact_versions(spark, data_dir, rows_per_bucket, contacts)),
          ("address", I.address_versions(spark, data_dir, rows_per_bucket, addresses))],
-        rows_per_bucket=rows_per_bucket)
+        rows_per_bucket=rows_per_bucket,
+        row_bound=I.row_bound(spark, data_dir, ORDER_LOG, CONTACT_LOG, ADDRESS_LOG))
     return out.withColumn("has_profile", _live("contact") & _live("address"))
 
 
@@ -198,7 +200,8 @@ def orders_with_item_as_of(spark: SparkSession, data_dir: str,
     iv = iv.withColumn("state", F.struct("deleted", "description", "price",
                                          F.col("offset").alias("item_offset")))
     at = join_as_of(o, F.col("item_id").cast("string"), F.col("timestamp"), [("item", iv)],
-                    rows_per_bucket=rows_per_bucket)
+                    rows_per_bucket=rows_per_bucket,
+                    row_bound=I.row_bound(spark, data_dir, ORDER_LOG, ITEM_LOG))
     return at.where(_live("item")).select(
         "partition", "offset", "id", "customer_id", "item_id",
         F.col("item.description").alias("description"), F.col("item.price").alias("price"),

@@ -14,6 +14,7 @@ from changeweave.operators.joins import TIMELINE
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, running
 from changeweave.operators.tables import apply_changes, snapshot
 from changeweave.plans import inputs as I
+from changeweave.sources.logs import ADDRESS_LOG, CONTACT_LOG
 
 PROFILE_COLUMNS = ["key", "id", "name", "email", "city"]
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -61,7 +62,7 @@ def profile_changes(spark: SparkSession, data_dir: str,
         Agg("c_before", "last", "_c", inclusive=False),
         Agg("a_before", "last", "_a", inclusive=False),
     ], order_num=F.unix_micros(F.col("_eff")), rows_per_bucket=rows_per_bucket,
-        drop_copies_on=TIMELINE)
+        drop_copies_on=TIMELINE, row_bound=I.row_bound(spark, data_dir, CONTACT_LOG, ADDRESS_LOG))
     live_now = _live(F.col("c_now")) & _live(F.col("a_now"))
     live_before = _live(F.col("c_before")) & _live(F.col("a_before"))
     op = (F.when(live_now, F.lit("upsert"))
@@ -95,7 +96,8 @@ def profile_history(spark: SparkSession, data_dir: str,
                     F.col("timestamp").alias("_ts"))
     nxt = running(rev, ["key"], ["_r0", "_r1", "_r2", "_r3"],
                   [Agg("valid_to", "last", "_ts", inclusive=False)],
-                  order_num=F.col("_r0"), rows_per_bucket=rows_per_bucket)
+                  order_num=F.col("_r0"), rows_per_bucket=rows_per_bucket,
+                  row_bound=I.row_bound(spark, data_dir, CONTACT_LOG, ADDRESS_LOG))
     return nxt.where(F.col("op") == "upsert").select(
         "side", "partition", "offset", "key", "id", "name", "email", "city",
         F.col("timestamp").alias("valid_from"), "valid_to",
@@ -127,7 +129,8 @@ def email_changes(spark: SparkSession, data_dir: str,
     c = c.withColumn("_e", F.struct("email"))
     s = running(c, ["key"], ["offset", "partition"], [Agg("_prev", "last", "_e", inclusive=False)],
                 order_num=F.col("offset"), rows_per_bucket=rows_per_bucket,
-                drop_copies_on=["offset", "partition"])
+                drop_copies_on=["offset", "partition"],
+                row_bound=I.row_bound(spark, data_dir, CONTACT_LOG))
     changed = ~_email_norm(F.col("_prev.email")).eqNullSafe(_email_norm(F.col("email")))
     return s.where(F.col("_prev").isNotNull() & changed).select(
         "key", "partition", "offset", "timestamp",
@@ -146,7 +149,8 @@ def city_moves(spark: SparkSession, data_dir: str,
     """Moves between canonical cities from consecutive address versions."""
     n = normalize_city_names(spark, data_dir).withColumn("_c", F.struct("city_norm"))
     s = running(n, ["key"], ["offset", "partition"], [Agg("_prev", "last", "_c", inclusive=False)],
-                order_num=F.col("offset"), rows_per_bucket=rows_per_bucket)
+                order_num=F.col("offset"), rows_per_bucket=rows_per_bucket,
+                row_bound=I.row_bound(spark, data_dir, ADDRESS_LOG))
     frm = F.col("_prev.city_norm")
     moves = s.where(frm.isNotNull() & F.col("city_norm").isNotNull() & (frm != F.col("city_norm")))
     return moves.groupBy(frm.alias("from_city"), F.col("city_norm").alias("to_city")).agg(
