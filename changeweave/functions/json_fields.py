@@ -1,10 +1,11 @@
-"""Strict decoding of JSON record values, as JVM-side column expressions.
+"""Strict decoding of JSON record values, as JVM-side SQL expressions.
 
 Every value is parsed once by ``from_json`` into a struct whose fields are
 VARIANTs, so each field keeps its JSON type (string, integer, decimal,
 double, boolean, object, array, null). The typing rules are applied to those
 variants with built-in functions, which keeps decoding inside whole-stage
-code generation instead of a Python codec.
+code generation instead of a Python codec. The expressions are written as
+SQL text so that a decoder is built with a handful of calls into the JVM.
 
 Rules:
 
@@ -23,7 +24,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 JSON_WHITESPACE = " \t\r\n"
 CORRUPT_FIELD = "__unparsed_text"
@@ -43,81 +43,36 @@ def is_null_value(value: Column) -> Column:
     return value.isNull() | (F.btrim(value, F.lit(JSON_WHITESPACE)) == F.lit("null"))
 
 
-def parse_object(value: Column, fields: list[str]) -> Column:
-    """Parse ``value`` into a struct of VARIANT fields plus the unparsed text."""
-    schema = T.StructType(
-        [T.StructField(f, T.VariantType()) for f in fields]
-        + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    return F.from_json(value, schema, {
-        "mode": "PERMISSIVE",
-        "allowSingleQuotes": "false",
-        "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    })
+def field_sql(kind: str, i: int) -> tuple[str, str]:
+    """SQL (value, is_bad) of field ``i`` of a decoder.
 
-
-def is_malformed(value: Column, parsed: Column) -> Column:
-    """Not a single JSON object (empty, truncated, single-quoted, array root...)."""
-    return (~F.regexp_like(value, F.lit(_OBJECT_START))
-            | parsed.isNull()
-            | parsed[CORRUPT_FIELD].isNotNull())
-
-
-def has_unknown_field(value: Column, fields: list[str]) -> Column:
-    """Some top-level name is not one of ``fields`` (exact, case-sensitive)."""
-    keys = F.coalesce(F.json_object_keys(value), F.array().cast("array<string>"))
-    known = F.array(*[F.lit(f) for f in fields])
-    return F.size(F.array_except(keys, known)) > 0
-
-
-def json_type(v: Column) -> Column:
-    """The JSON type name of a variant: STRING, BIGINT, DECIMAL(p,s), DOUBLE, ..."""
-    return F.schema_of_variant(v)
-
-
-# Each field is decoded in three projections so that no sub-expression is
-# evaluated more than once per row: (1) its JSON type and string content,
-# (2) the number text pulled out of a string, (3) the value and bad flag.
-
-def field_parts(kind: str, v: Column) -> dict[str, Column]:
-    """Stage 1: JSON type name and, for strings, the string content."""
-    parts = {"t": json_type(v)}
-    if kind in ("long", "double"):
-        parts["s"] = F.variant_get(v, "$", "string")
-    return parts
-
-
-def field_number_text(kind: str, s: Column) -> Column | None:
-    """Stage 2: the number text inside a string field ("" when not a number)."""
+    Reads the stage columns ``_v{i}`` (the field's variant), ``_t{i}`` (its
+    JSON type name), ``_s{i}`` (string content) and ``_x{i}`` (the number text
+    found in the string, or empty).
+    """
+    v, t, s, x = f"_v{i}", f"_t{i}", f"_s{i}", f"_x{i}"
+    absent = f"({v} IS NULL OR {t} = 'VOID')"
     if kind == "long":
-        return F.regexp_extract(s, _LONG_TEXT, 1)
-    if kind == "double":
-        return F.regexp_extract(s, _DOUBLE_TEXT, 1)
-    return None
-
-
-def field_value(kind: str, v: Column, t: Column, s: Column | None, x: Column | None,
-                default: float = 0.0) -> tuple[Column, Column]:
-    """Stage 3: (value, is_bad) of one field."""
-    absent = v.isNull() | (t == F.lit("VOID"))
-    is_str = t == F.lit("STRING")
-    if kind == "long":
-        parsed = F.when(x != F.lit(""), x.try_cast("bigint"))
-        value = (F.when(t == F.lit("BIGINT"), F.variant_get(v, "$", "bigint"))
-                 .when(is_str & (s != F.lit("")), parsed))
-        bad = (F.when(absent | (t == F.lit("BIGINT")), F.lit(False))
-               .when(is_str, (s != F.lit("")) & parsed.isNull())
-               .otherwise(F.lit(True)))
+        parsed = f"(CASE WHEN {x} <> '' THEN try_cast({x} AS BIGINT) END)"
+        value = (f"CASE WHEN {t} = 'BIGINT' THEN variant_get({v}, '$', 'bigint') "
+                 f"WHEN {t} = 'STRING' AND {s} <> '' THEN {parsed} END")
+        bad = (f"CASE WHEN {absent} OR {t} = 'BIGINT' THEN false "
+               f"WHEN {t} = 'STRING' THEN {s} <> '' AND {parsed} IS NULL ELSE true END")
         return value, bad
     if kind == "text":
-        bad = F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
-        return F.when(~bad, v.cast("string")), bad
-    is_num = ((t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | (t == F.lit("FLOAT"))
-              | t.startswith("DECIMAL"))
-    value = (F.when(absent, F.lit(default))
-             .when(is_num, v.cast("double"))
-             .when(is_str & (s == F.lit("")), F.lit(default))
-             .when(is_str & (x != F.lit("")), x.try_cast("double")))
-    bad = (F.when(absent | is_num, F.lit(False))
-           .when(is_str, (s != F.lit("")) & (x == F.lit("")))
-           .otherwise(F.lit(True)))
+        bad = f"coalesce({t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%', false)"
+        return f"CASE WHEN NOT {bad} THEN CAST({v} AS STRING) END", bad
+    num = f"({t} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {t} LIKE 'DECIMAL%')"
+    value = (f"CASE WHEN {absent} THEN CAST(0.0 AS DOUBLE) "
+             f"WHEN {num} THEN CAST({v} AS DOUBLE) "
+             f"WHEN {t} = 'STRING' AND {s} = '' THEN CAST(0.0 AS DOUBLE) "
+             f"WHEN {t} = 'STRING' AND {x} <> '' THEN try_cast({x} AS DOUBLE) END")
+    bad = (f"CASE WHEN {absent} OR {num} THEN false "
+           f"WHEN {t} = 'STRING' THEN {s} <> '' AND {x} = '' ELSE true END")
     return value, bad
+
+
+def number_text_sql(kind: str, i: int) -> str:
+    """SQL of the number text inside string field ``i`` ('' when none)."""
+    pattern = LONG_TEXT_SQL if kind == "long" else DOUBLE_TEXT_SQL
+    return f"regexp_extract(_s{i}, '{pattern}', 1)"

@@ -97,30 +97,6 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _field_sql(kind: str, i: int) -> tuple[str, str]:
-    """SQL (value, is_bad) of field ``i`` from its stage columns."""
-    v, t, s, x = f"_v{i}", f"_t{i}", f"_s{i}", f"_x{i}"
-    absent = f"({v} IS NULL OR {t} = 'VOID')"
-    if kind == "long":
-        parsed = f"(CASE WHEN {x} <> '' THEN try_cast({x} AS BIGINT) END)"
-        value = (f"CASE WHEN {t} = 'BIGINT' THEN variant_get({v}, '$', 'bigint') "
-                 f"WHEN {t} = 'STRING' AND {s} <> '' THEN {parsed} END")
-        bad = (f"CASE WHEN {absent} OR {t} = 'BIGINT' THEN false "
-               f"WHEN {t} = 'STRING' THEN {s} <> '' AND {parsed} IS NULL ELSE true END")
-        return value, bad
-    if kind == "text":
-        bad = f"coalesce({t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%', false)"
-        return f"CASE WHEN NOT {bad} THEN CAST({v} AS STRING) END", bad
-    num = f"({t} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {t} LIKE 'DECIMAL%')"
-    value = (f"CASE WHEN {absent} THEN CAST(0.0 AS DOUBLE) "
-             f"WHEN {num} THEN CAST({v} AS DOUBLE) "
-             f"WHEN {t} = 'STRING' AND {s} = '' THEN CAST(0.0 AS DOUBLE) "
-             f"WHEN {t} = 'STRING' AND {x} <> '' THEN try_cast({x} AS DOUBLE) END")
-    bad = (f"CASE WHEN {absent} OR {num} THEN false "
-           f"WHEN {t} = 'STRING' THEN {s} <> '' AND {x} = '' ELSE true END")
-    return value, bad
-
-
 def decode(log: DataFrame, spec: RecordSpec) -> DataFrame:
     """Classify and type every row of a raw log.
 
@@ -156,12 +132,12 @@ def decode(log: DataFrame, spec: RecordSpec) -> DataFrame:
         if f.kind != "text":
             parts1.append(f"variant_get(_v{i}, '$', 'string') AS _s{i}")
     stage2 = stage1.selectExpr("*", *parts1)
-    parts2 = [f"regexp_extract(_s{i}, '{J.LONG_TEXT_SQL if f.kind == 'long' else J.DOUBLE_TEXT_SQL}', 1) AS _x{i}"
+    parts2 = [f"{J.number_text_sql(f.kind, i)} AS _x{i}"
               for i, f in enumerate(spec.fields) if f.kind != "text"]
     stage3 = stage2.selectExpr("*", *parts2)
     values, bads = [], []
     for i, f in enumerate(spec.fields):
-        value, bad = _field_sql(f.kind, i)
+        value, bad = J.field_sql(f.kind, i)
         values.append(f"{value} AS {_q(f.column)}")
         bads.append(f"({bad})")
     typed = stage3.selectExpr(*env, "value", "_nv", "_malformed", "_unknown",

@@ -109,11 +109,6 @@ def read_commits(spark: SparkSession, data_dir: str, name: str = "offset_commits
     return spark.read.schema(OFFSET_COMMITS).parquet(table_path(data_dir, name))
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per record: repeated rows of one (topic, partition, offset) are copies."""
-    return log.dropDuplicates(RECORD_ID)
-
-
 def write_log(df: DataFrame, path: str, *, compression: str = "gzip",
               partition_by: list[str] | None = None) -> None:
     """Write records as a compressed log table at a new location."""

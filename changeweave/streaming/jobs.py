@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from changeweave.functions.render import java_double_text, notification_text
 from changeweave.operators import records as R
-from changeweave.operators.tables import snapshot
 from changeweave.session import new_location
 from changeweave.sources.logs import (ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_LOG,
                                       RECORD_ID, read_log_stream)

@@ -1,7 +1,5 @@
-import collections
 
 import pytest
-from pyspark.sql import functions as F
 
 import model
 from changeweave.operators import records as R

@@ -2,7 +2,6 @@ import collections
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 import model
 from changeweave.functions.render import java_double

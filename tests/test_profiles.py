@@ -1,6 +1,5 @@
 import collections
 
-from pyspark.sql import functions as F
 
 import model
 from changeweave.plans import profiles as P
