@@ -44,20 +44,22 @@ def retain_bytes(log: DataFrame, budget: int,
     The running total runs from the newest offset down; a log partition is
     one group, so the scan splits it into offset ranges (see ``scan``).
     """
-    records = log.dropDuplicates(RECORD_ID).withColumn("_size", record_size())
-    records = records.withColumn("_desc", -F.col("offset"))
+    records = log.withColumn("_size", record_size()).withColumn("_desc", -F.col("offset"))
     s = running(records, ["topic", "partition"], ["_desc"], [Agg("_total", "sum", "_size")],
-                order_num=F.col("_desc"), rows_per_bucket=rows_per_bucket, row_bound=row_bound)
+                order_num=F.col("_desc"), rows_per_bucket=rows_per_bucket,
+                drop_copies_on=["_desc"], row_bound=row_bound)
     return s.where(F.col("_total") <= F.lit(budget)).select(*ENVELOPE_COLUMNS)
 
 
 def late(records: DataFrame, min_lateness_seconds: float = 0.0,
          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
          row_bound: int | None = None) -> DataFrame:
-    """Records whose timestamp is behind the greatest earlier one in their partition."""
+    """Records whose timestamp is behind the greatest earlier one in their
+    partition; repeated rows of one record count once."""
     s = running(records, ["topic", "partition"], ["offset"],
                 [Agg("prior_max", "max", "timestamp", inclusive=False)],
-                order_num=F.col("offset"), rows_per_bucket=rows_per_bucket, row_bound=row_bound)
+                order_num=F.col("offset"), rows_per_bucket=rows_per_bucket,
+                drop_copies_on=["offset"], row_bound=row_bound)
     lateness = (F.unix_micros("prior_max") - F.unix_micros("timestamp")) / F.lit(1e6)
     return (s.withColumn("lateness_seconds", lateness.cast("double"))
             .where(F.col("lateness_seconds") > F.lit(float(min_lateness_seconds))))

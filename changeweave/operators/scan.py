@@ -125,6 +125,10 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
     by_source = {a.source: a for a in aggs}
 
     hot_part = rows.where(F.col(_B).isNotNull())
+    if drop_copies_on and any(a.kind == "sum" for a in aggs):
+        # Sums must count each record once; max and last ignore copies.
+        hot_part = hot_part.select(*part, *order_cols, *sources).dropDuplicates(
+            part + list(drop_copies_on))
     summaries = hot_part.groupBy(*part).agg(*[_summary(by_source[s], order) for s in sources])
     prior = Window.partitionBy(*group_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(
@@ -138,18 +142,18 @@ def _finish(merged: DataFrame, group_cols: list[str], order: list[Column], aggs:
             drop_copies_on: list[str] | None) -> DataFrame:
     part = group_cols + [_B]
     w = Window.partitionBy(*part).orderBy(F.col(_S), *order)
-    inc = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    exc = w.rowsBetween(Window.unboundedPreceding, -1)
-    out_cols = [_window_agg(a.kind, F.col(a.source), inc if a.inclusive else exc).alias(a.out)
-                for a in aggs]
-    extra = []
     if drop_copies_on:
+        # Copies sort next to each other; drop them before aggregating. Both
+        # windows share partitioning and order, so no extra shuffle or sort.
         same = F.lit(True)
         for c in drop_copies_on:
             same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
         same = same & (F.lag(F.col(_S)).over(w) == F.lit(1))
-        extra.append(F.coalesce(same, F.lit(False)).alias("_scan_copy"))
-    result = merged.select("*", *out_cols, *extra).where(F.col(_S) == F.lit(1))
-    if drop_copies_on:
-        result = result.where(~F.col("_scan_copy")).drop("_scan_copy")
+        merged = (merged.withColumn("_scan_copy", F.coalesce(same, F.lit(False)))
+                  .where(~F.col("_scan_copy")).drop("_scan_copy"))
+    inc = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    exc = w.rowsBetween(Window.unboundedPreceding, -1)
+    out_cols = [_window_agg(a.kind, F.col(a.source), inc if a.inclusive else exc).alias(a.out)
+                for a in aggs]
+    result = merged.select("*", *out_cols).where(F.col(_S) == F.lit(1))
     return result.drop(_B, _S, _ON)

@@ -217,7 +217,7 @@ def key_skew_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 def late_records(spark: SparkSession, data_dir: str, min_lateness_seconds: float = 0.0,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Records behind the greatest earlier timestamp of their partition."""
-    recs = all_logs(spark, data_dir).select(*RECORD_ID, "key", "timestamp").dropDuplicates(RECORD_ID)
+    recs = all_logs(spark, data_dir).select(*RECORD_ID, "key", "timestamp")
     out = M.late(recs, min_lateness_seconds, rows_per_bucket,
                  row_bound=I.row_bound(spark, data_dir, *LOGS))
     return out.select("topic", "partition", "offset", "key", "timestamp", "prior_max",
