@@ -14,7 +14,9 @@ the state back. After each version a change row is emitted (upsert when both
 sides are live, delete when a live profile ends); each order yields one order
 row carrying the profile as it stands at that point.
 
-Ids travel as text through pandas so that 64-bit values stay exact.
+Ids travel as text through pandas so that 64-bit values stay exact, and
+times are kept in the state as epoch microseconds so they never depend on
+the time zone of the Python worker.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ INPUT_COLUMNS = ["key", "side", "partition", "offset", "timestamp", "deleted", "
 
 STATE_SCHEMA = (
     "c_offset bigint, c_partition int, c_deleted boolean, c_id string, c_name string, "
-    "c_email string, c_max_ts timestamp, "
-    "a_offset bigint, a_partition int, a_deleted boolean, a_city string, a_max_ts timestamp, "
+    "c_email string, c_max_us bigint, "
+    "a_offset bigint, a_partition int, a_deleted boolean, a_city string, a_max_us bigint, "
     "was_live boolean")
 
 OUTPUT_SCHEMA = (
@@ -52,6 +54,11 @@ def _live(st: dict) -> bool:
             and st["a_offset"] is not None and not st["a_deleted"])
 
 
+def _micros(ts) -> int:
+    """Epoch microseconds of a (naive, session-zone) pandas timestamp."""
+    return int(pd.Timestamp(ts).value // 1000)
+
+
 def _none(x):
     return None if x is None or (not isinstance(x, str) and pd.isna(x)) else x
 
@@ -72,17 +79,17 @@ def walk(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     for side, prefix in ((CONTACT, "c"), (ADDRESS, "a")):
         v = pdf[pdf["side"] == side].sort_values(["offset", "partition"])
         applied = (st[f"{prefix}_offset"], st[f"{prefix}_partition"])
-        max_ts = st[f"{prefix}_max_ts"]
+        max_us = st[f"{prefix}_max_us"]
         for r in v.itertuples(index=False):
             if applied[0] is not None and (r.offset, r.partition) <= applied:
                 continue
-            ts = r.timestamp
-            max_ts = ts if max_ts is None or ts > max_ts else max_ts
+            us = _micros(r.timestamp)
+            max_us = us if max_us is None or us > max_us else max_us
             applied = (r.offset, r.partition)
-            events.append((max_ts, side, r.partition, r.offset, r))
+            events.append((max_us, side, r.partition, r.offset, r))
     o = pdf[pdf["side"] == ORDER].drop_duplicates(["partition", "offset"])
     for r in o.itertuples(index=False):
-        events.append((r.timestamp, ORDER, r.partition, r.offset, r))
+        events.append((_micros(r.timestamp), ORDER, r.partition, r.offset, r))
     events.sort(key=lambda e: (e[0], e[1], e[2], e[3]))
     out = []
     k = key[0]
@@ -97,17 +104,17 @@ def walk(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         if side == CONTACT:
             st.update(c_offset=off, c_partition=part, c_deleted=bool(r.deleted),
                       c_id=_none(r.id), c_name=_none(r.name), c_email=_none(r.email),
-                      c_max_ts=eff if st["c_max_ts"] is None or eff > st["c_max_ts"] else st["c_max_ts"])
+                      c_max_us=eff)
         else:
             st.update(a_offset=off, a_partition=part, a_deleted=bool(r.deleted),
-                      a_city=_none(r.city),
-                      a_max_ts=eff if st["a_max_ts"] is None or eff > st["a_max_ts"] else st["a_max_ts"])
+                      a_city=_none(r.city), a_max_us=eff)
         live = _live(st)
+        when = pd.Timestamp(eff * 1000)
         if live:
-            out.append(("change", side, part, off, eff, k, "upsert", st["c_id"], st["c_name"],
+            out.append(("change", side, part, off, when, k, "upsert", st["c_id"], st["c_name"],
                         st["c_email"], st["a_city"], None, None, None, True))
         elif st["was_live"]:
-            out.append(("change", side, part, off, eff, k, "delete", None, None, None, None,
+            out.append(("change", side, part, off, when, k, "delete", None, None, None, None,
                         None, None, None, False))
         st["was_live"] = live
     state.update(tuple(st[n] for n in names))

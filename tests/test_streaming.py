@@ -91,3 +91,28 @@ def test_profile_changes_stream_matches_batch(spark, small, scratch):
     cur = J.latest_version(spark, f"{out}/profiles")
     prof = {r.key: tuple(r) for r in spark.read.parquet(cur).collect()}
     assert prof == {r.key: tuple(r) for r in P.customer_profiles(spark, small).collect()}
+
+
+def test_stream_state_keeps_big_ids_and_ignores_older_offsets(spark, scratch):
+    import pyarrow as pa
+    from logs_builder import ENVELOPE, TOPICS, write_logs
+
+    # Made-up records: a contact id above 2**53, then in a later pass an
+    # address version whose offset is below the one already applied.
+    full = write_logs(os.path.join(scratch, "full"), {
+        "contact_log": [(0, 1, 0, "9", '{"id":"9007199254740993","name":"N","email":"e"}')],
+        "address_log": [(0, 10, 1, "9", '{"id":"9","city":"NEW"}')],
+    })
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    for log in ("contact_log", "address_log"):
+        pq.write_table(pq.read_table(os.path.join(full, f"{log}.parquet")),
+                       os.path.join(src, f"{log}.parquet.part000"))
+    J.run_profile_changes(spark, src, out)
+    stale = [{"topic": TOPICS["address_log"], "partition": 0, "offset": 5,
+              "timestamp": EPOCH, "key": "9", "value": '{"id":"9","city":"OLD"}', "headers": None}]
+    pq.write_table(pa.Table.from_pylist(stale, schema=ENVELOPE),
+                   os.path.join(src, "address_log.parquet.part001"))
+    J.run_profile_changes(spark, src, out)
+    rows = J.read_batches(spark, f"{out}/changes", J.CHANGE_SCHEMA).collect()
+    assert [(r.op, r.id, r.city) for r in rows] == [("upsert", 9007199254740993, "NEW")]
