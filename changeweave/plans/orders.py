@@ -17,6 +17,7 @@ from changeweave.functions.render import notification_text
 from changeweave.functions.text import canonical_name_col
 from changeweave.operators.joins import join_as_of, join_lookup, join_within
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET
+from changeweave.operators.transforms import tap
 from changeweave.plans import inputs as I
 from changeweave.sources.logs import ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_LOG
 
@@ -303,8 +304,6 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
 
     Returns the funnel counts and the output path.
     """
-    from pyspark.sql.observation import Observation
-
     from changeweave.plans.logs import LOGS, ingest
     from changeweave.sources.logs import write_log
 
@@ -314,11 +313,10 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
                            contacts=typed["contact_log"], addresses=typed["address_log"])
     cat = (I.catalogue(spark, data_dir, with_price_text=True, item_rows=typed["item_log"])
            .withColumnRenamed("id", "payload_id"))
-    funnel = Observation("order_funnel")
     looked = join_lookup(_enriched_all(at), cat, F.col("item_id").cast("string"),
                          how="left", prefix="item_")
-    looked = looked.observe(
-        funnel, F.count(F.lit(1)).alias("received"),
+    looked, funnel = tap(
+        looked, "order_funnel", F.count(F.lit(1)).alias("received"),
         F.count(F.when(F.col("has_profile"), 1)).alias("with_profile"),
         F.count(F.when(F.col("has_profile") & F.col("item_price_text").isNotNull(), 1))
         .alias("with_item"))

@@ -13,6 +13,7 @@ from changeweave.functions.text import canonical_name, canonical_name_col
 from changeweave.operators.joins import TIMELINE
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, running
 from changeweave.operators.tables import apply_changes, snapshot
+from changeweave.operators.transforms import filter_changelog
 from changeweave.plans import inputs as I
 from changeweave.sources.logs import ADDRESS_LOG, CONTACT_LOG
 
@@ -158,11 +159,15 @@ def city_moves(spark: SparkSession, data_dir: str,
 
 
 def customers_in_city(spark: SparkSession, data_dir: str, city: str = "São Paulo") -> DataFrame:
-    """Current customers whose address is in ``city`` (compared canonically)."""
+    """Current customers whose address is in ``city`` (compared canonically).
+
+    The address changelog is filtered as a changelog: a version elsewhere
+    becomes a tombstone, so a customer who moves away drops out.
+    """
     target = canonical_name(city)
-    snap = address_snapshot(spark, data_dir)
-    return (snap.where(canonical_name_col(F.col("city")) == F.lit(target))
-            .select("key", "id", "city", "offset"))
+    versions = I.addresses(spark, data_dir, dedupe=False)
+    inside = filter_changelog(versions, canonical_name_col(F.col("city")) == F.lit(target))
+    return snapshot(inside).select("key", "id", "city", "offset")
 
 
 def _as_of(versions: DataFrame, moment: str) -> DataFrame:

@@ -96,3 +96,22 @@ def test_json_encoding_round_trips(spark, odd):
         obj = json.loads(r.value)
         assert list(obj) == ["id", "email", "name", "city"]
         assert (r.key, obj["id"], obj["name"], obj["email"], obj["city"]) == prof[r.key]
+
+
+def test_customers_in_city_drops_those_who_moved(spark, scratch):
+    import os
+    from logs_builder import write_logs
+
+    # Made-up address versions: key 1 moves away, key 2 moves in, key 3 is
+    # deleted, key 4 matches only up to case, accents' encoding and spacing.
+    d = write_logs(os.path.join(scratch, "city"), {"address_log": [
+        (0, 1, 0, "1", '{"id":"1","city":"São Paulo"}'),
+        (0, 2, 1, "1", '{"id":"1","city":"Santos"}'),
+        (0, 3, 2, "2", '{"id":"2","city":"Santos"}'),
+        (0, 4, 3, "2", '{"id":"2","city":"SAO PAULO"}'),
+        (0, 5, 4, "3", '{"id":"3","city":"São Paulo"}'),
+        (0, 6, 5, "3", None),
+        (0, 7, 6, "4", '{"id":"4","city":"  sa\\u0303o   paulo "}'),
+    ]})
+    got = {r.key for r in P.customers_in_city(spark, d, "São Paulo").collect()}
+    assert got == {"4"}
