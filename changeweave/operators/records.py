@@ -167,9 +167,14 @@ def _settle(df: DataFrame) -> DataFrame:
     return df.selectExpr(f"inline(array(struct({cols})))")
 
 
+def typed_columns(spec: RecordSpec) -> list[str]:
+    """Columns of the typed table of a topic."""
+    return _ENVELOPE_OUT + (["deleted"] if spec.changelog else []) + spec.columns
+
+
 def accepted(decoded: DataFrame, spec: RecordSpec, *, dedupe: bool = True) -> DataFrame:
     """Typed accepted records, one row per record (copies collapse)."""
-    cols = _ENVELOPE_OUT + (["deleted"] if spec.changelog else []) + spec.columns
+    cols = typed_columns(spec)
     out = decoded.where(F.col("reason").isNull()).select(*cols)
     return out.dropDuplicates(RECORD_ID) if dedupe else out
 

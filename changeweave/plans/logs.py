@@ -29,26 +29,40 @@ def all_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- decoding with quarantine ------------------------------------------------
 
-def ingest(spark: SparkSession, data_dir: str, log: str, out_dir: str) -> tuple[str, str]:
-    """Decode one log into a typed table and a quarantine table under ``out_dir``.
+def ingest(spark: SparkSession, data_dir: str, log: str, out_dir: str) -> str:
+    """Decode one log into a typed table and its quarantine in one pass.
 
-    The raw log is decoded once and persisted across the two writes.
-    Returns (typed path, quarantine path).
+    Both are written as one Parquet table under ``out_dir/<log>``, partitioned
+    by ``outcome`` (``accepted`` or ``rejected``): the raw value is kept only
+    on rejected rows, and each record is written once. Read them back with
+    ``read_typed`` and ``read_quarantine``. Returns the table path.
     """
     spec = I.SPECS[log]
-    dec = I.decoded(spark, data_dir, log).persist()
-    typed_path, quarantine_path = f"{out_dir}/{log}_typed", f"{out_dir}/{log}_quarantine"
-    try:
-        R.accepted(dec, spec).write.mode("errorifexists").parquet(typed_path)
-        R.rejects(dec).write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        dec.unpersist()
-    return typed_path, quarantine_path
+    dec = I.decoded(spark, data_dir, log)
+    typed_cols = R.typed_columns(spec)
+    rejected = F.col("reason").isNotNull()
+    out = dec.select(*typed_cols, F.when(rejected, F.col("value")).alias("value"), "reason",
+                     F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("outcome"))
+    path = f"{out_dir}/{log}"
+    out.dropDuplicates(RECORD_ID).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return path
+
+
+def read_typed(spark: SparkSession, path: str, log: str) -> DataFrame:
+    """Accepted, typed records of an ingested log."""
+    return (spark.read.parquet(path).where(F.col("outcome") == "accepted")
+            .select(*R.typed_columns(I.SPECS[log])))
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected records of an ingested log, with raw value and reason."""
+    return (spark.read.parquet(path).where(F.col("outcome") == "rejected")
+            .select("topic", "partition", "offset", "timestamp", "key", "value", "reason"))
 
 
 def _decode_job(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
-    typed, _ = ingest(spark, data_dir, log, new_location(spark, f"decode-{log}"))
-    return spark.read.parquet(typed)
+    path = ingest(spark, data_dir, log, new_location(spark, f"decode-{log}"))
+    return read_typed(spark, path, log)
 
 
 def decode_order_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -294,7 +294,7 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
     """The flagship batch job, end to end.
 
     1. Decode each of the four logs once into a typed table and a quarantine
-       table under ``out_dir`` (``<log>_typed``, ``<log>_quarantine``).
+       under ``out_dir/<log>`` (partitions ``outcome=accepted|rejected``).
     2. Join orders to the profile as of each order and to the catalogue,
        reading the typed tables (column-pruned Parquet, no JSON re-parsing).
     3. Append the messages as gzip-compressed keyed records to the ORDER-MAIL
@@ -304,10 +304,10 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
 
     Returns the funnel counts and the output path.
     """
-    from changeweave.plans.logs import LOGS, ingest
+    from changeweave.plans.logs import LOGS, ingest, read_typed
     from changeweave.sources.logs import write_log
 
-    typed = {log: spark.read.parquet(ingest(spark, data_dir, log, out_dir)[0]) for log in LOGS}
+    typed = {log: read_typed(spark, ingest(spark, data_dir, log, out_dir), log) for log in LOGS}
     at = orders_at_profile(spark, data_dir, orders=typed["order_log"],
                            rows_per_bucket=rows_per_bucket,
                            contacts=typed["contact_log"], addresses=typed["address_log"])

@@ -160,4 +160,7 @@ def test_batch_job_writes_the_same_notifications(spark, odd, scratch):
     assert written == collections.Counter(map(tuple, O.order_notifications(spark, odd).collect()))
     f = O.order_funnel_counts(spark, odd).collect()[0]
     assert (result["received"], result["with_profile"], result["with_item"]) == tuple(f)
-    assert os.path.isdir(os.path.join(scratch, "job", "order_log_quarantine"))
+    from changeweave.plans.logs import read_quarantine
+    q = read_quarantine(spark, os.path.join(scratch, "job", "order_log"))
+    assert q.count() == O.I.decoded(spark, odd, "order_log").where("reason IS NOT NULL") \
+        .select("topic", "partition", "offset").distinct().count()
