@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, running
+from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, ORDER_NUM, Agg, running
 
 TIMELINE = ["_eff", "_side", "partition", "offset"]
 
@@ -25,7 +25,9 @@ TIMELINE = ["_eff", "_side", "partition", "offset"]
 def join_as_of(events: DataFrame, event_key: Column, event_time: Column,
                tables: list[tuple[str, DataFrame]],
                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-               row_bound: int | None = None) -> DataFrame:
+               row_bound: int | None = None,
+               detect_sample: DataFrame | None = None,
+               sample_fraction: float = 1.0) -> DataFrame:
     """Attach to each event the latest version of each table before it.
 
     ``events`` must have ``partition`` and ``offset``; ``event_key`` and
@@ -35,6 +37,10 @@ def join_as_of(events: DataFrame, event_key: Column, event_time: Column,
     side, partition, offset), where side ranks tables in list order and events
     last. Adds one struct column per table name (null when no version exists).
     Exact repeat event rows (equal partition and offset) collapse to one.
+
+    ``detect_sample`` (columns ``key`` and ``time``), drawn with
+    ``sample_fraction`` from the raw inputs, finds hot keys cheaply; see
+    ``scan.running``.
     """
     names = [n for n, _ in tables]
     ev = (events.withColumn("_key", event_key).withColumn("_eff", event_time)
@@ -54,7 +60,11 @@ def join_as_of(events: DataFrame, event_key: Column, event_time: Column,
                       order_num=F.unix_micros(F.col("_eff")),
                       rows_per_bucket=rows_per_bucket,
                       drop_copies_on=["_eff", "_side", "partition", "offset"],
-                      row_bound=row_bound)
+                      row_bound=row_bound,
+                      detect_sample=None if detect_sample is None else detect_sample.select(
+                          F.col("key").alias("_key"),
+                          F.unix_micros(F.col("time")).alias(ORDER_NUM)),
+                      sample_fraction=sample_fraction)
     out = scanned.where(F.col("_side") == F.lit(len(tables)))
     return out.drop("_key", "_eff", "_side", *[f"_state_{n}" for n in names])
 

@@ -39,6 +39,7 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 _B = "_scan_bucket"
 _S = "_scan_real"
 _ON = "_scan_order_num"
+ORDER_NUM = _ON
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,9 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
             aggs: list[Agg], order_num: Column,
             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
             drop_copies_on: list[str] | None = None,
-            row_bound: int | None = None) -> DataFrame:
+            row_bound: int | None = None,
+            detect_sample: DataFrame | None = None,
+            sample_fraction: float = 1.0) -> DataFrame:
     """Add running aggregates over each group's rows in ``order_cols`` order.
 
     ``drop_copies_on``: when given, a row equal on these columns to the row
@@ -101,6 +104,11 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
     ``row_bound``: an upper bound on the rows of ``df`` (for instance the row
     count of the raw logs it is derived from). When it is at most
     ``rows_per_bucket`` no group can be hot and detection is skipped.
+
+    ``detect_sample``: rows sampled with ``sample_fraction`` from the inputs of
+    ``df`` (columns: the group columns and ``_scan_order_num``), used to find
+    hot groups without computing ``df`` twice. Detection only decides how
+    rows are spread over tasks; results never depend on it.
     """
     base = df.withColumn(_ON, order_num)
     order = [F.col(c) for c in order_cols]
@@ -109,12 +117,15 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
         return _finish(rows, group_cols, order, aggs, drop_copies_on)
     # The hot-group table has at most count(df) / rows_per_bucket rows, so
     # bringing it to the driver and broadcasting it is bounded by design.
-    hot_rows = hot_groups(base, group_cols, _ON, rows_per_bucket).collect()
+    if detect_sample is None:
+        detect_sample, sample_fraction = base, 1.0
+    threshold = max(1, int(rows_per_bucket * sample_fraction))
+    hot_table = hot_groups(detect_sample, group_cols, _ON, threshold)
+    hot_rows = hot_table.collect()
     if not hot_rows:
         rows = base.withColumn(_B, F.lit(None).cast("long")).withColumn(_S, F.lit(1))
         return _finish(rows, group_cols, order, aggs, drop_copies_on)
-    hot = df.sparkSession.createDataFrame(
-        hot_rows, hot_groups(base, group_cols, _ON, rows_per_bucket).schema)
+    hot = df.sparkSession.createDataFrame(hot_rows, hot_table.schema)
     bucket = F.when(F.col("_w").isNotNull(),
                     F.floor((F.col(_ON) - F.col("_lo")) / F.col("_w")).cast("long"))
     rows = (base.join(F.broadcast(hot), on=group_cols, how="left")

@@ -25,6 +25,26 @@ def row_bound(spark: SparkSession, data_dir: str, *logs: str) -> int:
     return total.count()
 
 
+DETECTION_FRACTION = 0.01
+
+
+def sampled_keys(spark: SparkSession, data_dir: str, fraction: float = DETECTION_FRACTION,
+                 seed: int = 17) -> DataFrame:
+    """(key, time) of a row sample of the order, contact and address logs,
+    taken before decoding: the input for finding hot customer keys."""
+    def decode_sample(log: str) -> DataFrame:
+        raw = read_log(spark, data_dir, log)
+        if fraction < 1.0:
+            raw = raw.sample(fraction=fraction, seed=seed)
+        return R.accepted(R.decode(raw, SPECS[log]), SPECS[log], dedupe=False)
+
+    o = decode_sample(ORDER_LOG).select(F.col("customer_id").cast("string").alias("key"),
+                                        F.col("timestamp").alias("time"))
+    c = decode_sample(CONTACT_LOG).select("key", F.col("timestamp").alias("time"))
+    a = decode_sample(ADDRESS_LOG).select("key", F.col("timestamp").alias("time"))
+    return o.unionByName(c).unionByName(a)
+
+
 def decoded(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
     """Every raw row of a log, classified and typed (copies not collapsed)."""
     return R.decode(R.spread(read_log(spark, data_dir, log)), SPECS[log])

@@ -31,11 +31,13 @@ def _live(state: str):
 def orders_at_profile(spark: SparkSession, data_dir: str, orders: DataFrame | None = None,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                       contacts: DataFrame | None = None,
-                      addresses: DataFrame | None = None) -> DataFrame:
+                      addresses: DataFrame | None = None,
+                      sample_fraction: float = I.DETECTION_FRACTION) -> DataFrame:
     """Every accepted order with the customer's contact and address as of it.
 
     Adds ``customer_key`` (customer id as decimal text), ``contact`` and
-    ``address`` (state structs or null) and ``has_profile``.
+    ``address`` (state structs or null) and ``has_profile``. Hot customer
+    keys are found on a ``sample_fraction`` row sample of the raw logs.
     """
     if orders is None:
         orders = I.orders(spark, data_dir, dedupe=False)
@@ -45,7 +47,9 @@ def orders_at_profile(spark: SparkSession, data_dir: str, orders: DataFrame | No
         [("contact", I.contact_versions(spark, data_dir, rows_per_bucket, contacts)),
          ("address", I.address_versions(spark, data_dir, rows_per_bucket, addresses))],
         rows_per_bucket=rows_per_bucket,
-        row_bound=I.row_bound(spark, data_dir, ORDER_LOG, CONTACT_LOG, ADDRESS_LOG))
+        row_bound=I.row_bound(spark, data_dir, ORDER_LOG, CONTACT_LOG, ADDRESS_LOG),
+        detect_sample=I.sampled_keys(spark, data_dir, sample_fraction),
+        sample_fraction=sample_fraction)
     return out.withColumn("has_profile", _live("contact") & _live("address"))
 
 

@@ -90,9 +90,10 @@ def test_notifications_match_model(spark, which, request):
     assert got == expected
 
 
-def test_hot_keys_split_without_changing_results(spark, small):
+@pytest.mark.parametrize("fraction", [1.0, 0.3])
+def test_hot_keys_split_without_changing_results(spark, small, fraction):
     base = O.orders_at_profile(spark, small)
-    split = O.orders_at_profile(spark, small, rows_per_bucket=3)
+    split = O.orders_at_profile(spark, small, rows_per_bucket=3, sample_fraction=fraction)
     cols = ["partition", "offset", "customer_key", "contact", "address", "has_profile"]
     a = collections.Counter(tuple(r) for r in base.select(*cols).collect())
     b = collections.Counter(tuple(r) for r in split.select(*cols).collect())
