@@ -299,3 +299,24 @@ def key_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "topic", "partition", "offset", "key", F.col("id").cast("string").alias("payload_id")))
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return u.where(~F.col("key").eqNullSafe(F.col("payload_id")))
+
+
+def profile_churn_daily(spark: SparkSession, data_dir: str,
+                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Profiles created, changed and deleted per UTC day of the change feed.
+
+    An upsert creates a profile when the key's previous change was a delete
+    or there was none, and changes it otherwise.
+    """
+    ch = profile_changes(spark, data_dir, rows_per_bucket).withColumn("_op", F.struct("op"))
+    s = running(ch, ["key"], ["timestamp", "side_rank", "partition", "offset"],
+                [Agg("_prev", "last", "_op", inclusive=False)],
+                order_num=F.unix_micros("timestamp"), rows_per_bucket=rows_per_bucket,
+                row_bound=I.row_bound(spark, data_dir, CONTACT_LOG, ADDRESS_LOG))
+    kind = (F.when(F.col("op") == "delete", F.lit("deleted"))
+            .when(F.col("_prev.op") == "upsert", F.lit("changed"))
+            .otherwise(F.lit("created")))
+    return s.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count(F.when(kind == "created", 1)).alias("created"),
+        F.count(F.when(kind == "changed", 1)).alias("changed"),
+        F.count(F.when(kind == "deleted", 1)).alias("deleted"))

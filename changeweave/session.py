@@ -8,13 +8,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock for day/hour bucketing, adaptive
 # execution for runtime re-planning (broadcast of small build sides after their
-# real size is known, partition coalescing, skewed-join splitting).
+# real size is known, partition coalescing, skewed-join splitting), and a
+# disk-backed state store for streaming. Apply before starting any stream.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Keyed streaming state (profiles per customer, record ids seen) can
+    # outgrow memory; RocksDB keeps it on local disk, checkpointed remotely.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -28,15 +33,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder); jobs never invent a machine-local folder.
+    Read from the session: ``spark.checkpoint.dir`` or the context's checkpoint
+    folder, else a ``_changeweave`` folder in the session's warehouse
+    (``spark.sql.warehouse.dir``). Jobs never invent a machine-local folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_changeweave"
     return d.rstrip("/")
 
 

@@ -115,3 +115,52 @@ def test_customers_in_city_drops_those_who_moved(spark, scratch):
     ]})
     got = {r.key for r in P.customers_in_city(spark, d, "São Paulo").collect()}
     assert got == {"4"}
+
+
+def test_deleted_profiles_match_model(spark, odd):
+    last, last_up = {}, {}
+    order = lambda r: (r[3], r[0] != "contact", r[1], r[2])
+    for r in sorted(model.profile_changes(odd), key=order):
+        last[r[4]] = r
+        if r[5] == "upsert":
+            last_up[r[4]] = r
+    exp = {k: (r[0], last_up[k][7], last_up[k][8], last_up[k][9])
+           for k, r in last.items() if r[5] == "delete"}
+    got = {r.key: (r.cause, r.last_name, r.last_email, r.last_city)
+           for r in P.deleted_profiles(spark, odd).collect()}
+    assert got == exp
+
+
+def test_item_price_history_matches_model(spark, odd):
+    from changeweave.plans import items as IT
+    rows = model.with_effective_time(model.accepted(odd, "item_log"))
+    by_key = {}
+    for r in sorted(rows, key=lambda r: (r["offset"], r["partition"])):
+        by_key.setdefault(r["key"], []).append(r)
+    exp = set()
+    for key, vs in by_key.items():
+        for i, v in enumerate(vs):
+            if v["deleted"]:
+                continue
+            nxt = vs[i + 1]["eff"].replace(tzinfo=None) if i + 1 < len(vs) else None
+            exp.add((key, v["offset"], v["price"], v["eff"].replace(tzinfo=None), nxt, nxt is None))
+    got = {(r.key, r.offset, r.price, r.valid_from, r.valid_to, r.is_current)
+           for r in IT.item_price_history(spark, odd).collect()}
+    assert got == exp
+
+
+def test_profile_churn_matches_model(spark, odd):
+    counts = collections.defaultdict(lambda: [0, 0, 0])
+    prev = {}
+    order = lambda r: (r[4], r[3], r[0] != "contact", r[1], r[2])
+    for r in sorted(model.profile_changes(odd), key=order):
+        day = r[3].date()
+        if r[5] == "delete":
+            counts[day][2] += 1
+        elif prev.get(r[4]) == "upsert":
+            counts[day][1] += 1
+        else:
+            counts[day][0] += 1
+        prev[r[4]] = r[5]
+    got = {r.day: [r.created, r.changed, r.deleted] for r in P.profile_churn_daily(spark, odd).collect()}
+    assert got == dict(counts)
