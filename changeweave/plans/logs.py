@@ -223,6 +223,7 @@ def key_skew_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
         F.count(F.lit(1)).alias("records"))
     w = Window.partitionBy("topic").orderBy(F.desc("records"), F.asc("key"))
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    # One total per topic: five rows at most, so the broadcast is bounded.
     return top.join(F.broadcast(totals), "topic").select(
         "topic", F.col("rank").cast("int"), "key", "records",
         (F.col("records") / F.col("_n")).cast("double").alias("share"))
@@ -258,6 +259,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01)
     totals = keys.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
     counts = keys.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("_c"))
+    # One total per topic: five rows at most, so the broadcast is bounded.
     j = counts.join(F.broadcast(totals), "topic")
     return j.where(F.col("_c") >= F.col("_n") * F.lit(min_share)).select(
         "topic", "key", F.col("_c").cast("double").alias("records_est"))
