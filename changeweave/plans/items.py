@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from changeweave.functions.render import java_double_text
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, running
 from changeweave.plans import inputs as I
-from changeweave.sources.logs import ITEM_LOG
+from changeweave.session import new_location
+from changeweave.sources.logs import ITEM_LOG, write_log
 
 DEFAULT_CUTS = ("2026-03-01 00:00:00", "2026-03-21 00:00:00", "2026-04-10 00:00:00",
                 "2026-05-01 00:00:00")
@@ -48,9 +49,6 @@ def publish_records(catalogue: DataFrame) -> DataFrame:
 def table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current catalogue as gzip-compressed keyed JSON records of the
     ITEM log, every value quoted as the loader scripts write them."""
-    from changeweave.session import new_location
-    from changeweave.sources.logs import write_log
-
     path = new_location(spark, "item-publish")
     records = publish_records(I.catalogue(spark, data_dir)).withColumn("topic", F.lit("ITEM"))
     write_log(records, path)

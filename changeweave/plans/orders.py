@@ -19,7 +19,9 @@ from changeweave.operators.joins import join_as_of, join_lookup, join_within
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET
 from changeweave.operators.transforms import tap
 from changeweave.plans import inputs as I
-from changeweave.sources.logs import ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_LOG
+from changeweave.plans.logs import LOGS, ingest, read_typed
+from changeweave.session import new_location
+from changeweave.sources.logs import ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_LOG, write_log
 
 ORDER_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "id", "customer_id", "item_id"]
 
@@ -171,8 +173,6 @@ def rekey(orders: DataFrame) -> DataFrame:
 def write_rekeyed(rekeyed: DataFrame, path: str, partitions: int = 3) -> None:
     """Write re-keyed orders as a log whose partition is a hash of the new key,
     so all orders of a customer share one partition."""
-    from changeweave.sources.logs import write_log
-
     part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
     out = rekeyed.withColumn("partition", part).repartition(partitions, "partition")
     write_log(out, path, partition_by=["partition"])
@@ -180,8 +180,6 @@ def write_rekeyed(rekeyed: DataFrame, path: str, partitions: int = 3) -> None:
 
 def rekey_orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-key the order stream by customer id and write it as a keyed log."""
-    from changeweave.session import new_location
-
     path = new_location(spark, "orders-by-customer")
     write_rekeyed(rekey(I.orders(spark, data_dir)), path)
     return spark.read.parquet(path).select("key", "id", "customer_id", "item_id",
@@ -308,9 +306,6 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
 
     Returns the funnel counts and the output path.
     """
-    from changeweave.plans.logs import LOGS, ingest, read_typed
-    from changeweave.sources.logs import write_log
-
     typed = {log: read_typed(spark, ingest(spark, data_dir, log, out_dir), log) for log in LOGS}
     at = orders_at_profile(spark, data_dir, orders=typed["order_log"],
                            rows_per_bucket=rows_per_bucket,
@@ -342,7 +337,5 @@ def _enriched_all(at_profile: DataFrame) -> DataFrame:
 
 def order_notifications_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flagship job into a new folder and read its ORDER-MAIL output."""
-    from changeweave.session import new_location
-
     result = run_order_notifications(spark, data_dir, new_location(spark, "order-mail"))
     return spark.read.parquet(result["path"]).select("key", "value")
