@@ -323,7 +323,7 @@ def incremental_compaction(spark: SparkSession, data_dir: str, log: str = ADDRES
 
 
 def retention_by_time(spark: SparkSession, data_dir: str, log: str = ORDER_LOG,
-                      as_of: str = "2026-05-01 00:00:00", horizon: str = "14 days") -> DataFrame:
+                      as_of: str = "2026-05-01 00:00:00", horizon: str = "7 days") -> DataFrame:
     """Drop records older than ``horizon`` before ``as_of``; write to a new location."""
     return _rewrite(spark, M.retain_time(read_log(spark, data_dir, log), as_of, horizon),
                     f"retained-{log}")

@@ -159,7 +159,7 @@ def city_moves(spark: SparkSession, data_dir: str,
         F.count(F.lit(1)).alias("moves"), F.count_distinct("key").alias("customers"))
 
 
-def customers_in_city(spark: SparkSession, data_dir: str, city: str = "São Paulo") -> DataFrame:
+def customers_in_city(spark: SparkSession, data_dir: str, city: str = "Itaperuna Nova") -> DataFrame:
     """Current customers whose address is in ``city`` (compared canonically).
 
     The address changelog is filtered as a changelog: a version elsewhere

@@ -20,7 +20,7 @@ CASES = [
     ("group_lag", L.consumer_lag),
     ("loader_lines", L.keyed_lines_ingest),
     ("contact_log_compacted", L.log_compaction),
-    ("order_log_last_14_days", L.retention_by_time),
+    ("order_log_last_7_days", L.retention_by_time),
     ("order_log_newest_256k", L.retention_by_size),
     ("late_records", L.late_records),
 ]
