@@ -320,7 +320,7 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
         F.count(F.when(F.col("has_profile") & F.col("item_price_text").isNotNull(), 1))
         .alias("with_item"))
     m = looked.where(F.col("has_profile") & F.col("item_price_text").isNotNull())
-    mail = m.select("key", _message(m).alias("value"))
+    mail = m.select(F.lit("ORDER-MAIL").alias("topic"), "key", _message(m).alias("value"))
     path = f"{out_dir}/order_mail"
     write_log(mail.repartition(F.col("key")), path)
     return {"path": path, **funnel.get}
