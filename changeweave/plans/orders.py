@@ -10,6 +10,8 @@ contacts before addresses before orders.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -306,7 +308,11 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
 
     Returns the funnel counts and the output path.
     """
-    typed = {log: read_typed(spark, ingest(spark, data_dir, log, out_dir), log) for log in LOGS}
+    # The four decodes are independent jobs; submitting them together lets
+    # small logs share the cluster instead of queueing behind each other.
+    with ThreadPoolExecutor(max_workers=len(LOGS)) as pool:
+        paths = list(pool.map(lambda log: ingest(spark, data_dir, log, out_dir), LOGS))
+    typed = {log: read_typed(spark, path, log) for log, path in zip(LOGS, paths)}
     at = orders_at_profile(spark, data_dir, orders=typed["order_log"],
                            rows_per_bucket=rows_per_bucket,
                            contacts=typed["contact_log"], addresses=typed["address_log"])
