@@ -25,9 +25,6 @@ from changeweave.plans.logs import LOGS, ingest, read_typed
 from changeweave.session import new_location
 from changeweave.sources.logs import ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_LOG, write_log
 
-ORDER_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "id", "customer_id", "item_id"]
-
-
 def _live(state: str):
     return F.col(state).isNotNull() & ~F.col(f"{state}.deleted")
 

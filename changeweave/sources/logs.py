@@ -51,12 +51,6 @@ ORDER_LOG = "order_log"
 CONTACT_LOG = "contact_log"
 ADDRESS_LOG = "address_log"
 ITEM_LOG = "item_log"
-LOG_TOPICS = {
-    ORDER_LOG: "ORDER",
-    CONTACT_LOG: "CUSTOMER",
-    ADDRESS_LOG: "CUSTOMER-ADDRESS",
-    ITEM_LOG: "ITEM",
-}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -34,9 +34,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CONTACT, ADDRESS, ORDER = 0, 1, 2
 
-INPUT_COLUMNS = ["key", "side", "partition", "offset", "timestamp", "deleted", "id", "name",
-                 "email", "city", "order_id", "customer_id", "item_id"]
-
 STATE_SCHEMA = (
     "c_offset bigint, c_partition int, c_deleted boolean, c_id string, c_name string, "
     "c_email string, c_max_us bigint, "
