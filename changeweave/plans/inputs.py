@@ -98,22 +98,24 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_versions(spark: SparkSession, data_dir: str,
                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                     rows: DataFrame | None = None) -> DataFrame:
+                     rows: DataFrame | None = None, bound: int | None = None) -> DataFrame:
     """Contact versions with effective time and a ``state`` struct."""
     if rows is None:
         rows = contacts(spark, data_dir, dedupe=False)
-    bound = row_bound(spark, data_dir, CONTACT_LOG) if data_dir else None
+    if bound is None:
+        bound = row_bound(spark, data_dir, CONTACT_LOG)
     v = effective_time(rows, rows_per_bucket=rows_per_bucket, row_bound=bound)
     return v.withColumn("state", F.struct("deleted", "id", "name", "email"))
 
 
 def address_versions(spark: SparkSession, data_dir: str,
                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                     rows: DataFrame | None = None) -> DataFrame:
+                     rows: DataFrame | None = None, bound: int | None = None) -> DataFrame:
     """Address versions with effective time and a ``state`` struct."""
     if rows is None:
         rows = addresses(spark, data_dir, dedupe=False)
-    bound = row_bound(spark, data_dir, ADDRESS_LOG) if data_dir else None
+    if bound is None:
+        bound = row_bound(spark, data_dir, ADDRESS_LOG)
     v = effective_time(rows, rows_per_bucket=rows_per_bucket, row_bound=bound)
     return v.withColumn("state", F.struct("deleted", "id", "city"))
 

@@ -42,13 +42,16 @@ def orders_at_profile(spark: SparkSession, data_dir: str, orders: DataFrame | No
     """
     if orders is None:
         orders = I.orders(spark, data_dir, dedupe=False)
-    key = F.col("customer_id").cast("string")
+    key = F.col("customer_key")
+    # One count of the raw rows bounds the union and each version scan alike.
+    bound = I.row_bound(spark, data_dir, ORDER_LOG, CONTACT_LOG, ADDRESS_LOG)
     out = join_as_of(
-        orders.withColumn("customer_key", key), F.col("customer_key"), F.col("timestamp"),
-        [("contact", I.contact_versions(spark, data_dir, rows_per_bucket, contacts)),
-         ("address", I.address_versions(spark, data_dir, rows_per_bucket, addresses))],
+        orders.withColumn("customer_key", F.col("customer_id").cast("string")), key,
+        F.col("timestamp"),
+        [("contact", I.contact_versions(spark, data_dir, rows_per_bucket, contacts, bound)),
+         ("address", I.address_versions(spark, data_dir, rows_per_bucket, addresses, bound))],
         rows_per_bucket=rows_per_bucket,
-        row_bound=I.row_bound(spark, data_dir, ORDER_LOG, CONTACT_LOG, ADDRESS_LOG),
+        row_bound=bound,
         detect_sample=I.sampled_keys(spark, data_dir, sample_fraction),
         sample_fraction=sample_fraction)
     return out.withColumn("has_profile", _live("contact") & _live("address"))
