@@ -38,7 +38,8 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not _exists(spark, root):
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.parquet(root).select(*cols)
+    # The known schema lets an output without data files yet read as empty.
+    return spark.read.schema(schema).parquet(root).select(*cols)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
