@@ -10,6 +10,7 @@ result back as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from changeweave.functions.render import java_double_text, notification_text
@@ -20,8 +21,8 @@ from changeweave.session import new_location
 from changeweave.sources.logs import (ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_LOG,
                                       RECORD_ID, read_log_stream)
 from changeweave.streaming import profile_state as S
-from changeweave.streaming.runner import (latest_version, read_batches, run_available,
-                                          version_path, write_batch)
+from changeweave.streaming.runner import (finish, latest_version, read_batches, run_available,
+                                          start_available, version_path, write_batch)
 
 ORDER_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, key string, "
                 "id bigint, customer_id bigint, item_id bigint")
@@ -289,9 +290,10 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
     run_available(walked.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
 
 
-def run_quarantine(spark: SparkSession, data_dir: str, out_dir: str,
-                   max_files_per_trigger: int | None = None) -> None:
-    """Write rejected records of the four logs to a quarantine as they arrive."""
+def start_quarantine(spark: SparkSession, data_dir: str, out_dir: str,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start writing rejected records of the four logs to a quarantine as they
+    arrive; wait for it with ``runner.finish``."""
     parts = [R.decode(read_log_stream(spark, data_dir, log, max_files_per_trigger), SPECS[log])
              .where(F.col("reason").isNotNull())
              .select("topic", "partition", "offset", "timestamp", "key", "value", "reason")
@@ -299,14 +301,17 @@ def run_quarantine(spark: SparkSession, data_dir: str, out_dir: str,
     rej = parts[0]
     for p in parts[1:]:
         rej = rej.unionByName(p)
-    run_available(_once(rej).writeStream.format("parquet").option("path", f"{out_dir}/rows"),
-                  f"{out_dir}/_checkpoint")
+    return start_available(
+        _once(rej).writeStream.format("parquet").option("path", f"{out_dir}/rows"),
+        f"{out_dir}/_checkpoint")
 
 
 def order_notifications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship run as streams: catalogue first, then orders with profiles."""
     out = new_location(spark, "order-mail-stream")
     run_item_catalogue(spark, data_dir, f"{out}/catalogue")
-    run_quarantine(spark, data_dir, f"{out}/quarantine")
+    # The quarantine stream is independent of the notifications; run both.
+    quarantine = start_quarantine(spark, data_dir, f"{out}/quarantine")
     run_order_notifications(spark, data_dir, out, f"{out}/catalogue")
+    finish(quarantine)
     return read_batches(spark, f"{out}/order_mail", "key string, value string")

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 3600) -> None:
-    """Process everything available now, then stop (an incremental run).
+def start_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start an incremental run (everything available now) without waiting."""
+    return (writer.option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
-    A later run with the same checkpoint resumes after the last committed
-    micro-batch.
-    """
-    q = (writer.option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+
+def finish(q: StreamingQuery, timeout_s: int = 3600) -> None:
+    """Wait for an incremental run to end and surface its failure, if any."""
     q.awaitTermination(timeout_s)
     if q.isActive:
         q.stop()
@@ -21,6 +21,15 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 36
         raise q.exception()
 
 
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 3600) -> None:
+    """Process everything available now, then stop (an incremental run).
+
+    A later run with the same checkpoint resumes after the last committed
+    micro-batch.
+    """
+    finish(start_available(writer, checkpoint), timeout_s)
+
+
 def batch_path(root: str, batch_id: int) -> str:
     """Output folder of one micro-batch; rewriting it on retry is idempotent."""
     return f"{root}/batch_id={batch_id}"
