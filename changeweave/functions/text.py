@@ -24,7 +24,7 @@ def canonical_name(s: str | None) -> str | None:
     """
     if s is None:
         return None
-    t = " ".join(unicodedata.normalize("NFC", s).split()).upper()
+    t = unicodedata.normalize("NFC", " ".join(unicodedata.normalize("NFC", s).split()).upper())
     return t or None
 
 

@@ -73,26 +73,6 @@ MISSING_REQUIRED = "missing_required"
 _ENVELOPE_OUT = ["topic", "partition", "offset", "timestamp", "key"]
 
 
-SPREAD_MIN_BYTES = 4 << 20
-
-
-def spread(log: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread rows over the cluster's cores when a sizeable scan has fewer
-    splits than cores.
-
-    Decoding is CPU-bound; a log stored as a few large row groups would
-    otherwise decode in a few tasks. Inputs large enough to matter at scale
-    already have many splits and are left as they are (no shuffle), and
-    inputs under ``min_bytes`` are not worth a shuffle.
-    """
-    spark = log.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = log._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) >= min_bytes and log.rdd.getNumPartitions() < cores:
-        return log.repartition(cores)
-    return log
-
-
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -116,7 +96,7 @@ def decode(log: DataFrame, spec: RecordSpec) -> DataFrame:
     stage0 = log.selectExpr(
         *env, "value",
         f"(value IS NULL OR btrim(value, {ws}) = 'null') AS _nv",
-        f"from_json(value, '{schema}', map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'false', "
+        f"from_json(value, '{schema}', map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
         f"'columnNameOfCorruptRecord', '{J.CORRUPT_FIELD}')) AS _obj",
         f"size(array_except(coalesce(json_object_keys(value), CAST(array() AS ARRAY<STRING>)), "
         f"array({known}))) > 0 AS _unk")

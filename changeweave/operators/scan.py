@@ -11,9 +11,8 @@ log partition can hold a large share of all rows.
 
 1. Count rows per group (partial aggregation, so this shuffle carries one row
    per group and map task). Groups with more than ``rows_per_bucket`` rows are
-   hot; their number is at most total_rows / rows_per_bucket, which bounds the
-   broadcast of this small table.
-2. Rows of a hot group get a bucket number from their position in the order
+   hot. Spark broadcasts this table only if it is small.
+2. Rows of a hot group get a bucket number from quantiles of the order
    (``order_num``, a long that never decreases along the order), so each
    bucket holds about ``rows_per_bucket`` rows. Other groups use one bucket.
 3. For hot groups only, a summary per (group, bucket) (max, sum or last
@@ -35,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+CUTS = 256  # at most so many buckets per hot group
 
 _B = "_scan_bucket"
 _S = "_scan_real"
@@ -57,17 +57,18 @@ class Agg:
 
 def hot_groups(df: DataFrame, group_cols: list[str], order_num: str,
                rows_per_bucket: int) -> DataFrame:
-    """Groups holding more than ``rows_per_bucket`` rows, with a bucket width.
+    """Groups holding more than ``rows_per_bucket`` rows, with the cuts between their buckets.
 
-    Has at most count(df) / rows_per_bucket rows.
+    The cuts are approximate quantiles of the order, so buckets hold about
+    equally many rows even where one row lies far off or many lie close together.
     """
-    n = F.count(F.lit(1))
-    lo, hi = F.min(order_num), F.max(order_num)
-    stats = df.groupBy(*group_cols).agg(n.alias("_n"), lo.alias("_lo"), hi.alias("_hi"))
-    buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
-    width = F.floor((F.col("_hi") - F.col("_lo")) / buckets).cast("long") + F.lit(1)
+    stats = df.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(order_num, [i / CUTS for i in range(1, CUTS)], F.lit(20 * CUTS)).alias("_all"))
+    step = F.greatest(F.lit(1), F.floor(F.lit(CUTS * rows_per_bucket) / F.col("_n"))).cast("int")
+    cuts = F.filter("_all", lambda x, i: (i + 1) % step == 0)
     return (stats.where(F.col("_n") > F.lit(rows_per_bucket))
-            .select(*group_cols, "_lo", width.alias("_w")))
+            .select(*group_cols, F.array_distinct(cuts).alias("_cuts")))
 
 
 def _summary(a: Agg, order_cols: list[Column]) -> Column:
@@ -115,21 +116,17 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
     if row_bound is not None and row_bound <= rows_per_bucket:
         rows = base.withColumn(_B, F.lit(None).cast("long")).withColumn(_S, F.lit(1))
         return _finish(rows, group_cols, order, aggs, drop_copies_on)
-    # The hot-group table has at most count(df) / rows_per_bucket rows, so
-    # bringing it to the driver and broadcasting it is bounded by design.
     if detect_sample is None:
         detect_sample, sample_fraction = base, 1.0
     threshold = max(1, int(rows_per_bucket * sample_fraction))
-    hot_table = hot_groups(detect_sample, group_cols, _ON, threshold)
-    hot_rows = hot_table.collect()
-    if not hot_rows:
+    hot = hot_groups(detect_sample, group_cols, _ON, threshold)
+    if hot.isEmpty():
         rows = base.withColumn(_B, F.lit(None).cast("long")).withColumn(_S, F.lit(1))
         return _finish(rows, group_cols, order, aggs, drop_copies_on)
-    hot = df.sparkSession.createDataFrame(hot_rows, hot_table.schema)
-    bucket = F.when(F.col("_w").isNotNull(),
-                    F.floor((F.col(_ON) - F.col("_lo")) / F.col("_w")).cast("long"))
-    rows = (base.join(F.broadcast(hot), on=group_cols, how="left")
-            .withColumn(_B, bucket).drop("_lo", "_w")
+    bucket = F.when(F.col("_cuts").isNotNull(),
+                    F.size(F.filter("_cuts", lambda x: x < F.col(_ON))).cast("long"))
+    rows = (base.join(hot, on=group_cols, how="left")
+            .withColumn(_B, bucket).drop("_cuts")
             .withColumn(_S, F.lit(1)))
     part = group_cols + [_B]
     sources = sorted({a.source for a in aggs})

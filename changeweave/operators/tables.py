@@ -45,12 +45,10 @@ def effective_time(versions: DataFrame, group: list[str] | None = None,
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: str = "key",
                   order: list[str] | None = None) -> DataFrame:
-    """Apply a batch of upserts and tombstones to a table of live rows.
+    """Apply a batch of upserts and tombstones to a table of latest versions.
 
-    ``table`` holds live rows with their version columns; ``changes`` holds
-    versions with a ``deleted`` flag. Per key the newer version wins; a winning
-    tombstone removes the key, and a later upsert after it re-creates it.
+    Both have version columns and a ``deleted`` flag. Per key the newer version
+    wins. Tombstones stay in the table with their offset, so that an older upsert
+    that comes later can't revive the key; readers leave them out.
     """
-    current = table.withColumn("deleted", F.lit(False))
-    both = current.unionByName(changes.select(*current.columns))
-    return snapshot(both, key, order)
+    return latest_per_key(table.unionByName(changes.select(*table.columns)), key, order)

@@ -113,7 +113,7 @@ def reject_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, quarantine): ``key:value`` lines split at the first colon."""
-    line = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.regexp_replace(F.col("line"), "\r\\z", "")
     at = F.instr(line, ":")
     l2 = lines.select("file", "line_no", "topic", line.alias("line"), at.alias("_at"))
     ok = l2.where(F.col("_at") > 0).select(
@@ -217,10 +217,9 @@ def _keys_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_skew_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent keys of each log and their share of its records."""
-    keys = _keys_with_customers(spark, data_dir)
-    totals = keys.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
-    counts = keys.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("records"))
+    counts = _keys_with_customers(spark, data_dir).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    totals = counts.groupBy("topic").agg(F.sum("records").alias("_n"))
+    counts = counts.where(F.col("key").isNotNull())
     w = Window.partitionBy("topic").orderBy(F.desc("records"), F.asc("key"))
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     # One total per topic: five rows at most, so the broadcast is bounded.
@@ -255,10 +254,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01)
     the records moves at most one partial count per key and map task; the
     counts reported are exact, well within the allowed error.
     """
-    keys = _keys_with_customers(spark, data_dir)
-    totals = keys.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
-    counts = keys.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("_c"))
+    counts = _keys_with_customers(spark, data_dir).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("_c"))
+    totals = counts.groupBy("topic").agg(F.sum("_c").alias("_n"))
+    counts = counts.where(F.col("key").isNotNull())
     # One total per topic: five rows at most, so the broadcast is bounded.
     j = counts.join(F.broadcast(totals), "topic")
     return j.where(F.col("_c") >= F.col("_n") * F.lit(min_share)).select(

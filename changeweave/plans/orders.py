@@ -174,10 +174,10 @@ def rekey(orders: DataFrame) -> DataFrame:
 
 def write_rekeyed(rekeyed: DataFrame, path: str, partitions: int = 3) -> None:
     """Write re-keyed orders as a log whose partition is a hash of the new key,
-    so all orders of a customer share one partition."""
+    so all orders of a customer share one partition. Every task writes its own
+    files, so neither a partition nor a busy customer gathers in one task."""
     part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    out = rekeyed.withColumn("partition", part).repartition(partitions, "partition")
-    write_log(out, path, partition_by=["partition"])
+    write_log(rekeyed.withColumn("partition", part), path, partition_by=["partition"])
 
 
 def rekey_orders_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +328,7 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
     m = looked.where(F.col("has_profile") & F.col("item_price_text").isNotNull())
     mail = m.select(F.lit("ORDER-MAIL").alias("topic"), "key", _message(m).alias("value"))
     path = f"{out_dir}/order_mail"
-    write_log(mail.repartition(F.col("key")), path)
+    write_log(mail, path)
     return {"path": path, **funnel.get}
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from changeweave.functions.text import canonical_name, canonical_name_col
 from changeweave.operators.joins import TIMELINE
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, running
-from changeweave.operators.tables import apply_changes, snapshot
+from changeweave.operators.tables import apply_changes, latest_per_key, snapshot
 from changeweave.operators.transforms import filter_changelog
 from changeweave.plans import inputs as I
 from changeweave.session import new_location
@@ -281,10 +281,10 @@ def apply_address_changes(spark: SparkSession, data_dir: str,
     root = new_location(spark, "address-table")
     a = I.addresses(spark, data_dir, dedupe=False)
     c = F.lit(cut).cast("timestamp")
-    table = _store(spark, snapshot(a.where(F.col("timestamp") < c)).select(
-        "key", "id", "city", "offset", "partition"), root, 1)
-    batch = a.where(F.col("timestamp") >= c).select("key", "id", "city", "offset", "partition", "deleted")
-    return _store(spark, apply_changes(table, batch), root, 2).select("key", "id", "city", "offset")
+    a = a.select("timestamp", "key", "id", "city", "offset", "partition", "deleted")
+    table = _store(spark, latest_per_key(a.where(F.col("timestamp") < c).drop("timestamp")), root, 1)
+    merged = _store(spark, apply_changes(table, a.where(F.col("timestamp") >= c)), root, 2)
+    return merged.where(~F.col("deleted")).select("key", "id", "city", "offset")
 
 
 def key_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:

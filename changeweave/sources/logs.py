@@ -66,14 +66,13 @@ def read_log_stream(spark: SparkSession, data_dir: str, name: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one log table as a stream, from its earliest record.
 
-    A file source watches a folder, so the table's folder is watched with a
-    glob that admits only that table's files.
+    The table may be one file, several files of that name, or a folder of part
+    files; the glob in the path covers all three.
     """
-    reader = (spark.readStream.schema(ENVELOPE)
-              .option("pathGlobFilter", f"{name}.parquet*"))
+    reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(table_path(data_dir, name) + "*")
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:

@@ -39,9 +39,15 @@ def _decoded_stream(spark: SparkSession, data_dir: str, log: str,
     return R.decode(raw, SPECS[log])
 
 
-def _once(df: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a record across micro-batches (state per record id)."""
-    return df.dropDuplicates(RECORD_ID)
+def _once(df: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a record across micro-batches.
+
+    With a watermark ``delay``, ids are forgotten once the watermark has passed
+    them; without one, state holds every record id.
+    """
+    if delay is None:
+        return df.dropDuplicates(RECORD_ID)
+    return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
 # ---- order ingest ------------------------------------------------------------------
@@ -106,8 +112,8 @@ def run_windowed_counts(spark: SparkSession, data_dir: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Orders per hour of order time; an hour closes once the watermark (latest
     order time minus ``delay``) passes its end, and later arrivals are dropped."""
-    dec = _once(_decoded_stream(spark, data_dir, ORDER_LOG, max_files_per_trigger))
-    counts = (dec.where(F.col("reason").isNull()).withWatermark("timestamp", delay)
+    dec = _once(_decoded_stream(spark, data_dir, ORDER_LOG, max_files_per_trigger), delay)
+    counts = (dec.where(F.col("reason").isNull())
               .groupBy(F.window("timestamp", window)).agg(F.count(F.lit(1)).alias("orders"))
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "orders"))
@@ -131,8 +137,8 @@ def run_retry_pairs(spark: SparkSession, data_dir: str, out_dir: str,
     """Pairs of order records with equal id, the second within ``bound`` after
     the first, joined as two watermarked streams so state stays bounded."""
     def side(prefix: str) -> DataFrame:
-        d = _once(_decoded_stream(spark, data_dir, ORDER_LOG, max_files_per_trigger))
-        d = d.where(F.col("reason").isNull()).withWatermark("timestamp", delay)
+        d = _once(_decoded_stream(spark, data_dir, ORDER_LOG, max_files_per_trigger), delay)
+        d = d.where(F.col("reason").isNull())
         return d.select(*[F.col(c).alias(prefix + c) for c in
                           ("id", "partition", "offset", "timestamp", "customer_id", "item_id")])
 
@@ -261,7 +267,8 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
                             catalogue_dir: str,
                             max_files_per_trigger: int | None = None) -> None:
     """The flagship as a stream: orders meet the profile state of their key;
-    each micro-batch looks items up in the newest stored catalogue version,
+    each micro-batch first takes new item records into the stored catalogue and
+    looks items up in its newest version,
     appends messages to the ORDER-MAIL log, records its funnel counts, and
     writes the rejects of the batch to a quarantine."""
     walked = S.profile_walk(_tagged(spark, data_dir, True, max_files_per_trigger))
@@ -269,6 +276,7 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         orders = batch.where(F.col("kind") == "order").persist()
         try:
+            run_item_catalogue(spark, data_dir, catalogue_dir)
             cat = read_item_catalogue(spark, catalogue_dir, with_price_text=True)
             cat = cat.select(F.col("key").alias("_ik"), F.col("id").alias("_iid"),
                              F.col("description").alias("_idesc"), "price_text")
