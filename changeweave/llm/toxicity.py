@@ -109,7 +109,7 @@ class ToxicityModel:
             self.cache.update((w, near[k].copy() if told[k] else None) for k, w in enumerate(some))
         get, zero = self.cache.get, np.zeros(len(self.landmarks), np.float32)
         share = np.array([np.sum([x for w in t if (x := get(w)) is not None] or [zero], axis=0) / max(1, len(t))
-                          for t in texts], np.float32).reshape(-1, len(self.landmarks))
+                          for t in texts], np.float32).reshape(len(texts), len(self.landmarks))
         return share / (share + _USUAL)
 
     def score(self, described: np.ndarray) -> np.ndarray:
