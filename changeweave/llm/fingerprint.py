@@ -80,11 +80,12 @@ def with_next(docs: DataFrame, key: str, text: str, ranges: int) -> DataFrame:
 
     The last is followed by the first. Texts are dealt into ranges of keys; the
     first document of a range is also sent to the range before it, so that every
-    follower is at hand and texts move only once. Those copies have ``real`` false.
+    follower is at hand and texts move only once (the id is derived from the order,
+    so that all users of the result need the same columns). Those copies have ``real`` false.
     Keys are integers; null keys come last; rows of equal keys are ordered by text.
     """
     lowest = -(1 << 63)
-    docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(lowest)).alias("order"), F.col(key).alias("id"),
+    docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(lowest)).alias("order"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     bounds = range_bounds(docs, "order", ranges)
     docs = docs.withColumn("range", range_number(F.col("order"), bounds))
@@ -95,11 +96,11 @@ def with_next(docs: DataFrame, key: str, text: str, ranges: int) -> DataFrame:
     own = F.struct(F.col("range"), F.lit(None).cast("boolean").alias("wrapped"))
     also = F.struct(F.col("above").alias("range"), F.col("last").alias("wrapped"))
     dealt = (docs.join(F.broadcast(copies), "order", "left")
-             .select("order", "id", "text", F.explode(F.when(F.col("above").isNull(), F.array(own)).otherwise(F.array(own, also))).alias("to"))
-             .select("to.range", "to.wrapped", "order", "id", "text"))
+             .select("order", "text", F.explode(F.when(F.col("above").isNull(), F.array(own)).otherwise(F.array(own, also))).alias("to"))
+             .select("to.range", "to.wrapped", "order", "text"))
     inside = Window.partitionBy("range").orderBy(F.coalesce("wrapped", F.lit(False)), F.desc("order"), "text")
     return (dealt.repartition(max(1, len(tops)), "range")
-            .select("range", F.row_number().over(inside).alias("pos"), "id", "text",
+            .select("range", F.row_number().over(inside).alias("pos"), F.when(F.col("order") != lowest, F.col("order")).alias("id"), "text",
                     F.lead("text").over(inside).alias("next"), F.col("wrapped").isNull().alias("real")))
 
 
