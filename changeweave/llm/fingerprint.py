@@ -110,7 +110,7 @@ def edited(text: Column, following: Column) -> Column:
     return F.concat(F.substring(text, F.lit(1), F.char_length(text) - half), F.substring(following, F.lit(1), half))
 
 
-def compared(docs: DataFrame, key: str = "doc_id", text: str = "text", places: int = 24) -> DataFrame:
+def compared(docs: DataFrame, key: str = "doc_id", text: str = "text", places: int = 32) -> DataFrame:
     """Fingerprints of every text and of an edited form, and how alike it is to that and to the next text.
 
     Returns (key, n_chars, edited_sha256, fingerprint, edited_fingerprint,
