@@ -15,7 +15,7 @@ Rules:
 * a repeated field keeps its last value
 * long fields take a JSON integer or a string of optional sign and decimal
   digits with optional surrounding white space, within 64 bits
-* text fields keep a JSON string verbatim, and numbers and booleans as text
+* text fields keep a JSON string verbatim, and numbers and booleans as written
 * double fields take a JSON number or a string holding a decimal or exponent
   number; null, missing or empty gives a default
 """
@@ -43,8 +43,23 @@ def is_null_value(value: Column) -> Column:
     return value.isNull() | (F.btrim(value, F.lit(JSON_WHITESPACE)) == F.lit("null"))
 
 
-def field_sql(kind: str, i: int) -> tuple[str, str]:
-    """SQL (value, is_bad) of field ``i`` of a decoder.
+def parse_sql(fields: str) -> str:
+    """SQL that parses the column ``value`` strictly into ``fields``, noting text that is no JSON."""
+    return (f"from_json(value, '{fields}, {CORRUPT_FIELD} STRING', map('mode', 'PERMISSIVE', "
+            f"'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+            f"'columnNameOfCorruptRecord', '{CORRUPT_FIELD}'))")
+
+
+def last_number_sql(name: str) -> str:
+    """Pattern, as SQL text, of the last number given to field ``name``.
+
+    Quotes inside JSON strings are escaped, so a quoted name before a colon is a field.
+    """
+    return rf'(?s).*"{name}"\\s*:\\s*(-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
+
+def field_sql(kind: str, i: int, name: str) -> tuple[str, str]:
+    """SQL (value, is_bad) of field ``i`` of a decoder, called ``name`` in the JSON text.
 
     Reads the stage columns ``_v{i}`` (the field's variant), ``_t{i}`` (its
     JSON type name), ``_s{i}`` (string content) and ``_x{i}`` (the number text
@@ -61,7 +76,12 @@ def field_sql(kind: str, i: int) -> tuple[str, str]:
         return value, bad
     if kind == "text":
         bad = f"coalesce({t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%', false)"
-        return f"CASE WHEN NOT {bad} THEN CAST({v} AS STRING) END", bad
+        # A variant forgets how a fraction or a signed zero was written, so its text is looked up.
+        number = f"({t} IN ('DOUBLE', 'FLOAT') OR {t} LIKE 'DECIMAL%' OR ({t} = 'BIGINT' AND CAST({v} AS STRING) = '0'))"
+        written = f"regexp_extract(value, '{last_number_sql(name)}', 1)"
+        return (f"CASE WHEN {bad} THEN NULL "
+                f"WHEN {number} AND try_cast({written} AS DOUBLE) = CAST({v} AS DOUBLE) THEN {written} "
+                f"ELSE CAST({v} AS STRING) END"), bad
     num = f"({t} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {t} LIKE 'DECIMAL%')"
     value = (f"CASE WHEN {absent} THEN CAST(0.0 AS DOUBLE) "
              f"WHEN {num} THEN CAST({v} AS DOUBLE) "

@@ -87,23 +87,27 @@ def decode(log: DataFrame, spec: RecordSpec) -> DataFrame:
     The value is parsed once by ``from_json`` into VARIANT fields; each field
     is then typed in three projections (JSON type and string content, number
     text, value and bad flag) so that no sub-expression runs twice per row.
+    VARIANT refuses objects with repeated names, so rows that fail are parsed
+    again as plain text: those that pass hold such an object as a field's value.
     """
     env = _ENVELOPE_OUT
     names = spec.json_names
-    schema = ", ".join(f"{_q(n)} VARIANT" for n in names) + f", {J.CORRUPT_FIELD} STRING"
+    fields = ", ".join(f"{_q(n)} VARIANT" for n in names)
     known = ", ".join(f"'{n}'" for n in names)
     ws = "concat(' ', char(9), char(13), char(10))"
+    plain = J.parse_sql(", ".join(f"{_q(n)} STRING" for n in names))
+    corrupt = f"(_obj IS NULL OR _obj.{J.CORRUPT_FIELD} IS NOT NULL)"
     stage0 = log.selectExpr(
         *env, "value",
         f"(value IS NULL OR btrim(value, {ws}) = 'null') AS _nv",
-        f"from_json(value, '{schema}', map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-        f"'columnNameOfCorruptRecord', '{J.CORRUPT_FIELD}')) AS _obj",
+        f"{J.parse_sql(fields)} AS _obj",
         f"size(array_except(coalesce(json_object_keys(value), CAST(array() AS ARRAY<STRING>)), "
         f"array({known}))) > 0 AS _unk")
     stage1 = stage0.selectExpr(
         *env, "value", "_nv",
-        f"NOT _nv AND (NOT regexp_like(value, '{J.OBJECT_START_SQL}') OR _obj IS NULL "
-        f"OR _obj.{J.CORRUPT_FIELD} IS NOT NULL) AS _malformed",
+        f"CASE WHEN _nv THEN false WHEN NOT regexp_like(value, '{J.OBJECT_START_SQL}') THEN true "
+        f"WHEN {corrupt} THEN {plain}.{J.CORRUPT_FIELD} IS NOT NULL ELSE false END AS _malformed",
+        f"NOT _nv AND {corrupt} AS _repeats",
         "NOT _nv AND _unk AS _unknown",
         *[f"_obj.{_q(f.json_name)} AS _v{i}" for i, f in enumerate(spec.fields)])
     parts1 = []
@@ -117,11 +121,11 @@ def decode(log: DataFrame, spec: RecordSpec) -> DataFrame:
     stage3 = stage2.selectExpr("*", *parts2)
     values, bads = [], []
     for i, f in enumerate(spec.fields):
-        value, bad = J.field_sql(f.kind, i)
+        value, bad = J.field_sql(f.kind, i, f.json_name)
         values.append(f"{value} AS {_q(f.column)}")
         bads.append(f"({bad})")
     typed = stage3.selectExpr(*env, "value", "_nv", "_malformed", "_unknown",
-                              f"NOT _nv AND ({' OR '.join(bads)}) AS _bad", *values)
+                              f"NOT _nv AND (_repeats OR {' OR '.join(bads)}) AS _bad", *values)
     if spec.changelog:
         payload = [f"CASE WHEN NOT _nv THEN {_q(c)} END AS {_q(c)}" for c in spec.columns]
         reason = (f"CASE WHEN key IS NULL THEN '{NULL_KEY}' WHEN _malformed THEN '{MALFORMED}' "

@@ -28,6 +28,19 @@ SPECS = {
 _MISSING = object()
 
 
+class Fraction(float):
+    """A JSON number with a fraction or exponent that remembers its text."""
+
+    def __new__(cls, text: str):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+def _refuse(constant: str):
+    raise ValueError(constant)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -58,7 +71,7 @@ def _text(v):
     if isinstance(v, bool):
         return ("true" if v else "false"), False
     if isinstance(v, float):
-        return repr(v), False
+        return v.text, False
     return str(v), False
 
 
@@ -95,7 +108,8 @@ def decode_row(row: dict, log: str) -> dict:
         pairs = None
         if s.startswith("{"):
             try:
-                pairs, _ = json.JSONDecoder(object_pairs_hook=list).raw_decode(s)
+                pairs, _ = json.JSONDecoder(object_pairs_hook=list, parse_float=Fraction,
+                                            parse_constant=_refuse).raw_decode(s)
             except ValueError:
                 pairs = None
         if not isinstance(pairs, list):

@@ -81,6 +81,22 @@ def test_contact_golden_cases(spark):
     assert out[18]["reason"] == "bad_value"
 
 
+def test_text_fields_keep_numbers_as_written(spark):
+    # Made-up item records with numbers where text is expected.
+    written = ["1.50", "1.0", "1e3", "-0", "0", "12345678901234567890123.40", "7", "true"]
+    out = _decode(spark, R.ITEM, [f'{{"id":{x},"description":{x}}}' for x in written])
+    assert [(o["id"], o["description"], o["reason"]) for o in out] == [(x, x, None) for x in written]
+
+
+def test_objects_with_repeated_names_are_bad_values(spark):
+    # Made-up item records, most of them broken on purpose.
+    out = _decode(spark, R.ITEM, [
+        '{"description":{"a":1,"a":2}}', '{"id":"1","price":[{"a":1,"a":2}]}', '{"description":{"a":1,"a":2}',
+        '{"x":1,"description":{"a":1,"a":2}}', '{"price":NaN}', '{"description":Infinity}'])
+    assert [o["reason"] for o in out] == [
+        "bad_value", "bad_value", "malformed", "unknown_field", "malformed", "malformed"]
+
+
 def test_null_key_and_order_rules(spark):
     out = _decode(spark, R.CONTACT, ['{"id":"1"}'], key=None)
     assert out[0]["reason"] == "null_key"
@@ -115,5 +131,8 @@ def test_accepted_plus_rejected_is_all_records(spark, odd):
 
 
 def test_decoded_filter_does_not_repeat_parsing(spark, odd):
-    plan = I.orders(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+    # One parse of every row and one kept for rows that the first refuses.
+    assert parses(I.orders(spark, odd)) == parses(I.decoded(spark, odd, "order_log")) == 2
