@@ -201,17 +201,18 @@ def live(st: dict) -> bool:
     return c is not None and a is not None and not c["deleted"] and not a["deleted"]
 
 
-def notifications(data_dir: str, java_double) -> list[tuple[str, str]]:
+def matched(data_dir: str):
+    """Yields (key, order, contact, address, item) of every order that is notified."""
     items = snapshot(accepted(data_dir, "item_log"))
-    out = []
     for key, kind, _pos, row, before, _after in timeline(data_dir):
-        if kind != "order" or not live(before):
-            continue
-        item = items.get(str(row["item_id"]))
-        if item is None:
-            continue
-        c, a = before["contact"], before["address"]
+        item = items.get(str(row["item_id"])) if kind == "order" else None
+        if item is not None and live(before):
+            yield key, row, before["contact"], before["address"], item
 
+
+def notifications(data_dir: str, java_double) -> list[tuple[str, str]]:
+    out = []
+    for key, row, c, a, item in matched(data_dir):
         def s(x):
             return "null" if x is None else str(x)
 

@@ -9,9 +9,9 @@ from changeweave.plans import orders as O
 from changeweave.plans import profiles as P
 from logs_builder import write_logs
 
-ITEMS = [(0, 1, -100, "1", '{"id":"1", "description":"Fralda", "price":"12.25"}'),
-         (0, 2, -100, "2", '{"id":"2", "description":"Pilhas Duracell", "price":"3.25"}'),
-         (0, 3, -100, "3", '{"id":"3", "description":"Leite", "price":"3.48"}')]
+ITEMS = [(0, 1, -100, "1", '{"id":"1", "description":"Blue notebook", "price":"18.75"}'),
+         (0, 2, -100, "2", '{"id":"2", "description":"Desk lamp", "price":"41.50"}'),
+         (0, 3, -100, "3", '{"id":"3", "description":"Canvas bag", "price":"9.05"}')]
 
 
 def _timeline_logs(folder):
@@ -45,11 +45,11 @@ def _timeline_logs(folder):
 
 
 EXPECTED = [
-    "Order: OrderEnriched(id=102, customerName=Ana Lima, customerCity=ELDORADO, customerEmail=ana@example.com, itemId=1). Item: Item(id=1, description=Fralda, price=12.25)",
-    "Order: OrderEnriched(id=103, customerName=Ana Lima, customerCity=ELDORADO, customerEmail=ana@example.org, itemId=2). Item: Item(id=2, description=Pilhas Duracell, price=3.25)",
-    "Order: OrderEnriched(id=103, customerName=Ana Lima, customerCity=ELDORADO, customerEmail=ana@example.org, itemId=2). Item: Item(id=2, description=Pilhas Duracell, price=3.25)",
-    "Order: OrderEnriched(id=105, customerName=Ana Lima, customerCity=null, customerEmail=ana@example.org, itemId=3). Item: Item(id=3, description=Leite, price=3.48)",
-    "Order: OrderEnriched(id=107, customerName=Ana Lima, customerCity=São Paulo, customerEmail=ana@example.org, itemId=1). Item: Item(id=1, description=Fralda, price=12.25)",
+    "Order: OrderEnriched(id=102, customerName=Ana Lima, customerCity=ELDORADO, customerEmail=ana@example.com, itemId=1). Item: Item(id=1, description=Blue notebook, price=18.75)",
+    "Order: OrderEnriched(id=103, customerName=Ana Lima, customerCity=ELDORADO, customerEmail=ana@example.org, itemId=2). Item: Item(id=2, description=Desk lamp, price=41.5)",
+    "Order: OrderEnriched(id=103, customerName=Ana Lima, customerCity=ELDORADO, customerEmail=ana@example.org, itemId=2). Item: Item(id=2, description=Desk lamp, price=41.5)",
+    "Order: OrderEnriched(id=105, customerName=Ana Lima, customerCity=null, customerEmail=ana@example.org, itemId=3). Item: Item(id=3, description=Canvas bag, price=9.05)",
+    "Order: OrderEnriched(id=107, customerName=Ana Lima, customerCity=São Paulo, customerEmail=ana@example.org, itemId=1). Item: Item(id=1, description=Blue notebook, price=18.75)",
 ]
 
 
