@@ -123,6 +123,26 @@ def dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                     reason.alias("reason"), F.col("_profile_key").isNotNull().alias("profile_later"))
 
 
+def catch_up_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages for orders that came before their customer's profile, now that it exists.
+
+    They carry the profile and item of today and are appended to the ORDER-MAIL
+    log. An order that met a profile at its time is never among them.
+    """
+    now = I.profiles(spark, data_dir).select(
+        F.col("key").alias("customer_key"), F.col("name").alias("customer_name"),
+        F.col("city").alias("customer_city"), F.col("email").alias("customer_email"))
+    cat = (I.catalogue(spark, data_dir, with_price_text=True)
+           .withColumnRenamed("id", "payload_id"))
+    missed = orders_at_profile(spark, data_dir).where(~F.col("has_profile")).select(
+        "partition", "offset", "timestamp", "customer_key", "id", "item_id")
+    m = join_lookup(missed.join(now, "customer_key"), cat, F.col("item_id").cast("string"), prefix="item_")
+    path = new_location(spark, "catch-up-mail")
+    write_log(m.select(F.lit("ORDER-MAIL").alias("topic"), "partition", "offset", "timestamp",
+                       F.col("customer_key").alias("key"), _message(m).alias("value")), path)
+    return spark.read.parquet(path).drop("topic")
+
+
 def dedup_orders_df(spark: SparkSession, data_dir: str) -> DataFrame:
     o = I.orders(spark, data_dir, dedupe=False)
     first = F.min_by(F.struct("customer_id", "item_id", "key", "partition", "offset", "timestamp"),

@@ -46,11 +46,21 @@ OFFSET_COMMITS = T.StructType([
     T.StructField("metadata", T.StringType()),
 ])
 
+FUNNEL_REPORTS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("reported_at", T.TimestampType()),
+    T.StructField("received", T.LongType()),
+    T.StructField("with_profile", T.LongType()),
+    T.StructField("with_item", T.LongType()),
+])
+
 # Log table names and the topic each one carries.
 ORDER_LOG = "order_log"
 CONTACT_LOG = "contact_log"
 ADDRESS_LOG = "address_log"
 ITEM_LOG = "item_log"
+MAIL_LOG = "mail_log"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -102,6 +112,10 @@ def read_commits(spark: SparkSession, data_dir: str, name: str = "offset_commits
     return spark.read.schema(OFFSET_COMMITS).parquet(table_path(data_dir, name))
 
 
+def read_funnel_reports(spark: SparkSession, data_dir: str, name: str = "funnel_reports") -> DataFrame:
+    return spark.read.schema(FUNNEL_REPORTS).parquet(table_path(data_dir, name))
+
+
 def write_log(df: DataFrame, path: str, *, compression: str = "gzip",
               partition_by: list[str] | None = None) -> None:
     """Write records as a compressed log table at a new location."""

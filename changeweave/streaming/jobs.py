@@ -1,14 +1,19 @@
 """The continuous jobs.
 
-Each ``start_*`` / ``run_*`` function runs one incremental pass of a streaming
-query (everything available now) against a checkpoint, so repeated runs pick
-up where the last one stopped. The ``*_stream`` functions used as named
+Each ``run_*`` function runs one incremental pass of a streaming query
+(everything available now) against a checkpoint, so repeated runs pick up
+where the last one stopped. Given a ``trigger`` it instead starts a query that
+runs until it is stopped, and returns it. ``source`` is the folder that holds
+the logs, or a streaming DataFrame for each log, such as
+``{"order_log": read_kafka_stream(...)}``. The ``*_stream`` functions used as named
 queries run a pass into a fresh folder under the shared folder and read the
 result back as a batch DataFrame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -21,8 +26,8 @@ from changeweave.session import new_location
 from changeweave.sources.logs import (ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_LOG,
                                       RECORD_ID, read_log_stream)
 from changeweave.streaming import profile_state as S
-from changeweave.streaming.runner import (finish, latest_version, read_batches, run_available,
-                                          start_available, version_path, write_batch)
+from changeweave.streaming.runner import (finish, latest_version, read_batches, run, start_available,
+                                          version_path, write_batch)
 
 ORDER_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, key string, "
                 "id bigint, customer_id bigint, item_id bigint")
@@ -33,9 +38,12 @@ CHANGE_SCHEMA = ("side string, partition int, offset bigint, timestamp timestamp
 CATALOGUE_SCHEMA = "key string, id string, description string, price double"
 
 
-def _decoded_stream(spark: SparkSession, data_dir: str, log: str,
+Source = str | Mapping[str, DataFrame]
+
+
+def _decoded_stream(spark: SparkSession, source: Source, log: str,
                     max_files_per_trigger: int | None) -> DataFrame:
-    raw = read_log_stream(spark, data_dir, log, max_files_per_trigger)
+    raw = read_log_stream(spark, source, log, max_files_per_trigger) if isinstance(source, str) else source[log]
     return R.decode(raw, SPECS[log])
 
 
@@ -52,10 +60,11 @@ def _once(df: DataFrame, delay: str | None = None) -> DataFrame:
 
 # ---- order ingest ------------------------------------------------------------------
 
-def run_order_ingest(spark: SparkSession, data_dir: str, out_dir: str,
-                     max_files_per_trigger: int | None = None) -> None:
+def run_order_ingest(spark: SparkSession, source: Source, out_dir: str,
+                     max_files_per_trigger: int | None = None,
+                     trigger: dict | None = None) -> StreamingQuery | None:
     """Typed order table and quarantine, each record written once."""
-    dec = _once(_decoded_stream(spark, data_dir, ORDER_LOG, max_files_per_trigger))
+    dec = _once(_decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -65,7 +74,7 @@ def run_order_ingest(spark: SparkSession, data_dir: str, out_dir: str,
         finally:
             batch.unpersist()
 
-    run_available(dec.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
+    return run(dec.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", trigger)
 
 
 def order_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +86,12 @@ def order_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- running counts ------------------------------------------------------------------
 
-def run_order_counts(spark: SparkSession, data_dir: str, out_dir: str,
-                     max_files_per_trigger: int | None = None) -> None:
+def run_order_counts(spark: SparkSession, source: Source, out_dir: str,
+                     max_files_per_trigger: int | None = None,
+                     trigger: dict | None = None) -> StreamingQuery | None:
     """Running order count per customer; each micro-batch appends the changed
     counts, so the table is the latest count per customer."""
-    dec = _once(_decoded_stream(spark, data_dir, ORDER_LOG, max_files_per_trigger))
+    dec = _once(_decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger))
     counts = (dec.where(F.col("reason").isNull()).groupBy("customer_id")
               .agg(F.count(F.lit(1)).alias("orders")))
 
@@ -89,8 +99,8 @@ def run_order_counts(spark: SparkSession, data_dir: str, out_dir: str,
         write_batch(batch.withColumn("version", F.lit(batch_id).cast("long")),
                     f"{out_dir}/updates", batch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink),
-                  f"{out_dir}/_checkpoint")
+    return run(counts.writeStream.outputMode("update").foreachBatch(sink),
+               f"{out_dir}/_checkpoint", trigger)
 
 
 def read_order_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -107,18 +117,19 @@ def order_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- windowed counts -------------------------------------------------------------------
 
-def run_windowed_counts(spark: SparkSession, data_dir: str, out_dir: str,
+def run_windowed_counts(spark: SparkSession, source: Source, out_dir: str,
                         delay: str = "2 hours", window: str = "1 hour",
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> StreamingQuery | None:
     """Orders per hour of order time; an hour closes once the watermark (latest
     order time minus ``delay``) passes its end, and later arrivals are dropped."""
-    dec = _once(_decoded_stream(spark, data_dir, ORDER_LOG, max_files_per_trigger), delay)
+    dec = _once(_decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger), delay)
     counts = (dec.where(F.col("reason").isNull())
               .groupBy(F.window("timestamp", window)).agg(F.count(F.lit(1)).alias("orders"))
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "orders"))
-    run_available(counts.writeStream.outputMode("append").format("parquet")
-                  .option("path", f"{out_dir}/counts"), f"{out_dir}/_checkpoint")
+    return run(counts.writeStream.outputMode("append").format("parquet")
+               .option("path", f"{out_dir}/counts"), f"{out_dir}/_checkpoint", trigger)
 
 
 def windowed_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +142,14 @@ def windowed_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- stream-stream retry pairs --------------------------------------------------------
 
-def run_retry_pairs(spark: SparkSession, data_dir: str, out_dir: str,
+def run_retry_pairs(spark: SparkSession, source: Source, out_dir: str,
                     bound: str = "1 hour", delay: str = "2 hours",
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_files_per_trigger: int | None = None,
+                    trigger: dict | None = None) -> StreamingQuery | None:
     """Pairs of order records with equal id, the second within ``bound`` after
     the first, joined as two watermarked streams so state stays bounded."""
     def side(prefix: str) -> DataFrame:
-        d = _once(_decoded_stream(spark, data_dir, ORDER_LOG, max_files_per_trigger), delay)
+        d = _once(_decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger), delay)
         d = d.where(F.col("reason").isNull())
         return d.select(*[F.col(c).alias(prefix + c) for c in
                           ("id", "partition", "offset", "timestamp", "customer_id", "item_id")])
@@ -155,8 +167,8 @@ def run_retry_pairs(spark: SparkSession, data_dir: str, out_dir: str,
         .cast("double").alias("gap_seconds"),
         (F.col("a_customer_id").eqNullSafe(F.col("b_customer_id"))
          & F.col("a_item_id").eqNullSafe(F.col("b_item_id"))).alias("same_content"))
-    run_available(pairs.writeStream.outputMode("append").format("parquet")
-                  .option("path", f"{out_dir}/pairs"), f"{out_dir}/_checkpoint")
+    return run(pairs.writeStream.outputMode("append").format("parquet")
+               .option("path", f"{out_dir}/pairs"), f"{out_dir}/_checkpoint", trigger)
 
 
 def order_retries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +183,14 @@ def order_retries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- item catalogue ----------------------------------------------------------------------
 
-def run_item_catalogue(spark: SparkSession, data_dir: str, table_dir: str,
-                       max_files_per_trigger: int | None = None) -> None:
+def run_item_catalogue(spark: SparkSession, source: Source, table_dir: str,
+                       max_files_per_trigger: int | None = None,
+                       trigger: dict | None = None) -> StreamingQuery | None:
     """Keep a stored catalogue current: each micro-batch writes a new complete
     version (``v=N``); readers take the newest version with a success marker,
     so an update is seen whole or not at all. Deleted keys stay in the stored
     table with their offset, so an older record can never revive them."""
-    dec = _decoded_stream(spark, data_dir, ITEM_LOG, max_files_per_trigger)
+    dec = _decoded_stream(spark, source, ITEM_LOG, max_files_per_trigger)
     versions = R.accepted(dec, R.ITEM, dedupe=False).select(
         "key", "offset", "partition", "deleted", "id", "description", "price")
 
@@ -191,7 +204,7 @@ def run_item_catalogue(spark: SparkSession, data_dir: str, table_dir: str,
         table = (merged.groupBy("key").agg(newest.alias("_v")).select("key", "_v.*"))
         table.write.mode("overwrite").parquet(version_path(table_dir, batch_id + 1))
 
-    run_available(versions.writeStream.foreachBatch(sink), f"{table_dir}/_checkpoint")
+    return run(versions.writeStream.foreachBatch(sink), f"{table_dir}/_checkpoint", trigger)
 
 
 def read_item_catalogue(spark: SparkSession, table_dir: str, with_price_text: bool = False) -> DataFrame:
@@ -215,15 +228,15 @@ def item_catalogue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- profile changes and notifications -----------------------------------------------------
 
-def _tagged(spark: SparkSession, data_dir: str, with_orders: bool,
+def _tagged(spark: SparkSession, source: Source, with_orders: bool,
             max_files_per_trigger: int | None) -> DataFrame:
-    c = R.accepted(_decoded_stream(spark, data_dir, CONTACT_LOG, max_files_per_trigger),
+    c = R.accepted(_decoded_stream(spark, source, CONTACT_LOG, max_files_per_trigger),
                    R.CONTACT, dedupe=False)
-    a = R.accepted(_decoded_stream(spark, data_dir, ADDRESS_LOG, max_files_per_trigger),
+    a = R.accepted(_decoded_stream(spark, source, ADDRESS_LOG, max_files_per_trigger),
                    R.ADDRESS, dedupe=False)
     tagged = S.tag_contacts(c).unionByName(S.tag_addresses(a))
     if with_orders:
-        o = _once(_decoded_stream(spark, data_dir, ORDER_LOG, max_files_per_trigger))
+        o = _once(_decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger))
         tagged = tagged.unionByName(S.tag_orders(R.accepted(o, R.ORDER, dedupe=False)))
     return tagged
 
@@ -235,10 +248,11 @@ def _changes(walked: DataFrame) -> DataFrame:
         "name", "email", "city")
 
 
-def run_profile_changes(spark: SparkSession, data_dir: str, out_dir: str,
-                        max_files_per_trigger: int | None = None) -> None:
+def run_profile_changes(spark: SparkSession, source: Source, out_dir: str,
+                        max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> StreamingQuery | None:
     """Append profile change rows and keep a current profile table."""
-    walked = S.profile_walk(_tagged(spark, data_dir, False, max_files_per_trigger))
+    walked = S.profile_walk(_tagged(spark, source, False, max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changes = _changes(batch).persist()
@@ -253,7 +267,7 @@ def run_profile_changes(spark: SparkSession, data_dir: str, out_dir: str,
         finally:
             changes.unpersist()
 
-    run_available(walked.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
+    return run(walked.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", trigger)
 
 
 def customer_profile_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,20 +277,21 @@ def customer_profile_changes_stream(spark: SparkSession, data_dir: str) -> DataF
     return read_batches(spark, f"{out}/changes", CHANGE_SCHEMA)
 
 
-def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
+def run_order_notifications(spark: SparkSession, source: Source, out_dir: str,
                             catalogue_dir: str,
-                            max_files_per_trigger: int | None = None) -> None:
+                            max_files_per_trigger: int | None = None,
+                            trigger: dict | None = None) -> StreamingQuery | None:
     """The flagship as a stream: orders meet the profile state of their key;
     each micro-batch first takes new item records into the stored catalogue and
     looks items up in its newest version,
     appends messages to the ORDER-MAIL log, records its funnel counts, and
     writes the rejects of the batch to a quarantine."""
-    walked = S.profile_walk(_tagged(spark, data_dir, True, max_files_per_trigger))
+    walked = S.profile_walk(_tagged(spark, source, True, max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         orders = batch.where(F.col("kind") == "order").persist()
         try:
-            run_item_catalogue(spark, data_dir, catalogue_dir)
+            run_item_catalogue(spark, source, catalogue_dir)
             cat = read_item_catalogue(spark, catalogue_dir, with_price_text=True)
             cat = cat.select(F.col("key").alias("_ik"), F.col("id").alias("_iid"),
                              F.col("description").alias("_idesc"), "price_text")
@@ -295,14 +310,14 @@ def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
         finally:
             orders.unpersist()
 
-    run_available(walked.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
+    return run(walked.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", trigger)
 
 
-def start_quarantine(spark: SparkSession, data_dir: str, out_dir: str,
+def start_quarantine(spark: SparkSession, source: Source, out_dir: str,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start writing rejected records of the four logs to a quarantine as they
     arrive; wait for it with ``runner.finish``."""
-    parts = [R.decode(read_log_stream(spark, data_dir, log, max_files_per_trigger), SPECS[log])
+    parts = [_decoded_stream(spark, source, log, max_files_per_trigger)
              .where(F.col("reason").isNotNull())
              .select("topic", "partition", "offset", "timestamp", "key", "value", "reason")
              for log in (ORDER_LOG, CONTACT_LOG, ADDRESS_LOG, ITEM_LOG)]

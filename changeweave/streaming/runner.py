@@ -30,6 +30,14 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 36
     finish(start_available(writer, checkpoint), timeout_s)
 
 
+def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery | None:
+    """Run incrementally and wait, or with a ``trigger`` such as
+    ``{"processingTime": "10 seconds"}`` start a query that runs until it is stopped."""
+    if trigger is None:
+        return run_available(writer, checkpoint)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 def batch_path(root: str, batch_id: int) -> str:
     """Output folder of one micro-batch; rewriting it on retry is idempotent."""
     return f"{root}/batch_id={batch_id}"

@@ -140,6 +140,18 @@ def decode_row(row: dict, log: str) -> dict:
     return out
 
 
+def payload_id(value: str) -> str | None:
+    """The id in a JSON object as decimal text, whatever else the object holds."""
+    s = value.lstrip(WS)
+    try:
+        pairs, _ = json.JSONDecoder(object_pairs_hook=dict, parse_float=Fraction,
+                                    parse_constant=_refuse).raw_decode(s)
+    except ValueError:
+        return None
+    number = _long(pairs.get("id", _MISSING))[0] if isinstance(pairs, dict) else None
+    return None if number is None else str(number)
+
+
 def decoded(data_dir: str, log: str) -> list[dict]:
     """One decoded row per distinct record."""
     seen, out = set(), []

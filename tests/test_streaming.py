@@ -116,3 +116,36 @@ def test_stream_state_keeps_big_ids_and_ignores_older_offsets(spark, scratch):
     J.run_profile_changes(spark, src, out)
     rows = J.read_batches(spark, f"{out}/changes", J.CHANGE_SCHEMA).collect()
     assert [(r.op, r.id, r.city) for r in rows] == [("upsert", 9007199254740993, "NEW")]
+
+
+def test_running_stream_takes_its_own_sources_and_new_prices(spark, scratch):
+    from changeweave.sources.logs import ENVELOPE
+    from logs_builder import write_logs
+
+    # Made-up records: an item changes its price between two orders.
+    def add(step, logs):
+        for log in ("order_log", "contact_log", "address_log", "item_log"):
+            os.makedirs(os.path.join(scratch, log), exist_ok=True)
+            if log in logs:
+                full = write_logs(os.path.join(scratch, f"made{step}"), {log: logs[log]})
+                pq.write_table(pq.read_table(os.path.join(full, f"{log}.parquet")),
+                               os.path.join(scratch, log, f"part-{step}.parquet"))
+
+    add(1, {"contact_log": [(0, 1, 0, "1", '{"id":1,"name":"N","email":"e"}')],
+            "address_log": [(0, 1, 0, "1", '{"id":1,"city":"C"}')],
+            "item_log": [(0, 1, 0, "5", '{"id":"5","description":"D","price":1.5}')],
+            "order_log": [(0, 1, 9, "7", '{"id":7,"customerId":1,"itemId":5}')]})
+    source = {log: spark.readStream.schema(ENVELOPE).parquet(os.path.join(scratch, log))
+              for log in ("order_log", "contact_log", "address_log", "item_log")}
+    out = os.path.join(scratch, "out")
+    query = J.run_order_notifications(spark, source, out, f"{out}/catalogue", trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        add(2, {"item_log": [(0, 2, 10, "5", '{"id":"5","description":"D","price":2.5}')]})
+        add(3, {"order_log": [(0, 2, 11, "8", '{"id":8,"customerId":1,"itemId":5}')]})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    sent = J.read_batches(spark, f"{out}/order_mail", "key string, value string").collect()
+    assert sorted((r.value.split(",")[0], r.value.split("price=")[1]) for r in sent) == [
+        ("Order: OrderEnriched(id=7", "1.5)"), ("Order: OrderEnriched(id=8", "2.5)")]
