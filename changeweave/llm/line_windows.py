@@ -1,57 +1,86 @@
-"""Remove passages that repeat, by overlapping windows of three lines.
+"""Remove passages that repeat, by overlapping windows of three sentences.
 
-Every three consecutive lines are hashed. Where a window occurs more than once
-in the whole corpus, its later occurrences are covered; covered positions merge
-into passages, and their lines are removed.
+Lines are split at sentence ends, and every three consecutive sentences are
+hashed, as are one or two that hold over 50 words. Where a window occurs more than
+once in the whole corpus, its later occurrences are covered; covered positions
+merge into passages, which are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeweave.llm.common import table
+from changeweave.llm.common import stored, table
 
+#: Where a sentence ends within a line; initials and numbers of one digit don't end one.
+ENDS = r"""(?<=[\p{L}\p{N}]{2}[.!?\u2026]["'\u201d\u2019)]{0,1} )(?=[^ ])|(?<=[\u3002\uff01\uff1f])(?=.)"""
+LONG = 50  # words; a passage of more is found even if it has fewer sentences than a window
 
-def line_windows(docs: DataFrame, key: str, text: str, lines: int) -> DataFrame:
-    """(id, pos, a, b): two hashes of each run of ``lines`` lines that isn't blank."""
-    split = docs.select(F.col(key).alias("id"), F.split(F.col(text), "\n").alias("l")).where(F.size("l") >= lines)
-    part = lambda i: F.slice("l", i, lines)
-    runs = F.transform(F.sequence(F.lit(1), F.size("l") - (lines - 1)), lambda i: F.struct(
-        F.xxhash64(part(i)).alias("a"), F.hash(part(i)).alias("b"),
-        F.exists(part(i), lambda x: F.trim(x) != "").alias("filled")))
-    return split.select("id", F.posexplode(runs).alias("pos", "w")).where("w.filled").select("id", "pos", "w.a", "w.b")
 
+def sentences_of(text: str) -> Column:
+    """(line, s) of every sentence, each with the space after it."""
+    return F.flatten(F.transform(F.split(F.col(text), "\n"), lambda l, i: F.transform(
+        F.split(l, ENDS), lambda s: F.struct(i.alias("line"), s.alias("s")))))
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lines: int = 3) -> DataFrame:
+
+def sentence_windows(docs: DataFrame, key: str, text: str, sentences: int) -> DataFrame:
+    """(id, pos, size, a, b): two hashes of each run of ``sentences`` sentences that isn't blank.
+
+    A shorter text is one run. Shorter runs of over ``LONG`` words are added.
+    Space after a sentence doesn't count.
+    """
+    split = (docs.where(F.col(text).isNotNull())
+             .select(F.col(key).alias("id"), F.transform(sentences_of(text), lambda x: F.rtrim(x["s"])).alias("s"))
+             .select("id", "s", F.size("s").alias("n"),
+                     F.transform("s", lambda x: F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words")))
+
+    def run(i: Column, size: Column) -> Column:
+        part = F.slice("s", i + 1, size)
+        return F.struct(i.alias("pos"), size.alias("size"), F.xxhash64(part).alias("a"), F.hash(part).alias("b"),
+                        F.exists(part, lambda x: x != "").alias("filled"))
+
+    whole = F.least("n", F.lit(sentences))
+    runs = [F.transform(F.sequence(F.lit(0), F.col("n") - whole), lambda i: run(i, whole))]
+    for size in range(1, sentences):
+        words = lambda i: sum((F.get("words", i + j) for j in range(1, size)), F.get("words", i))
+        long = F.filter(F.sequence(F.lit(0), F.col("n") - 1), lambda i: (F.col("n") > size) & (words(i) > LONG))
+        runs.append(F.transform(long, lambda i: run(i, F.lit(size))))
+    return (split.select("id", F.explode(F.concat(*runs)).alias("w")).where("w.filled")
+            .select("id", "w.pos", "w.size", "w.a", "w.b"))
+
+
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", sentences: int = 3) -> DataFrame:
     """``docs`` with later copies of repeated windows cut from ``text``; adds n_lines and n_removed.
 
-    Occurrences are ordered by key and position; the first stays whole. Texts of
-    fewer than ``lines`` lines, and null texts (0 lines), stay as they are. Rows
-    that repeat a key are treated alike; a row without a key is left alone.
-    Columns named n_lines and n_removed are replaced.
+    n_removed counts the lines that lost all or part of their text. Occurrences are
+    ordered by key and position; the first stays whole. Null texts (0 lines) stay
+    as they are. Rows that repeat a key are treated alike; a row without a key is
+    left alone. Columns named n_lines and n_removed are replaced.
 
     A very frequent window is counted before the shuffle, and the join that finds
     its occurrences can be split at run time.
     """
-    seen = line_windows(docs.where(F.col(key).isNotNull()), key, text, lines)
+    seen = stored(sentence_windows(docs.where(F.col(key).isNotNull()), key, text, sentences), "windows")
     first = (seen.groupBy("a", "b").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
     covered = (seen.join(first, ["a", "b"]).where(F.struct("id", "pos") > F.col("first"))
-               .groupBy(F.col("id").alias(key)).agg(F.collect_set("pos").alias("_at")))
-    split = F.split(F.col(text), "\n")
-    n = F.coalesce(F.size(split), F.lit(0))
-    places = F.flatten(F.transform("_at", lambda p: F.sequence(p, p + (lines - 1))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), places)
+               .groupBy(F.col("id").alias(key)).agg(F.collect_set(F.struct("pos", "size")).alias("_at")))
+    found = F.col("_at").isNotNull() & F.col(text).isNotNull()
+    places = F.array_distinct(F.flatten(F.transform("_at", lambda r: F.sequence(r["pos"], r["pos"] + r["size"] - 1))))
+    line = lambda p: F.get("_s", p)["line"]
+    joined = F.transform("_kept", lambda p, i: F.concat(
+        F.when((i > 0) & (line(p) != line(F.get("_kept", i - 1))), "\n").otherwise(""), F.get("_s", p)["s"]))
     return (docs.join(covered, key, "left")
-            .withColumn("n_lines", F.when(F.col(text).isNull(), 0).otherwise(n))
-            .withColumn("n_removed", F.when(F.col("_at").isNull(), 0).otherwise(n - F.size(kept)))
-            .withColumn(text, F.when(F.col("_at").isNull(), F.col(text))
-                        .otherwise(F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n")))
-            .drop("_at"))
+            .withColumns({"_s": F.when(found, sentences_of(text)), "_gone": F.when(found, places)})
+            .withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_s") - 1), "_gone"))
+            .withColumn("n_lines", F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(F.col(text), "\n"))))
+            .withColumn("n_removed", F.when(found, F.size(F.array_distinct(F.transform("_gone", line)))).otherwise(0))
+            .withColumn(text, F.when(found, F.array_join(joined, "")).otherwise(F.col(text)))
+            .drop("_at", "_s", "_gone", "_kept"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without passages of three lines or more seen earlier."""
+    """Every document's text without passages seen earlier."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeats(docs)

@@ -134,6 +134,16 @@ def test_later_copies_of_three_lines_go(docs):
         assert r.text == want and r.n_removed == len(spans.get(r.doc_id, ()))
 
 
+def test_later_copies_of_long_passages_go_whatever_their_lines(spark):
+    words = lambda c, n: " ".join(f"{c}{i}" for i in range(n))
+    short, one, two = "Red house. Blue tree. Old river.", words("a", 60), words("b", 30) + ". " + words("c", 30) + "."
+    texts = [short, one, f"Start here.\n{two}\nGo on.", short, one, f"New one. {short}\n{one}\nMiddle part. {two}\nLast one.", "J. R. R. Stone", "J. R. R. Cloud"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_windows.without_repeats(rows).collect()}
+    assert [got[i][0] for i in (0, 1, 2, 6, 7)] == [texts[i] for i in (0, 1, 2, 6, 7)]
+    assert [got[i] for i in (3, 4, 5)] == [("", 1), ("", 1), ("New one. \nMiddle part. \nLast one.", 3)]
+
+
 def test_fingerprints_agree_as_often_as_texts_are_alike(spark, docs):
     a, b = "a a a b b c d e f g", "a b b b c d x y z g"
     pairs = spark.createDataFrame([(0, a), (1, b), (2, a), (3, ""), (4, None)], "k int, t string")
