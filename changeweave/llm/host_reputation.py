@@ -9,6 +9,8 @@ suffixes differ. A host is blocked when even the lower bound of its share is hig
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ from changeweave.llm.common import table
 #: (host and path, verdict). A rule holds for its host and all subdomains; the longest wins.
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
+#: Common suffixes of several labels, under which unrelated sites register; a fuller list can be passed.
+SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.il", "co.id",
+            "co.jp", "ne.jp", "or.jp", "co.kr", "or.kr", "com.cn", "com.hk", "com.tw", "com.sg", "com.my", "com.tr", "com.ua",
+            "com.br", "org.br", "com.ar", "com.mx", "com.co", "com.pe")
+
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -38,6 +45,16 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return F.coalesce(*found) if found else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def registered(host: Column, suffixes: Iterable[str] = SUFFIXES) -> Column:
+    """Struct (domain, suffix): the longest of ``suffixes`` that fits, or the last label, and one label more."""
+    by_size: dict[int, list[str]] = {}
+    for suffix in suffixes:
+        by_size.setdefault(suffix.count(".") + 1, []).append(suffix)
+    last = lambda n: F.substring_index(host, ".", -n)
+    parts = lambda n: F.struct(last(n + 1).alias("domain"), last(n).alias("suffix"))
+    return F.coalesce(*(F.when(last(n).isin(by_size[n]), parts(n)) for n in sorted(by_size, reverse=True)), parts(1))
+
+
 def _shrunk(counts: DataFrame, level: str, parent: DataFrame | None, above: str) -> DataFrame:
     """(level, mean, strength): posterior of each group of one level.
 
@@ -60,25 +77,24 @@ def _shrunk(counts: DataFrame, level: str, parent: DataFrame | None, above: str)
                          (F.col("n") + prior).alias("strength"))
 
 
-def host_reputation(outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
+def host_reputation(outcomes: DataFrame, deviations: float = 1.64, suffixes: Iterable[str] = SUFFIXES) -> DataFrame:
     """(host, bad_share, lower_bound) for rows of (host, bad 0/1; null: not labelled).
 
     The lower bound lies ``deviations`` standard deviations below the posterior
-    mean. The registered domain is taken to be the last two labels of a host, the
-    suffix the last one.
+    mean. The registered domain is one label more than the suffix, which is the
+    longest of ``suffixes`` that fits, or else the last label.
     """
     counts = (outcomes.groupBy("host").agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("n"))
-              .withColumn("domain", F.substring_index("host", ".", -2))
-              .withColumn("suffix", F.substring_index("host", ".", -1)))
-    suffixes = _shrunk(counts, "suffix", None, "suffix")
-    domains = _shrunk(counts, "domain", suffixes, "suffix")
+              .withColumn("_at", registered(F.col("host"), suffixes)).select("host", "bad", "n", "_at.*"))
+    domains = _shrunk(counts, "domain", _shrunk(counts, "suffix", None, "suffix"), "suffix")
     mean, error = F.col("mean"), F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("strength") + 1))
     return _shrunk(counts, "host", domains, "domain").select(
         "host", mean.alias("bad_share"), F.greatest(F.lit(0.0), mean - deviations * error).alias("lower_bound"))
 
 
 def judged(pages: DataFrame, outcomes: DataFrame, key: str = "page_id", url: str = "url",
-           rules: list[tuple[str, str]] = RULES, most: float = 0.5) -> DataFrame:
+           rules: list[tuple[str, str]] = RULES, most: float = 0.5,
+           suffixes: Iterable[str] = SUFFIXES) -> DataFrame:
     """(key, host, path, rule, verdict, bad_share, lower_bound) of every page.
 
     ``outcomes`` has (host, bad). The longest rule that fits decides; without one
@@ -89,7 +105,7 @@ def judged(pages: DataFrame, outcomes: DataFrame, key: str = "page_id", url: str
     pages = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     found = F.when(F.col("lower_bound") > most, "block").otherwise("allow")
-    return (pages.join(host_reputation(outcomes), "host", "left").withColumn("_rule", rule)
+    return (pages.join(host_reputation(outcomes, suffixes=suffixes), "host", "left").withColumn("_rule", rule)
             .select(key, "host", "path", "_rule.rule", F.coalesce("_rule.verdict", found).alias("verdict"),
                     "bad_share", "lower_bound"))
 

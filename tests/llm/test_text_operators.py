@@ -183,6 +183,16 @@ def test_hosts_are_shrunk_and_rules_win(spark):
     assert 0 < got[3].bad_share < 1
 
 
+def test_sites_under_a_suffix_of_several_labels_are_apart(spark):
+    outcomes = [("a.evil.co.uk", 1)] * 60 + [("a.fine.co.uk", 0)] * 60 + [("new.evil.co.uk", None), ("new.fine.co.uk", None)]
+    rows = spark.createDataFrame(outcomes, "host string, bad int")
+    got = {r.host: r.bad_share for r in host_reputation.host_reputation(rows).collect()}
+    assert got["new.evil.co.uk"] > 0.6 > 0.4 > got["new.fine.co.uk"]
+    hosts = spark.createDataFrame([("x.y.b.c.d",), ("c.d",), ("",)], "host string")
+    cut = hosts.select(host_reputation.registered(F.col("host"), ["c.d", "b.c.d"]).alias("r")).select("r.*").collect()
+    assert [tuple(r) for r in cut] == [("y.b.c.d", "b.c.d"), ("c.d", "c.d"), ("", "")]
+
+
 def test_classifiers_score_every_row(docs, labels):
     q = docs.select("doc_id", quality.quality_score(quality.trained(docs, labels)).alias("s")).collect()
     t = docs.select("doc_id", toxicity.toxicity_score(toxicity.trained(docs, labels)).alias("s")).collect()
