@@ -37,6 +37,7 @@ from changeweave.llm.common import stored, table, utf8
 from changeweave.llm.simhash import components
 
 SHARE = 85  # least Jaccard similarity of linked sets, in percent
+FORWARD = 7  # shingles put forward beyond those that a partner may lack, in percent
 BLOCK_SHINGLES = 200_000  # about so many shingles in a searched block
 QUERIES = 20_000  # at most about so many documents look a block up in one task
 
@@ -64,7 +65,7 @@ def _sets(text: str, words: int, whole: bool):
         return pd.DataFrame({
             "f": np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64),
             "n": np.array([len(s) for s in sets], np.int32),
-            "h": sets if whole else [s[:len(s) - needed(len(s)) + -(-len(s) // 10)] for s in sets]})
+            "h": sets if whole else [s[:len(s) - needed(len(s)) + -(-len(s) * FORWARD // 100)] for s in sets]})
 
     return of(utf8(text))
 
@@ -144,20 +145,27 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _ranked(docs: DataFrame, marked: DataFrame, words: int) -> DataFrame:
-    """(f, n, h) of the sets that may have a partner; ``h``: their shared hashes, rare ones first."""
-    first = marked.select("f", "n", F.explode("h").alias("x"))
+    """(f, n, h) of the sets that may have a partner; ``h``: their shared hashes, rare ones first.
+
+    Hashes are counted and then looked up where one shuffle has put them; the filters on
+    null, which a join would add to one use only, let both share it.
+    """
+    first = marked.select("f", F.explode("h").alias("x")).where("x IS NOT NULL").repartition("x")
     shared = first.groupBy("x").agg(F.min("f").alias("a"), F.max("f").alias("b")).where("a != b").select("x")
-    # A partner may be smaller and put fewer forward, hence the tenth of the needed ones.
+    met = first.join(shared, "x").groupBy("f").agg(F.count("*").alias("met"))
+    # A partner may be smaller and put fewer forward, so its share of the needed ones counts.
     # Copies of a set count several times here, which keeps some sets too many.
-    likely = first.join(shared, "x").groupBy("f", "n").count().where(f"count >= ({_NEEDED} + 9) DIV 10").select("f")
-    texts = marked.join(likely, "f", "left_semi").groupBy("f").agg(F.min("t").alias("t")).select("t")
-    whole = stored(docs.select("text", F.xxhash64("text").alias("t")).join(texts, "t", "left_semi")
-                   .select(_sets("text", words, True).alias("s")).select("s.*").dropDuplicates(["f"]), "shingle-sets")
-    each = whole.select("f", "n", F.explode("h").alias("x"))
-    df = each.groupBy("x").agg(F.count("*").alias("df")).where("df > 1")
-    return stored(each.join(df, "x").groupBy("f", "n")
-                  .agg(F.transform(F.sort_array(F.collect_list(F.struct("df", "x"))), lambda e: e["x"]).alias("h"))
-                  .where(f"size(h) >= {_NEEDED}"), "shared-shingles")
+    chosen = stored(marked.join(met, "f").where(f"100 * met >= {FORWARD} * {_NEEDED}")
+                    .groupBy("f", "n").agg(F.min(F.struct("t", "id")).alias("r")).select("f", "n", "r.*"), "likely")
+    texts = docs.withColumn("t", F.xxhash64("text")).alias("d").join(
+        chosen.alias("c"), (F.col("d.t") == F.col("c.t")) & F.col("d.id").eqNullSafe(F.col("c.id")), "left_semi")
+    each = (texts.select(_sets("text", words, True).alias("s")).select("s.f", F.explode("s.h").alias("x"))
+            .where("x IS NOT NULL").repartition("x"))
+    shared = (each.groupBy("x").agg(F.count("*").alias("df"), F.min("f").alias("a"), F.max("f").alias("b"))
+              .where("a != b").select("x", "df"))
+    ranked = each.join(shared, "x").groupBy("f").agg(F.array_sort(F.collect_set(F.struct("df", "x"))).alias("h"))
+    return stored(ranked.join(chosen.select("f", "n"), "f").where(f"size(h) >= {_NEEDED}")
+                  .select("f", "n", F.col("h.x").alias("h")), "shared-shingles")
 
 
 def _searched(sets: DataFrame, lists: DataFrame, roots: DataFrame) -> DataFrame:
