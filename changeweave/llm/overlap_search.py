@@ -30,7 +30,7 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeweave.llm.common import stored, table, utf8
@@ -144,26 +144,28 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(f"100 * k >= {SHARE} * (nu + nv - k)").select("u", "v")
 
 
-def _ranked(docs: DataFrame, marked: DataFrame, words: int) -> DataFrame:
-    """(f, n, h) of the sets that may have a partner; ``h``: their shared hashes, rare ones first.
+def _shared(rows: DataFrame) -> DataFrame:
+    """(f, x, df): the rows whose hash ``x`` occurs in several sets, with the number of rows that have it.
 
-    Hashes are counted and then looked up where one shuffle has put them; the filters on
-    null, which a join would add to one use only, let both share it.
+    One shuffle of two numbers a row serves both to count and to look up. A very common
+    hash gathers in one task, which reads it as a stream and spills what it can't hold.
     """
-    first = marked.select("f", F.explode("h").alias("x")).where("x IS NOT NULL").repartition("x")
-    shared = first.groupBy("x").agg(F.min("f").alias("a"), F.max("f").alias("b")).where("a != b").select("x")
-    met = first.join(shared, "x").groupBy("f").agg(F.count("*").alias("met"))
+    same = Window.partitionBy("x")
+    return (rows.select("f", "x", F.count("*").over(same).alias("df"), F.min("f").over(same).alias("a"),
+                        F.max("f").over(same).alias("b")).where("a != b").select("f", "x", "df"))
+
+
+def _ranked(docs: DataFrame, marked: DataFrame, words: int) -> DataFrame:
+    """(f, n, h) of the sets that may have a partner; ``h``: their shared hashes, rare ones first."""
+    met = _shared(marked.select("f", F.explode("h").alias("x"))).groupBy("f").agg(F.count("*").alias("met"))
     # A partner may be smaller and put fewer forward, so its share of the needed ones counts.
     # Copies of a set count several times here, which keeps some sets too many.
     chosen = stored(marked.join(met, "f").where(f"100 * met >= {FORWARD} * {_NEEDED}")
                     .groupBy("f", "n").agg(F.min(F.struct("t", "id")).alias("r")).select("f", "n", "r.*"), "likely")
     texts = docs.withColumn("t", F.xxhash64("text")).alias("d").join(
         chosen.alias("c"), (F.col("d.t") == F.col("c.t")) & F.col("d.id").eqNullSafe(F.col("c.id")), "left_semi")
-    each = (texts.select(_sets("text", words, True).alias("s")).select("s.f", F.explode("s.h").alias("x"))
-            .where("x IS NOT NULL").repartition("x"))
-    shared = (each.groupBy("x").agg(F.count("*").alias("df"), F.min("f").alias("a"), F.max("f").alias("b"))
-              .where("a != b").select("x", "df"))
-    ranked = each.join(shared, "x").groupBy("f").agg(F.array_sort(F.collect_set(F.struct("df", "x"))).alias("h"))
+    whole = texts.select(_sets("text", words, True).alias("s")).select("s.f", F.explode("s.h").alias("x"))
+    ranked = _shared(whole).groupBy("f").agg(F.array_sort(F.collect_set(F.struct("df", "x"))).alias("h"))
     return stored(ranked.join(chosen.select("f", "n"), "f").where(f"size(h) >= {_NEEDED}")
                   .select("f", "n", F.col("h.x").alias("h")), "shared-shingles")
 
