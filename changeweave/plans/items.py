@@ -9,7 +9,8 @@ from changeweave.functions.render import java_double_text
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, running
 from changeweave.plans import inputs as I
 from changeweave.session import new_location
-from changeweave.sources.logs import ITEM_LOG, write_log
+from changeweave.sources.appends import append_log
+from changeweave.sources.logs import ITEM_LOG, read_log, table_path
 
 DEFAULT_CUTS = ("2026-03-01 00:00:00", "2026-03-21 00:00:00", "2026-04-10 00:00:00",
                 "2026-05-01 00:00:00")
@@ -48,11 +49,10 @@ def publish_records(catalogue: DataFrame) -> DataFrame:
 
 def table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current catalogue as gzip-compressed keyed JSON records of the
-    ITEM log, every value quoted as the loader scripts write them."""
-    path = new_location(spark, "item-publish")
+    ITEM log after its last one, every value quoted as the loader scripts write them."""
     records = publish_records(I.catalogue(spark, data_dir)).withColumn("topic", F.lit("ITEM"))
-    write_log(records, path)
-    return spark.read.parquet(path).select("key", "value")
+    return append_log(records, table_path(new_location(spark, "item-publish"), ITEM_LOG), partitions=1,
+                      earlier=read_log(spark, data_dir, ITEM_LOG)).select("key", "value")
 
 
 def apply_change_batches(spark: SparkSession, data_dir: str,

@@ -12,9 +12,10 @@ from changeweave.operators import records as R
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET
 from changeweave.plans import inputs as I
 from changeweave.session import new_location
+from changeweave.sources.appends import append_log
 from changeweave.sources.logs import (ADDRESS_LOG, CONTACT_LOG, ENVELOPE_COLUMNS, ITEM_LOG,
                                       ORDER_LOG, RECORD_ID, read_commits,
-                                      read_lines, read_log, write_log)
+                                      read_lines, read_log, table_path, write_log)
 
 LOGS = (ORDER_LOG, CONTACT_LOG, ADDRESS_LOG, ITEM_LOG)
 
@@ -125,20 +126,18 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad
 
 
-def load_lines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Append accepted lines as gzip records of their topic's log, quarantine the rest."""
+def load_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Append accepted lines as gzip records that continue their topic's log, quarantine the rest."""
     ok, bad = split_lines(read_lines(spark, data_dir))
-    write_log(ok, f"{out_dir}/records", compression="gzip", partition_by=["topic"])
     bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    return append_log(ok, table_path(out_dir, "loaded_log"), earlier=all_logs(spark, data_dir), order=("file", "line_no"),
+                      partitions=F.when(F.col("topic") == R.ITEM.topic, 1).otherwise(3))
 
 
 def keyed_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ``key:value`` loader lines as keyed records (lines without a colon
     are quarantined)."""
-    out_dir = new_location(spark, "lines")
-    load_lines(spark, data_dir, out_dir)
-    return spark.read.parquet(f"{out_dir}/records").select(
-        "file", "line_no", "topic", "key", "value")
+    return load_lines(spark, data_dir, new_location(spark, "lines")).select("file", "line_no", "topic", "key", "value")
 
 
 def replay(log: DataFrame, starts: dict[int, int] | None = None,

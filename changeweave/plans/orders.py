@@ -10,6 +10,7 @@ contacts before addresses before orders.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,12 @@ from changeweave.operators.transforms import tap
 from changeweave.plans import inputs as I
 from changeweave.plans.logs import LOGS, ingest, read_typed
 from changeweave.session import new_location
-from changeweave.sources.logs import ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_LOG, write_log
+from changeweave.sources.appends import append_log, report_funnel, run_header
+from changeweave.sources.logs import (ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, MAIL_LOG, ORDER_LOG, read_log, table_path,
+                                      write_log)
+
+MAIL_TOPIC = "ORDER-MAIL"
+
 
 def _live(state: str):
     return F.col(state).isNotNull() & ~F.col(f"{state}.deleted")
@@ -126,8 +132,9 @@ def dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages for orders that came before their customer's profile, now that it exists.
 
-    They carry the profile and item of today and are appended to the ORDER-MAIL
-    log. An order that met a profile at its time is never among them.
+    They carry the profile and item of today. They are written as records that
+    continue the ORDER-MAIL log; the result names the order's own position and time.
+    An order that met a profile at its time is never among them.
     """
     now = I.profiles(spark, data_dir).select(
         F.col("key").alias("customer_key"), F.col("name").alias("customer_name"),
@@ -137,10 +144,14 @@ def catch_up_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     missed = orders_at_profile(spark, data_dir).where(~F.col("has_profile")).select(
         "partition", "offset", "timestamp", "customer_key", "id", "item_id")
     m = join_lookup(missed.join(now, "customer_key"), cat, F.col("item_id").cast("string"), prefix="item_")
-    path = new_location(spark, "catch-up-mail")
-    write_log(m.select(F.lit("ORDER-MAIL").alias("topic"), "partition", "offset", "timestamp",
-                       F.col("customer_key").alias("key"), _message(m).alias("value")), path)
-    return spark.read.parquet(path).drop("topic")
+    sent = append_log(
+        m.select(F.lit(MAIL_TOPIC).alias("topic"), F.col("customer_key").alias("key"), _message(m).alias("value"),
+                 F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
+                 F.col("timestamp").alias("order_time")),
+        table_path(new_location(spark, "catch-up"), MAIL_LOG), earlier=read_log(spark, data_dir, MAIL_LOG),
+        order=("order_time",))
+    return sent.select(F.col("order_partition").alias("partition"), F.col("order_offset").alias("offset"),
+                       F.col("order_time").alias("timestamp"), "key", "value")
 
 
 def dedup_orders_df(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,42 +325,53 @@ def order_retries_within_window(spark: SparkSession, data_dir: str,
 
 
 def run_order_notifications(spark: SparkSession, data_dir: str, out_dir: str,
-                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> dict:
+                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, run_id: str | None = None,
+                            earlier: DataFrame | None = None) -> dict:
     """The flagship batch job, end to end.
 
     1. Decode each of the four logs once into a typed table and a quarantine
-       under ``out_dir/<log>`` (partitions ``outcome=accepted|rejected``).
+       under ``out_dir/<run_id>/<log>`` (partitions ``outcome=accepted|rejected``).
     2. Join orders to the profile as of each order and to the catalogue,
        reading the typed tables (column-pruned Parquet, no JSON re-parsing).
     3. Append the messages as gzip-compressed keyed records to the ORDER-MAIL
-       log (``out_dir/order_mail``), partitioned like the source by key hash.
-    4. Record the funnel (received, with profile, with item) as observed
-       metrics of the write, so no extra pass is needed.
+       log in ``out_dir``, each with a header that names the run. Offsets continue
+       those of the log there, and of ``earlier`` records kept elsewhere.
+    4. Report the funnel (received, with profile, with item) beside the log. The
+       counts are observed during the write, so no extra pass is needed.
 
-    Returns the funnel counts and the output path.
+    A further run into the same folder needs a new ``run_id``. Returns the funnel
+    counts, the run and its messages.
     """
+    run_id = run_id or uuid.uuid4().hex
     # The four decodes are independent jobs; submitting them together lets
     # small logs share the cluster instead of queueing behind each other.
     with ThreadPoolExecutor(max_workers=len(LOGS)) as pool:
-        paths = list(pool.map(lambda log: ingest(spark, data_dir, log, out_dir), LOGS))
+        paths = list(pool.map(lambda log: ingest(spark, data_dir, log, f"{out_dir}/{run_id}"), LOGS))
     typed = {log: read_typed(spark, path, log) for log, path in zip(LOGS, paths)}
     at = orders_at_profile(spark, data_dir, orders=typed["order_log"],
                            rows_per_bucket=rows_per_bucket,
                            contacts=typed["contact_log"], addresses=typed["address_log"])
     cat = (I.catalogue(spark, data_dir, with_price_text=True, item_rows=typed["item_log"])
            .withColumnRenamed("id", "payload_id"))
-    looked = join_lookup(_enriched_all(at), cat, F.col("item_id").cast("string"),
-                         how="left", prefix="item_")
-    looked, funnel = tap(
-        looked, "order_funnel", F.count(F.lit(1)).alias("received"),
-        F.count(F.when(F.col("has_profile"), 1)).alias("with_profile"),
-        F.count(F.when(F.col("has_profile") & F.col("item_price_text").isNotNull(), 1))
-        .alias("with_item"))
-    m = looked.where(F.col("has_profile") & F.col("item_price_text").isNotNull())
-    mail = m.select(F.lit("ORDER-MAIL").alias("topic"), "key", _message(m).alias("value"))
-    path = f"{out_dir}/order_mail"
-    write_log(mail, path)
-    return {"path": path, **funnel.get}
+    return send_notifications(at, cat, out_dir, run_id, earlier=earlier)
+
+
+def send_notifications(at_profile: DataFrame, catalogue: DataFrame, log_dir: str, run_id: str, batch: int | None = None,
+                       earlier: DataFrame | None = None) -> dict:
+    """Look up the items of orders that know their profile, append the messages to the
+    ORDER-MAIL log in ``log_dir`` and report the funnel. A ``batch`` sent before is replaced."""
+    looked = join_lookup(_enriched_all(at_profile), catalogue, F.col("item_id").cast("string"), how="left", prefix="item_")
+    found = F.col("has_profile") & F.col("item_price_text").isNotNull()
+    looked, funnel = tap(looked, "order_funnel", F.count(F.lit(1)).alias("received"),
+                         F.count(F.when(F.col("has_profile"), 1)).alias("with_profile"),
+                         F.count(F.when(found, 1)).alias("with_item"))
+    m = looked.where(found)
+    mail = m.select(F.lit(MAIL_TOPIC).alias("topic"), "key", _message(m).alias("value"), run_header(run_id).alias("headers"),
+                    F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
+                    F.col("timestamp").alias("order_time"))
+    sent = append_log(mail, table_path(log_dir, MAIL_LOG), batch=batch, earlier=earlier, order=("order_time",))
+    report_funnel(at_profile.sparkSession, log_dir, run_id, batch or 0, funnel.get)
+    return {"run_id": run_id, "messages": sent, **funnel.get}
 
 
 def _enriched_all(at_profile: DataFrame) -> DataFrame:
@@ -363,5 +385,35 @@ def _enriched_all(at_profile: DataFrame) -> DataFrame:
 
 def order_notifications_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flagship job into a new folder and read its ORDER-MAIL output."""
-    result = run_order_notifications(spark, data_dir, new_location(spark, "order-mail"))
-    return spark.read.parquet(result["path"]).select("key", "value")
+    return run_order_notifications(spark, data_dir, new_location(spark, "order-mail"))["messages"].select("key", "value")
+
+
+def publish_order_mail(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Append a run's notifications to the mailer's log and report its funnel.
+
+    The new records continue the stored mail log: keys stay in their partition and
+    offsets go on where they end. Each message comes with its order's position.
+    """
+    run = run_order_notifications(spark, data_dir, new_location(spark, "published-mail"), run_id=run_id,
+                                  earlier=read_log(spark, data_dir, MAIL_LOG))
+    return run["messages"].select("order_partition", "order_offset", "topic", "partition", "offset", "timestamp",
+                                  "key", "value", "headers")
+
+
+def resend_lost_notifications(spark: SparkSession, data_dir: str, since: str | None = None) -> DataFrame:
+    """Messages that were due since a time but never reached the mail log; they are sent now.
+
+    Without ``since``, orders count from the earliest message on, as older ones have
+    left the log. An order is mailed if any message starts with its id.
+    """
+    mail = read_log(spark, data_dir, MAIL_LOG)
+    start = F.lit(since).cast("timestamp") if since else F.lit(mail.agg(F.min("timestamp")).first()[0])
+    first = dedup_orders_df(spark, data_dir)
+    m = _matched(spark, data_dir, orders_at_profile(spark, data_dir, orders=first))
+    due = m.where(start.isNull() | (F.col("timestamp") >= start))
+    mailed = mail.select(F.regexp_extract("value", r"^Order: OrderEnriched\(id=(-?[0-9]+),", 1).alias("_mailed")).distinct()
+    lost = due.join(mailed, F.col("id").cast("string") == F.col("_mailed"), "left_anti")
+    sent = append_log(lost.select(F.lit(MAIL_TOPIC).alias("topic"), "key", _message(lost).alias("value"),
+                                  F.col("id").alias("order_id"), F.col("timestamp").alias("order_time")),
+                      table_path(new_location(spark, "resent-mail"), MAIL_LOG), earlier=mail, order=("order_time",))
+    return sent.select("order_id", F.col("order_time").alias("timestamp"), "key", "value")

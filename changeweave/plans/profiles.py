@@ -44,27 +44,31 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.profiles(spark, data_dir).select(*PROFILE_COLUMNS)
 
 
-def _timeline_versions(spark: SparkSession, data_dir: str, rows_per_bucket: int) -> DataFrame:
-    c = I.contact_versions(spark, data_dir, rows_per_bucket).select(
-        "key", F.col("effective_time").alias("_eff"), F.lit(0).alias("_side"),
-        "partition", "offset", F.col("state").alias("_c"))
-    a = I.address_versions(spark, data_dir, rows_per_bucket).select(
-        "key", F.col("effective_time").alias("_eff"), F.lit(1).alias("_side"),
-        "partition", "offset", F.col("state").alias("_a"))
-    return c.unionByName(a, allowMissingColumns=True)
-
-
 def profile_changes(spark: SparkSession, data_dir: str,
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """The profile change feed: an upsert after every contact or address
-    version that leaves both live, and a delete when a live profile ends."""
-    v = _timeline_versions(spark, data_dir, rows_per_bucket)
+    """The profile change feed of the stored contact and address logs."""
+    return changes_of(I.contact_versions(spark, data_dir, rows_per_bucket),
+                      I.address_versions(spark, data_dir, rows_per_bucket),
+                      I.row_bound(spark, data_dir, CONTACT_LOG, ADDRESS_LOG), rows_per_bucket)
+
+
+def changes_of(contacts: DataFrame, addresses: DataFrame, row_bound: int,
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """An upsert after every contact or address version that leaves both live, and
+    a delete when a live profile ends. Versions marked ``carried``, if the inputs
+    have that column, are known from before and give no change of their own."""
+    def side(v: DataFrame, rank: int, name: str) -> DataFrame:
+        carried = F.col("carried") if "carried" in v.columns else F.lit(False)
+        return v.select("key", F.col("effective_time").alias("_eff"), F.lit(rank).alias("_side"),
+                        "partition", "offset", F.col("state").alias(name), carried.alias("_carried"))
+
+    v = side(contacts, 0, "_c").unionByName(side(addresses, 1, "_a"), allowMissingColumns=True)
     scanned = running(v, ["key"], TIMELINE, [
         Agg("c_now", "last", "_c"), Agg("a_now", "last", "_a"),
         Agg("c_before", "last", "_c", inclusive=False),
         Agg("a_before", "last", "_a", inclusive=False),
     ], order_num=F.unix_micros(F.col("_eff")), rows_per_bucket=rows_per_bucket,
-        drop_copies_on=TIMELINE, row_bound=I.row_bound(spark, data_dir, CONTACT_LOG, ADDRESS_LOG))
+        drop_copies_on=TIMELINE, row_bound=row_bound).where(~F.col("_carried"))
     live_now = _live(F.col("c_now")) & _live(F.col("a_now"))
     live_before = _live(F.col("c_before")) & _live(F.col("a_before"))
     op = (F.when(live_now, F.lit("upsert"))

@@ -67,9 +67,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one log table with the fixed envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, name))
+    """Read one log table with the fixed envelope schema, also one kept in batch folders."""
+    return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, name)).select(*ENVELOPE_COLUMNS)
 
 
 def read_log_stream(spark: SparkSession, data_dir: str, name: str,

@@ -18,16 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from changeweave.functions.render import java_double_text, notification_text
+from changeweave.functions.render import java_double_text
 from changeweave.operators import records as R
+from changeweave.operators.joins import join_as_of
 from changeweave.plans.inputs import SPECS
-from changeweave.plans.profiles import merge_changes
+from changeweave.plans.orders import send_notifications
+from changeweave.plans.profiles import changes_of
 from changeweave.session import new_location
-from changeweave.sources.logs import (ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, ORDER_LOG,
-                                      RECORD_ID, read_log_stream)
-from changeweave.streaming import profile_state as S
-from changeweave.streaming.runner import (finish, latest_version, read_batches, run, start_available,
-                                          version_path, write_batch)
+from changeweave.sources.logs import (ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, MAIL_LOG, ORDER_LOG,
+                                      RECORD_ID, exists, read_log, read_log_stream, table_path)
+from changeweave.streaming import stored as S
+from changeweave.streaming.runner import latest_version, read_batches, run, version_path, write_batch
 
 ORDER_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, key string, "
                 "id bigint, customer_id bigint, item_id bigint")
@@ -47,14 +48,9 @@ def _decoded_stream(spark: SparkSession, source: Source, log: str,
     return R.decode(raw, SPECS[log])
 
 
-def _once(df: DataFrame, delay: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of a record across micro-batches.
-
-    With a watermark ``delay``, ids are forgotten once the watermark has passed
-    them; without one, state holds every record id.
-    """
-    if delay is None:
-        return df.dropDuplicates(RECORD_ID)
+def _once(df: DataFrame, delay: str) -> DataFrame:
+    """Drop repeated deliveries of a record; its id is forgotten once the watermark
+    (latest time minus ``delay``) has passed it."""
     return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
@@ -64,15 +60,16 @@ def run_order_ingest(spark: SparkSession, source: Source, out_dir: str,
                      max_files_per_trigger: int | None = None,
                      trigger: dict | None = None) -> StreamingQuery | None:
     """Typed order table and quarantine, each record written once."""
-    dec = _once(_decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger))
+    dec = _decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        fresh = S.unseen(batch, f"{out_dir}/seen", batch_id).persist()
         try:
-            write_batch(R.accepted(batch, R.ORDER, dedupe=False), f"{out_dir}/typed", batch_id)
-            write_batch(R.rejects(batch), f"{out_dir}/quarantine", batch_id)
+            write_batch(R.accepted(fresh, R.ORDER, dedupe=False), f"{out_dir}/typed", batch_id)
+            write_batch(R.rejects(fresh), f"{out_dir}/quarantine", batch_id)
+            S.mark_seen(fresh, f"{out_dir}/seen", batch_id)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
     return run(dec.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", trigger)
 
@@ -89,23 +86,32 @@ def order_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_order_counts(spark: SparkSession, source: Source, out_dir: str,
                      max_files_per_trigger: int | None = None,
                      trigger: dict | None = None) -> StreamingQuery | None:
-    """Running order count per customer; each micro-batch appends the changed
-    counts, so the table is the latest count per customer."""
-    dec = _once(_decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger))
-    counts = (dec.where(F.col("reason").isNull()).groupBy("customer_id")
-              .agg(F.count(F.lit(1)).alias("orders")))
+    """Running order count per customer. A micro-batch adds the counts of its own
+    orders; they are summed up when read, and now and then in the stored table."""
+    dec = _decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger).select(*RECORD_ID, "customer_id", "reason")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("version", F.lit(batch_id).cast("long")),
-                    f"{out_dir}/updates", batch_id)
+        fresh = S.unseen(batch, f"{out_dir}/seen", batch_id).persist()
+        try:
+            S.read_stored(spark, f"{out_dir}/counts", COUNTS, _summed, batch_id)  # folds the changes when it is time
+            S.write_changes(fresh.where("reason IS NULL").groupBy("customer_id").agg(F.count("*").alias("orders")),
+                            f"{out_dir}/counts", batch_id)
+            S.mark_seen(fresh, f"{out_dir}/seen", batch_id)
+        finally:
+            fresh.unpersist()
+
+    return run(dec.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", trigger)
+
+
+COUNTS = "customer_id bigint, orders bigint"
 
-    return run(counts.writeStream.outputMode("update").foreachBatch(sink),
-               f"{out_dir}/_checkpoint", trigger)
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("customer_id").agg(F.sum("orders").alias("orders"))
 
 
 def read_order_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    upd = read_batches(spark, f"{out_dir}/updates", "customer_id bigint, orders bigint, version bigint")
-    return (upd.groupBy("customer_id").agg(F.max_by("orders", "version").alias("orders")))
+    return S.read_stored(spark, f"{out_dir}/counts", COUNTS, _summed)
 
 
 def order_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,12 +195,14 @@ def run_item_catalogue(spark: SparkSession, source: Source, table_dir: str,
     """Keep a stored catalogue current: each micro-batch writes a new complete
     version (``v=N``); readers take the newest version with a success marker,
     so an update is seen whole or not at all. Deleted keys stay in the stored
-    table with their offset, so an older record can never revive them."""
+    table with their offset, so an older record can never revive them. Rejected
+    records go to ``table_dir/quarantine``."""
     dec = _decoded_stream(spark, source, ITEM_LOG, max_files_per_trigger)
-    versions = R.accepted(dec, R.ITEM, dedupe=False).select(
-        "key", "offset", "partition", "deleted", "id", "description", "price")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def sink(decoded: DataFrame, batch_id: int) -> None:
+        write_batch(R.rejects(decoded), f"{table_dir}/quarantine", batch_id)
+        batch = R.accepted(decoded, R.ITEM, dedupe=False).select(
+            "key", "offset", "partition", "deleted", "id", "description", "price")
         cur = latest_version(spark, table_dir)
         merged = batch
         if cur is not None:
@@ -204,7 +212,7 @@ def run_item_catalogue(spark: SparkSession, source: Source, table_dir: str,
         table = (merged.groupBy("key").agg(newest.alias("_v")).select("key", "_v.*"))
         table.write.mode("overwrite").parquet(version_path(table_dir, batch_id + 1))
 
-    return run(versions.writeStream.foreachBatch(sink), f"{table_dir}/_checkpoint", trigger)
+    return run(dec.writeStream.foreachBatch(sink), f"{table_dir}/_checkpoint", trigger)
 
 
 def read_item_catalogue(spark: SparkSession, table_dir: str, with_price_text: bool = False) -> DataFrame:
@@ -228,46 +236,42 @@ def item_catalogue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- profile changes and notifications -----------------------------------------------------
 
-def _tagged(spark: SparkSession, source: Source, with_orders: bool,
-            max_files_per_trigger: int | None) -> DataFrame:
-    c = R.accepted(_decoded_stream(spark, source, CONTACT_LOG, max_files_per_trigger),
-                   R.CONTACT, dedupe=False)
-    a = R.accepted(_decoded_stream(spark, source, ADDRESS_LOG, max_files_per_trigger),
-                   R.ADDRESS, dedupe=False)
-    tagged = S.tag_contacts(c).unionByName(S.tag_addresses(a))
-    if with_orders:
-        o = _once(_decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger))
-        tagged = tagged.unionByName(S.tag_orders(R.accepted(o, R.ORDER, dedupe=False)))
-    return tagged
+def _decoded_together(spark: SparkSession, source: Source, logs: tuple[str, ...],
+                      max_files_per_trigger: int | None) -> DataFrame:
+    """The records of several logs as one stream, with the name of their ``log``."""
+    parts = [_decoded_stream(spark, source, log, max_files_per_trigger).withColumn("log", F.lit(log)) for log in logs]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
 
 
-def _changes(walked: DataFrame) -> DataFrame:
-    return walked.where(F.col("kind") == "change").select(
-        F.when(F.col("side") == S.CONTACT, F.lit("contact")).otherwise(F.lit("address")).alias("side"),
-        "partition", "offset", "timestamp", "key", "op", F.col("id").cast("bigint").alias("id"),
-        "name", "email", "city")
+def _versions(fresh: DataFrame) -> DataFrame:
+    side = F.when(F.col("log") == CONTACT_LOG, S.CONTACT).when(F.col("log") == ADDRESS_LOG, S.ADDRESS)
+    return fresh.where("reason IS NULL").withColumn("side", side).where("side IS NOT NULL").select(
+        "side", "key", "offset", "partition", "deleted", "timestamp", "id", "name", "email", "city")
 
 
 def run_profile_changes(spark: SparkSession, source: Source, out_dir: str,
                         max_files_per_trigger: int | None = None,
                         trigger: dict | None = None) -> StreamingQuery | None:
-    """Append profile change rows and keep a current profile table."""
-    walked = S.profile_walk(_tagged(spark, source, False, max_files_per_trigger))
+    """Append profile change rows. ``stored.current_profiles`` reads the profiles of
+    the moment from ``out_dir/versions``, where each micro-batch adds its newest versions."""
+    dec = _decoded_together(spark, source, (CONTACT_LOG, ADDRESS_LOG), max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changes = _changes(batch).persist()
+        versions = _versions(batch).dropDuplicates(["side", "partition", "offset"]).persist()
+        bound = 3 * versions.count()  # with a stored contact and address for each key
+        timed = S.advanced(versions, versions.select("key").distinct(), f"{out_dir}/versions", batch_id, bound).persist()
         try:
-            write_batch(changes, f"{out_dir}/changes", batch_id)
-            ranked = changes.withColumn("side_rank", F.when(F.col("side") == "contact", 0).otherwise(1))
-            cur = latest_version(spark, f"{out_dir}/profiles")
-            target = (spark.read.parquet(cur) if cur is not None else spark.createDataFrame(
-                [], "key string, id bigint, name string, email string, city string"))
-            merge_changes(target, ranked).write.mode("overwrite").parquet(
-                version_path(f"{out_dir}/profiles", batch_id + 1))
+            changes = changes_of(S.timeline(timed, S.CONTACT), S.timeline(timed, S.ADDRESS), bound)
+            write_batch(changes.drop("side_rank"), f"{out_dir}/changes", batch_id)
+            S.store_versions(timed, f"{out_dir}/versions", batch_id)
         finally:
-            changes.unpersist()
+            timed.unpersist()
+            versions.unpersist()
 
-    return run(walked.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", trigger)
+    return run(dec.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", trigger)
 
 
 def customer_profile_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,61 +284,55 @@ def customer_profile_changes_stream(spark: SparkSession, data_dir: str) -> DataF
 def run_order_notifications(spark: SparkSession, source: Source, out_dir: str,
                             catalogue_dir: str,
                             max_files_per_trigger: int | None = None,
-                            trigger: dict | None = None) -> StreamingQuery | None:
-    """The flagship as a stream: orders meet the profile state of their key;
-    each micro-batch first takes new item records into the stored catalogue and
-    looks items up in its newest version,
-    appends messages to the ORDER-MAIL log, records its funnel counts, and
-    writes the rejects of the batch to a quarantine."""
-    walked = S.profile_walk(_tagged(spark, source, True, max_files_per_trigger))
+                            trigger: dict | None = None, run_id: str | None = None) -> StreamingQuery | None:
+    """The flagship as a stream.
+
+    Each micro-batch first takes new item records into the stored catalogue. Its
+    orders then meet the contact and address versions of their customers: those
+    of the micro-batch, and before them the ones stored by earlier ones. Messages
+    are appended to the ORDER-MAIL log in ``out_dir`` with their funnel counts, and
+    rejected records to ``out_dir/quarantine``. ``run_id`` names the stream in
+    both, by default by its folder; a restarted stream keeps it.
+    """
+    run_id = run_id or out_dir.rstrip("/").rsplit("/", 1)[-1]
+    dec = _decoded_together(spark, source, (ORDER_LOG, CONTACT_LOG, ADDRESS_LOG), max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        orders = batch.where(F.col("kind") == "order").persist()
+        run_item_catalogue(spark, source, catalogue_dir)
+        catalogue = read_item_catalogue(spark, catalogue_dir, with_price_text=True).withColumnRenamed("id", "payload_id")
+        fresh = S.unseen(batch, f"{out_dir}/seen", batch_id).persist()
+        bound = 3 * fresh.count()  # with a stored contact and address for each key
+        orders = (fresh.where((F.col("log") == ORDER_LOG) & F.col("reason").isNull())
+                  .select("partition", "offset", "timestamp", "id", "customer_id", "item_id",
+                          F.col("customer_id").cast("string").alias("customer_key")))
+        versions = _versions(fresh)
+        keys = orders.select(F.col("customer_key").alias("key")).union(versions.select("key")).distinct()
+        timed = S.advanced(versions, keys, f"{out_dir}/versions", batch_id, bound).persist()
         try:
-            run_item_catalogue(spark, source, catalogue_dir)
-            cat = read_item_catalogue(spark, catalogue_dir, with_price_text=True)
-            cat = cat.select(F.col("key").alias("_ik"), F.col("id").alias("_iid"),
-                             F.col("description").alias("_idesc"), "price_text")
-            j = orders.join(cat, F.col("item_id") == F.col("_ik"), "left")
-            funnel = j.agg(F.count(F.lit(1)).alias("received"),
-                           F.count(F.when(F.col("has_profile"), 1)).alias("with_profile"),
-                           F.count(F.when(F.col("has_profile") & F.col("_ik").isNotNull(), 1))
-                           .alias("with_item"))
-            write_batch(funnel, f"{out_dir}/funnel", batch_id)
-            m = j.where(F.col("has_profile") & F.col("_ik").isNotNull())
-            text = notification_text(F.col("order_id"), F.col("name"), F.col("city"),
-                                     F.col("email"), F.col("item_id"), F.col("_iid"),
-                                     F.col("_idesc"), F.col("price_text"))
-            write_batch(m.select("key", text.alias("value")), f"{out_dir}/order_mail", batch_id,
-                        compression="gzip")
+            at = join_as_of(orders, F.col("customer_key"), F.col("timestamp"),
+                            [("contact", S.timeline(timed, S.CONTACT)), ("address", S.timeline(timed, S.ADDRESS))],
+                            row_bound=bound)
+            live = [F.col(s).isNotNull() & ~F.col(f"{s}.deleted") for s in ("contact", "address")]
+            send_notifications(at.withColumn("has_profile", live[0] & live[1]), catalogue, out_dir, run_id, batch_id)
+            write_batch(R.rejects(fresh), f"{out_dir}/quarantine", batch_id)
+            S.store_versions(timed, f"{out_dir}/versions", batch_id)
+            S.mark_seen(fresh, f"{out_dir}/seen", batch_id)
         finally:
-            orders.unpersist()
+            timed.unpersist()
+            fresh.unpersist()
 
-    return run(walked.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", trigger)
+    return run(dec.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", trigger)
 
 
-def start_quarantine(spark: SparkSession, source: Source, out_dir: str,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start writing rejected records of the four logs to a quarantine as they
-    arrive; wait for it with ``runner.finish``."""
-    parts = [_decoded_stream(spark, source, log, max_files_per_trigger)
-             .where(F.col("reason").isNotNull())
-             .select("topic", "partition", "offset", "timestamp", "key", "value", "reason")
-             for log in (ORDER_LOG, CONTACT_LOG, ADDRESS_LOG, ITEM_LOG)]
-    rej = parts[0]
-    for p in parts[1:]:
-        rej = rej.unionByName(p)
-    return start_available(
-        _once(rej).writeStream.format("parquet").option("path", f"{out_dir}/rows"),
-        f"{out_dir}/_checkpoint")
+def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Keyed messages that a notification stream has sent so far."""
+    if not exists(spark, table_path(out_dir, MAIL_LOG)):
+        return spark.createDataFrame([], "key string, value string")
+    return read_log(spark, out_dir, MAIL_LOG).select("key", "value")
 
 
 def order_notifications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship run as streams: catalogue first, then orders with profiles."""
     out = new_location(spark, "order-mail-stream")
-    run_item_catalogue(spark, data_dir, f"{out}/catalogue")
-    # The quarantine stream is independent of the notifications; run both.
-    quarantine = start_quarantine(spark, data_dir, f"{out}/quarantine")
     run_order_notifications(spark, data_dir, out, f"{out}/catalogue")
-    finish(quarantine)
-    return read_batches(spark, f"{out}/order_mail", "key string, value string")
+    return read_messages(spark, out)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changeweave.sources.logs import exists
+
 
 def start_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start an incremental run (everything available now) without waiting."""
@@ -12,16 +14,20 @@ def start_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery
             .trigger(availableNow=True).start())
 
 
-def finish(q: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for an incremental run to end and surface its failure, if any."""
-    q.awaitTermination(timeout_s)
-    if q.isActive:
+def finish(q: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until an incremental run has caught up; raise its failure, if any.
+
+    With a limit, a run that takes longer is stopped and ``TimeoutError`` is raised:
+    what it has written so far is not the whole result, but a later run resumes there.
+    """
+    if timeout_s is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout_s):
         q.stop()
-    if q.exception() is not None:
-        raise q.exception()
+        raise TimeoutError(f"the stream had not caught up after {timeout_s} seconds")
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 3600) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
     """Process everything available now, then stop (an incremental run).
 
     A later run with the same checkpoint resumes after the last committed
@@ -52,35 +58,28 @@ def write_batch(df: DataFrame, root: str, batch_id: int, compression: str | None
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All micro-batch outputs under ``root`` (empty when none was written)."""
-    if not _exists(spark, root):
+    if not exists(spark, root):
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     # The known schema lets an output without data files yet read as empty.
     return spark.read.schema(schema).parquet(root).select(*cols)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def complete(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``root/<prefix>N`` that were written to the end (with _SUCCESS)."""
+    if not exists(spark, root):
+        return []
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    p = path(root)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    found = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith(prefix)]
+    return sorted(int(f.getName()[len(prefix):]) for f in found if fs.exists(path(f, "_SUCCESS")))
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest complete version folder ``root/v=N`` (one with _SUCCESS)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            n = int(name[2:])
-            if best is None or n > best:
-                best = n
-    return None if best is None else f"{root}/v={best:012d}"
+    """The newest complete version folder ``root/v=N``."""
+    found = complete(spark, root, "v=")
+    return version_path(root, found[-1]) if found else None
 
 
 def version_path(root: str, n: int) -> str:

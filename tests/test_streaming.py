@@ -5,7 +5,10 @@ import pyarrow.parquet as pq
 
 from changeweave.plans import items as IT
 from changeweave.plans import orders as O
+from changeweave.plans.mail import order_mail_audit
+from changeweave.sources.logs import read_funnel_reports
 from changeweave.streaming import jobs as J
+from changeweave.streaming.stored import current_profiles
 from logs_builder import EPOCH
 from test_orders import EXPECTED, _timeline_logs
 
@@ -74,11 +77,11 @@ def test_notifications_stream_equals_batch_across_restart(spark, scratch):
             part = base.filter([lo <= s < hi for s in secs])
             pq.write_table(part, os.path.join(src, f"{log}.parquet.part{step:03d}"))
         J.run_order_notifications(spark, src, out, cat)
-    got = sorted(map(tuple, J.read_batches(spark, f"{out}/order_mail", "key string, value string").collect()))
+    got = sorted(map(tuple, J.read_messages(spark, out).collect()))
     assert got == sorted(("1", t) for t in EXPECTED)
-    funnel = J.read_batches(spark, f"{out}/funnel",
-                            "received bigint, with_profile bigint, with_item bigint").collect()
+    funnel = read_funnel_reports(spark, out).collect()
     assert sum(r.received for r in funnel) == 9 and sum(r.with_item for r in funnel) == 5
+    assert [(r.run_id, r.messages, r.status) for r in order_mail_audit(spark, out).collect()] == [("out", 5, "complete")]
 
 
 def test_profile_changes_stream_matches_batch(spark, small, scratch):
@@ -88,8 +91,7 @@ def test_profile_changes_stream_matches_batch(spark, small, scratch):
     from changeweave.plans import profiles as P
     exp = collections.Counter(map(tuple, P.customer_profile_changes(spark, small).collect()))
     assert got == exp
-    cur = J.latest_version(spark, f"{out}/profiles")
-    prof = {r.key: tuple(r) for r in spark.read.parquet(cur).collect()}
+    prof = {r.key: tuple(r) for r in current_profiles(spark, f"{out}/versions").collect()}
     assert prof == {r.key: tuple(r) for r in P.customer_profiles(spark, small).collect()}
 
 
@@ -146,6 +148,6 @@ def test_running_stream_takes_its_own_sources_and_new_prices(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    sent = J.read_batches(spark, f"{out}/order_mail", "key string, value string").collect()
+    sent = J.read_messages(spark, out).collect()
     assert sorted((r.value.split(",")[0], r.value.split("price=")[1]) for r in sent) == [
         ("Order: OrderEnriched(id=7", "1.5)"), ("Order: OrderEnriched(id=8", "2.5)")]
