@@ -22,20 +22,24 @@ Rules:
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 JSON_WHITESPACE = " \t\r\n"
 CORRUPT_FIELD = "__unparsed_text"
 
 _LONG_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 _DOUBLE_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
-_OBJECT_START = r"^[ \t\r\n]*\{"
+OBJECT_START = r"^[ \t\r\n]*\{"
 
 # The same patterns written as SQL string literals (backslashes doubled).
 LONG_TEXT_SQL = _LONG_TEXT.replace("\\", "\\\\")
 DOUBLE_TEXT_SQL = _DOUBLE_TEXT.replace("\\", "\\\\")
-OBJECT_START_SQL = _OBJECT_START.replace("\\", "\\\\")
+OBJECT_START_SQL = OBJECT_START.replace("\\", "\\\\")
 
 
 def is_null_value(value: Column) -> Column:
@@ -96,3 +100,15 @@ def number_text_sql(kind: str, i: int) -> str:
     """SQL of the number text inside string field ``i`` ('' when none)."""
     pattern = LONG_TEXT_SQL if kind == "long" else DOUBLE_TEXT_SQL
     return f"regexp_extract(_s{i}, '{pattern}', 1)"
+
+
+def _type_names(text: str) -> dict[str, str]:
+    names = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+    fields, _ = json.JSONDecoder(parse_int=float, strict=False).raw_decode(text.lstrip(JSON_WHITESPACE))
+    return {name: names.get(type(value), "number") for name, value in fields.items()}
+
+
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def field_types(values: pd.Series) -> pd.Series:
+    """Field names of JSON objects with the types of their values; the last of a repeated field counts."""
+    return values.map(_type_names)

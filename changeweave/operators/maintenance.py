@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, running
@@ -36,19 +36,24 @@ def retain_time(log: DataFrame, as_of: str, horizon: str) -> DataFrame:
     return log.where(F.col("timestamp") >= cut)
 
 
-def retain_bytes(log: DataFrame, budget: int,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 row_bound: int | None = None) -> DataFrame:
+def retain_bytes(log: DataFrame, budget: int, offsets_per_range: int = 1_000_000) -> DataFrame:
     """Per partition, the newest records whose sizes sum to at most ``budget``.
 
-    The running total runs from the newest offset down; a log partition is
-    one group, so the scan splits it into offset ranges (see ``scan``).
+    Bytes are summed per range of offsets first. Ranges that fit are kept whole,
+    those behind the budget's end are left out, and only the one range where it
+    ends is put in order to find the last record that fits.
     """
-    records = log.withColumn("_size", record_size()).withColumn("_desc", -F.col("offset"))
-    s = running(records, ["topic", "partition"], ["_desc"], [Agg("_total", "sum", "_size")],
-                order_num=F.col("_desc"), rows_per_bucket=rows_per_bucket,
-                drop_copies_on=["_desc"], row_bound=row_bound)
-    return s.where(F.col("_total") <= F.lit(budget)).select(*ENVELOPE_COLUMNS)
+    place = ["topic", "partition", "_range"]
+    ranged = log.select(*ENVELOPE_COLUMNS, F.expr(f"offset DIV {offsets_per_range}").alias("_range"), record_size().alias("_size"))
+    sizes = ranged.select(*place, "offset", "_size").dropDuplicates().groupBy(*place).agg(F.sum("_size").alias("_bytes"))
+    newer = Window.partitionBy("topic", "partition").orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (sizes.withColumn("_newer", F.coalesce(F.sum("_bytes").over(newer), F.lit(0)))
+              .where(F.col("_newer") <= budget))
+    records = ranged.join(ranges, place).dropDuplicates(RECORD_ID)
+    fits = F.col("_newer") + F.col("_bytes") <= budget
+    so_far = F.sum("_size").over(Window.partitionBy(*place).orderBy(F.desc("offset")))
+    edge = records.where(~fits).withColumn("_total", F.col("_newer") + so_far).where(F.col("_total") <= budget)
+    return records.where(fits).select(*ENVELOPE_COLUMNS).unionByName(edge.select(*ENVELOPE_COLUMNS))
 
 
 def late(records: DataFrame, min_lateness_seconds: float = 0.0,

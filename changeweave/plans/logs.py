@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changeweave.functions import json_fields as J
 from changeweave.functions.json_fields import is_null_value
 from changeweave.operators import maintenance as M
 from changeweave.operators import records as R
@@ -110,6 +111,31 @@ def reject_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return rej.join(totals, "topic", "inner").select("topic", "reason", "rejected", "total")
 
 
+def payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON fields that each log really holds, by type, and whether its decoder knows them.
+
+    A value counts if it is one JSON object, as for the decoders. Its fields are
+    taken apart as VARIANTs; only objects with repeated names, which those refuse,
+    go through a Python parser.
+    """
+    valid = (all_logs(spark, data_dir).dropDuplicates(RECORD_ID)
+             .where(F.regexp_like("value", F.lit(J.OBJECT_START)) & F.expr(f"{J.parse_sql('x STRING')}.{J.CORRUPT_FIELD} IS NULL"))
+             .select("topic", "timestamp", "value", F.try_parse_json("value").alias("v")))
+    plain = spark.sql("""
+        SELECT topic, timestamp, key AS field, split(lower(schema_of_variant(value)), '[<(]')[0] AS type
+        FROM (SELECT topic, timestamp, v FROM {valid} WHERE v IS NOT NULL), LATERAL variant_explode(v) AS f(pos, key, value)
+        """, valid=valid)
+    names = {"void": "null", "string": "string", "boolean": "boolean", "object": "object", "array": "array"}
+    kind = F.coalesce(*[F.when(F.col("type") == t, n) for t, n in names.items()], F.lit("number"))
+    repeated = valid.where("v IS NULL").select("topic", "timestamp", F.explode(J.field_types("value")).alias("field", "json_type"))
+    known = [(spec.topic, name, True) for spec in I.SPECS.values() for name in spec.json_names]
+    return (plain.select("topic", "timestamp", "field", kind.alias("json_type")).unionByName(repeated)
+            .groupBy("topic", "field", "json_type")
+            .agg(F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+            .join(spark.createDataFrame(known, "topic string, field string, known boolean"), ["topic", "field"], "left")
+            .select("topic", "field", "json_type", "records", "first_seen", "last_seen", F.coalesce("known", F.lit(False)).alias("known")))
+
+
 # ---- loading and replay --------------------------------------------------------
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -327,9 +353,6 @@ def retention_by_time(spark: SparkSession, data_dir: str, log: str = ORDER_LOG,
 
 
 def retention_by_size(spark: SparkSession, data_dir: str, log: str = ORDER_LOG,
-                      budget: int = 262_144,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      budget: int = 262_144) -> DataFrame:
     """Keep per partition the newest records within ``budget`` bytes."""
-    kept = M.retain_bytes(read_log(spark, data_dir, log), budget, rows_per_bucket,
-                          row_bound=I.row_bound(spark, data_dir, log))
-    return _rewrite(spark, kept, f"sized-{log}")
+    return _rewrite(spark, M.retain_bytes(read_log(spark, data_dir, log), budget), f"sized-{log}")

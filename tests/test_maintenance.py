@@ -47,11 +47,17 @@ def test_split_partitions_give_the_same_scans(spark, odd):
     a = sorted(map(tuple, L.late_records(spark, odd).collect()))
     b = sorted(map(tuple, L.late_records(spark, odd, rows_per_bucket=5).collect()))
     assert a == b
-    c = sorted(map(tuple, L.retention_by_size(spark, odd, budget=4000).select(
-        "partition", "offset").collect()))
-    d = sorted(map(tuple, L.retention_by_size(spark, odd, budget=4000, rows_per_bucket=3).select(
-        "partition", "offset").collect()))
-    assert c == d and c
+
+
+def test_only_the_range_where_the_budget_ends_is_ordered(spark, odd):
+    log = read_log(spark, odd, "order_log")
+    kept = [{(r.partition, r.offset) for r in M.retain_bytes(log, 4000, width).collect()} for width in (1, 50, 5000, 10**9)]
+    assert kept[0] and all(k == kept[0] for k in kept)
+    plan = M.retain_bytes(log, 4000, 50)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert all("_range" in line for line in windows)
+    below = plan[plan.index("_size", plan.index("Window [sum(_size")):]
+    assert "> 4000" in below  # records of ranges that fit never reach the window over records
 
 
 def test_retention_by_size_is_newest_within_budget(spark, odd):

@@ -156,12 +156,12 @@ def test_as_of_item_prices(spark, odd):
 
 
 def test_batch_job_writes_the_same_notifications(spark, odd, scratch):
-    result = O.run_order_notifications(spark, odd, os.path.join(scratch, "job"))
-    written = collections.Counter(map(tuple, spark.read.parquet(result["path"]).select("key", "value").collect()))
+    result = O.run_order_notifications(spark, odd, os.path.join(scratch, "job"), run_id="first")
+    written = collections.Counter(map(tuple, result["messages"].select("key", "value").collect()))
     assert written == collections.Counter(map(tuple, O.order_notifications(spark, odd).collect()))
     f = O.order_funnel_counts(spark, odd).collect()[0]
     assert (result["received"], result["with_profile"], result["with_item"]) == tuple(f)
     from changeweave.plans.logs import read_quarantine
-    q = read_quarantine(spark, os.path.join(scratch, "job", "order_log"))
+    q = read_quarantine(spark, os.path.join(scratch, "job", "first", "order_log"))
     assert q.count() == O.I.decoded(spark, odd, "order_log").where("reason IS NOT NULL") \
         .select("topic", "partition", "offset").distinct().count()

@@ -1,6 +1,8 @@
 """Reports over the logs, each compared with plain Python over the same records."""
 
 import collections
+import json
+import os
 import statistics
 from datetime import datetime, timedelta, timezone
 
@@ -12,6 +14,7 @@ from changeweave.plans import logs as L
 from changeweave.plans import orders as O
 from changeweave.plans import profiles as P
 from changeweave.streaming import jobs as J
+from logs_builder import write_logs
 
 LOGS = ["order_log", "contact_log", "address_log", "item_log"]
 
@@ -184,3 +187,34 @@ def test_order_streams_with_watermarks(spark, odd):
     assert rows(J.windowed_order_counts(spark, odd)) == collections.Counter(
         (h, h + timedelta(hours=1), n) for h, n in hours.items() if h + timedelta(hours=1) <= newest - timedelta(hours=2))
     assert rows(J.order_retries_stream(spark, odd)) == rows(O.order_retries_within_window(spark, odd))
+
+
+def _json_type(v):
+    kinds = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+    return kinds.get(type(v), "number")
+
+
+def test_payload_fields(spark, odd, scratch):
+    def expected(data_dir):
+        seen = collections.defaultdict(list)
+        for (topic, _, _), r in distinct_records(data_dir).items():
+            try:
+                value, _ = json.JSONDecoder(parse_constant=model._refuse).raw_decode((r["value"] or "").lstrip(model.WS))
+            except ValueError:
+                continue
+            if isinstance(value, dict):
+                for name, v in value.items():
+                    seen[topic, name, _json_type(v)].append(r["timestamp"])
+        known = {"ORDER": {"id", "customerId", "itemId"}, "CUSTOMER": {"id", "name", "email"},
+                 "CUSTOMER-ADDRESS": {"id", "city"}, "ITEM": {"id", "description", "price"}}
+        return collections.Counter((*k, len(ts), min(ts), max(ts), k[1] in known[k[0]]) for k, ts in seen.items())
+
+    found = rows(L.payload_field_report(spark, odd))
+    assert found == expected(odd) and len(found) > 15
+    # Made-up records: repeated names, also inside a field, text after the object, odd numbers and names.
+    made = write_logs(os.path.join(scratch, "made"), {
+        "order_log": [(0, 1, 0, "1", '{"id":1,"id":"2","x":{"a":1,"a":2}}'), (0, 2, 1, None, '{"id":[1],"ID":null} rest'),
+                      (0, 3, 2, "3", '{"a.b":1e400,"":true,"id":' + "9" * 400 + "}"), (0, 4, 3, "4", "[1]"), (0, 5, 4, "5", "{'id':1}")],
+        "contact_log": [(0, 1, 0, "1", "null"), (0, 2, 0, "1", None)],
+        "address_log": [(0, 1, 0, "1", '{"city":"a\\u0062","c\\u0069ty":2}')], "item_log": [(0, 1, 0, "1", "{}")]})
+    assert rows(L.payload_field_report(spark, made)) == expected(made)
