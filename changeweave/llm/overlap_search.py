@@ -29,6 +29,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from changeweave.llm.simhash import components
 
 SHARE = 85  # least Jaccard similarity of linked sets, in percent
 FORWARD = 7  # shingles put forward beyond those that a partner may lack, in percent
+ROWS = 500  # documents whose sets a task holds at a time
 BLOCK_SHINGLES = 200_000  # about so many shingles in a searched block
 QUERIES = 20_000  # at most about so many documents look a block up in one task
 
@@ -57,17 +59,36 @@ def shingle_set(raw: bytes, words: int) -> np.ndarray:
     return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64).view(np.int64))
 
 
-def _sets(text: str, words: int, whole: bool):
-    """(f, n, h): the set's own hash, its size, and its hashes or those put forward."""
-    @F.pandas_udf("f long, n int, h array<long>")
-    def of(raw: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(x, words) for x in raw]
-        return pd.DataFrame({
-            "f": np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64),
-            "n": np.array([len(s) for s in sets], np.int32),
-            "h": sets if whole else [s[:len(s) - needed(len(s)) + -(-len(s) * FORWARD // 100)] for s in sets]})
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
+    """(rows, their shingle sets, the sets' own hashes), for some rows at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            rows = batch.slice(start, ROWS)
+            sets = [shingle_set(x, words) for x in rows["text"].to_pylist()]
+            yield rows, sets, np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
 
-    return of(utf8(text))
+
+def _marked(words: int):
+    """The task: each row with its set's hash and size, and the shingle hashes it puts forward."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sets, f in _sets(batches, words):
+            forward = [s[:len(s) - needed(len(s)) + -(-len(s) * FORWARD // 100)] for s in sets]
+            ends = np.cumsum([0, *map(len, forward)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [rows["id"], rows["t"], pa.array(f), pa.array([len(s) for s in sets], pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(forward)))], ["id", "t", "f", "n", "h"])
+
+    return run
+
+
+def _members(words: int):
+    """The task: a row (f, x) for each shingle hash of each set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets, f in _sets(batches, words):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(f, [len(s) for s in sets])), pa.array(np.concatenate(sets))], ["f", "x"])
+
+    return run
 
 
 def merge_skip(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
@@ -164,8 +185,7 @@ def _ranked(docs: DataFrame, marked: DataFrame, words: int) -> DataFrame:
                     .groupBy("f", "n").agg(F.min(F.struct("t", "id")).alias("r")).select("f", "n", "r.*"), "likely")
     texts = docs.withColumn("t", F.xxhash64("text")).alias("d").join(
         chosen.alias("c"), (F.col("d.t") == F.col("c.t")) & F.col("d.id").eqNullSafe(F.col("c.id")), "left_semi")
-    whole = texts.select(_sets("text", words, True).alias("s")).select("s.f", F.explode("s.h").alias("x"))
-    ranked = _shared(whole).groupBy("f").agg(F.array_sort(F.collect_set(F.struct("df", "x"))).alias("h"))
+    ranked = _shared(texts.select(utf8("text").alias("text")).mapInArrow(_members(words), "f long, x long")).groupBy("f").agg(F.array_sort(F.collect_set(F.struct("df", "x"))).alias("h"))
     return stored(ranked.join(chosen.select("f", "n"), "f").where(f"size(h) >= {_NEEDED}")
                   .select("f", "n", F.col("h.x").alias("h")), "shared-shingles")
 
@@ -200,8 +220,9 @@ def overlapping(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     64-bit hashes are.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    marked = stored(docs.select("id", F.xxhash64("text").alias("t"), _sets("text", words, False).alias("s"))
-                    .select("id", "t", "s.*"), "shingles")
+    marked = stored(docs.select("id", F.xxhash64("text").alias("t"), utf8("text").alias("text"))
+                    .mapInArrow(_marked(words), f"id {docs.schema['id'].dataType.simpleString()}, t long, f long, n int, h array<long>"),
+                    "shingles")
     sets = _ranked(docs, marked.where("n > 0"), words)
     lists = stored(sets.select("f", F.explode(F.slice("h", 1, F.size("h") - F.expr(_NEEDED) + 1)).alias("x")), "rare-lists")
     heads = lists.groupBy("x").agg(F.min("f").alias("v"))
