@@ -40,7 +40,8 @@ from changeweave.llm.simhash import components
 SHARE = 85  # least Jaccard similarity of linked sets, in percent
 FORWARD = 7  # shingles put forward beyond those that a partner may lack, in percent
 ROWS = 500  # documents whose sets a task holds at a time
-BLOCK_SHINGLES = 200_000  # about so many shingles in a searched block
+BLOCK_SHINGLES = 500_000  # about so many shingles in a searched block
+GROUP = 1_000  # larger groups are spread over several blocks
 QUERIES = 20_000  # at most about so many documents look a block up in one task
 
 
@@ -191,22 +192,29 @@ def _ranked(docs: DataFrame, marked: DataFrame, words: int) -> DataFrame:
 
 
 def _searched(sets: DataFrame, lists: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links (u, v) between sets of different groups, by looking them up in blocks."""
-    grouped = sets.join(roots.withColumnsRenamed({"u": "f", "v": "c"}), "f", "left").withColumn("c", F.coalesce("c", "f"))
-    sizes = grouped.groupBy("c").agg(F.count("*").alias("s"))
+    """Links (u, v) between sets of different groups, by looking them up in blocks.
+
+    Who looks up where is settled on narrow rows; the sets then travel once. A group
+    shares a block unless it is too large for one.
+    """
+    grouped = sets.select("f").join(roots.withColumnsRenamed({"u": "f", "v": "c"}), "f", "left").withColumn("c", F.coalesce("c", "f"))
     blocks = max(1, (sets.agg(F.sum(F.size("h"))).first()[0] or 0) // BLOCK_SHINGLES)
-    grouped = stored(grouped.join(sizes, "c").withColumn("b", F.pmod(F.xxhash64("f"), F.lit(blocks)).cast("int")), "groups")
-    rank = F.struct("s", "c")
-    placed = lists.join(grouped.select("f", "b", rank.alias("r")), "f")
+    piece = F.pmod(F.xxhash64("f"), F.ceil(F.col("s") / GROUP))
+    grouped = stored(grouped.join(grouped.groupBy("c").agg(F.count("*").alias("s")), "c")
+                     .select("f", "c", "s", F.pmod(F.xxhash64("c", piece), F.lit(blocks)).cast("int").alias("b")), "groups")
+    placed = lists.join(grouped.select("f", "b", F.struct("s", "c").alias("r")), "f")
     there = placed.groupBy("x", "b").agg(F.max("r").alias("top"))
+    lowest = placed.groupBy("x").agg(F.min("r").alias("least"))
     sent = stored(placed.select("x", "f", "r").join(there, "x").where("r < top").select("f", "b").distinct(), "lookups")
+    # Only sets with a smaller group in one of their lists can be found.
+    wanted = stored(placed.join(lowest, "x").where("least < r").select("f").distinct(), "wanted")
     parts = sent.groupBy("b").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("parts"))
-    queries = (sent.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("f", F.lit(1)), "parts").cast("int"))
-               .select("f", F.col("b").alias("at"), "part").join(grouped.drop("b"), "f"))
-    index = (grouped.join(parts, "b").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("f", F.col("b").alias("at"), "part", *[F.col(c).alias(c) for c in ("n", "h", "c", "s")]))
-    return (index.groupBy("at", "part").cogroup(queries.groupBy("at", "part"))
-            .applyInPandas(_search, "u long, v long"))
+    queries = stored(sent.join(parts, "b").select("f", F.col("b").alias("at"), F.pmod(F.xxhash64("f", F.lit(1)), "parts").cast("int").alias("part"))
+                     .join(grouped.drop("b"), "f"), "queries")
+    index = stored(grouped.join(wanted, "f").join(parts, "b")
+                   .select("f", F.col("b").alias("at"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "c", "s"), "index")
+    whole = [side.join(sets.select(*[F.col(c).alias(c) for c in ("f", "n", "h")]), "f").groupBy("at", "part") for side in (index, queries)]
+    return whole[0].cogroup(whole[1]).applyInPandas(_search, "u long, v long")
 
 
 def overlapping(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4) -> DataFrame:
@@ -226,7 +234,8 @@ def overlapping(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     sets = _ranked(docs, marked.where("n > 0"), words)
     lists = stored(sets.select("f", F.explode(F.slice("h", 1, F.size("h") - F.expr(_NEEDED) + 1)).alias("x")), "rare-lists")
     heads = lists.groupBy("x").agg(F.min("f").alias("v"))
-    near = stored(_compared(lists.join(heads, "x").where("f != v").select(F.col("f").alias("u"), "v").distinct(), sets), "links")
+    pairs = stored(lists.join(heads, "x").where("f != v").select(F.col("f").alias("u"), "v").distinct(), "pairs")
+    near = stored(_compared(pairs, sets), "links")
     far = _searched(sets, lists, components(near))
     roots = components(near.union(far).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
     rooted = marked.join(roots.withColumnsRenamed({"u": "f", "v": "root"}), "f", "left").withColumn("root", F.coalesce("root", "f"))
