@@ -227,8 +227,40 @@ def test_language_model_is_normalised_and_counts_exactly(docs):
         w = texts[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(x in learn for x in w), n)
         assert np.isclose(r.base_score, sum(np.log10((learn[x] + 1) / (n + v + 1)) for x in w)) and r.score < 0
-    p, q, z = language_model.LogBilinear(np.full(9, 1 / 9)).log10_probability()
-    assert np.allclose((10.0 ** (p[:, None] + q[None] - z[:, :, None])).sum(2), 1, atol=1e-4)
+
+
+def trained_language_model(docs, **sizes):
+    words = language_model.vocabulary(language_model.word_counts(docs), **sizes)
+    return language_model.fit_language_model(docs, words, group_tokens=20_000)
+
+
+def test_probabilities_of_all_words_sum_to_one(docs):
+    model = trained_language_model(docs, own_class=4, endings=2)
+    probability, n = model.scorer(), len(model.words.count)
+    assert (np.diff(model.words.start) > 1).any()
+    for before in ([], [0], [n - 1, 1], [2, n - 1]):
+        last = [10 ** probability(np.array([*before, e], np.int32))[-1] for e in range(n)]
+        assert np.isclose(sum(last), 1, atol=1e-4)
+
+
+def test_the_language_model_does_not_depend_on_partitions(docs):
+    a, b = (trained_language_model(docs.repartition(n), known=8, own_class=3).rows for n in (1, 7))
+    assert np.allclose(a, b, atol=1e-5)
+
+
+def test_the_vocabulary_is_bounded_and_keeps_totals(spark):
+    rows = spark.createDataFrame([(bytearray(b"w%d" % i), 1 + i % 40) for i in range(500)], "word binary, n long")
+    words = language_model.vocabulary(rows, known=50, own_class=5, endings=3)
+    assert 0 < len(words.place) <= 51  # the end of a text is always known
+    assert words.count.sum() == rows.agg(F.sum("n")).first()[0]
+    assert words.types.sum() + (words.count[words.types == 0] > 0).sum() == 500
+
+
+def test_the_language_model_learns_word_order(spark):
+    texts = [(i, " ".join(random.Random(i).choices(["red fox", "blue whale", "green frog"], k=40))) for i in range(300)]
+    learnt = spark.createDataFrame(texts + [(1000, "red fox blue whale"), (1001, "fox red whale blue")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.scored(learnt, F.col("doc_id") < 1000).collect()}
+    assert score[1000] > score[1001] + 2
 
 
 def test_isotonic_knots_rise():
