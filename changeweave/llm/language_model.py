@@ -142,19 +142,22 @@ class LogBilinear:
 
     def _move(self, rows: np.ndarray, by: np.ndarray, rate: float) -> None:
         """Add up the steps of each row; rows that have moved much take smaller ones."""
-        at, nth, times = np.unique(rows, return_inverse=True, return_counts=True)
+        low = rows.min()
+        moved = np.bincount(rows - low) > 0
+        at, nth = np.flatnonzero(moved) + low, (np.cumsum(moved) - 1)[rows - low]
         step = np.stack([np.bincount(nth, c, len(at)) for c in by.T], 1).astype(np.float32)
         self.speed[at] += np.c_[np.square(step[:, :-1]).mean(1), np.square(step[:, -1])]
         step[:, :-1] /= np.sqrt(self.speed[at, :1])
         step[:, -1] /= np.sqrt(self.speed[at, 1])
         self.rows[at] += rate * step
-        self.used[at] += times
 
     def train(self, texts: list[np.ndarray], rng: np.random.Generator, noises: int = 100, word_noises: int = 2,
               rate: float = 0.1, batch: int = 4096) -> None:
         """One pass of noise-contrastive estimation over the places of texts."""
         a, b, c = (np.concatenate(x) for x in zip(*map(self.contexts, texts)))
-        e, order = np.concatenate(texts), rng.permutation(len(a))
+        e, order, n = np.concatenate(texts), rng.permutation(len(a)), self.classes
+        for rows in (a, n + b, 2 * n + b, 3 * n + c, 4 * n + e):
+            self.used += np.bincount(rows, minlength=len(self.rows))
         for i in range(0, len(e), batch):
             at = order[i:i + batch]
             self._train_classes(a[at], b[at], c[at], rng, noises, rate)
@@ -233,7 +236,7 @@ def fit_language_model(docs: DataFrame, words: Vocabulary, text: str = "text", k
 
     The start takes about ``first_rows`` documents of at most ``first_bytes``. A hash of key
     and text deals documents to groups of about ``group_tokens`` words, and orders them there.
-    A row of the model weighs as much in the average as its group has used it. The averages
+    A row of the model weighs as much in the average as its group's texts have used it. The averages
     are taken on the cluster; the model's size is bounded by that of the vocabulary.
     """
     model, tokens = LogBilinear(words), words.count.sum()
