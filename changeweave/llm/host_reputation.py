@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeweave.llm.common import table
+from changeweave.llm.common import stored, table
 
 #: (host and path, verdict). A rule holds for its host and all subdomains; the longest wins.
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -86,6 +86,7 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.64, suffixes: Ite
     """
     counts = (outcomes.groupBy("host").agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("n"))
               .withColumn("_at", registered(F.col("host"), suffixes)).select("host", "bad", "n", "_at.*"))
+    counts = stored(counts, "host-counts")  # every level reads them
     domains = _shrunk(counts, "domain", _shrunk(counts, "suffix", None, "suffix"), "suffix")
     mean, error = F.col("mean"), F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("strength") + 1))
     return _shrunk(counts, "host", domains, "domain").select(
