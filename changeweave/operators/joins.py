@@ -4,6 +4,9 @@
   key that comes before it on the timeline (an inner or left as-of join). It
   is computed with one keyed scan over the union of events and versions: no
   pairs of rows are ever formed, and hot keys are split (see ``scan``).
+* ``join_history``: the same for one table with few versions per key, such as
+  prices: an equality join with one sorted array of versions per key. The events
+  are not shuffled while the planner finds the arrays small enough to broadcast.
 * ``join_lookup``: foreign-key lookup in a current-state table. The planner
   broadcasts the table when its measured size is below the broadcast
   threshold (adaptive execution knows the real size of the aggregated
@@ -17,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, ORDER_NUM, Agg, running
+from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, ORDER_NUM, Agg, count_below, running
+from changeweave.session import stored
 
 TIMELINE = ["_eff", "_side", "partition", "offset"]
 
@@ -69,6 +73,29 @@ def join_as_of(events: DataFrame, event_key: Column, event_time: Column,
     return out.drop("_key", "_eff", "_side", *[f"_state_{n}" for n in names])
 
 
+def join_history(events: DataFrame, event_key: Column, event_time: Column, name: str, versions: DataFrame,
+                 versions_per_key: int = 10_000) -> DataFrame:
+    """Attach to each event the latest version of its key at or before it, as struct ``name``.
+
+    ``versions`` is as for ``join_as_of``; events without an earlier version are
+    left out. Each key's versions are kept in one sorted array, in which a binary
+    search finds the event's. If a key has more than ``versions_per_key``, arrays
+    would grow too large and ``join_as_of`` does the work. Events stay as many as they are there:
+    repeated rows (equal partition and offset) collapse to one.
+    """
+    place = ["effective_time", "partition", "offset"]
+    rows = stored(versions.select("key", *place, "state"), "versions")
+    if not rows.groupBy("key").count().where(F.col("count") > versions_per_key).isEmpty():
+        return join_as_of(events, event_key, event_time, [(name, rows)]).where(F.col(name).isNotNull())
+    history = stored(rows.groupBy("key").agg(F.array_sort(F.collect_list(F.struct(*place, "state"))).alias("_versions")), "histories")
+    times = F.col("_versions.effective_time")
+    # Versions at the event's own time come before it: count those less than the next microsecond.
+    last = count_below(times, event_time + F.expr("INTERVAL '0.000001' SECOND"), versions_per_key)
+    met = (events.join(history.withColumnRenamed("key", "_key"), event_key == F.col("_key"))
+           .withColumn(name, F.get("_versions", last - 1)["state"]).drop("_key", "_versions"))
+    return met.where(F.col(name).isNotNull()).dropDuplicates(["partition", "offset"])
+
+
 def join_lookup(events: DataFrame, table: DataFrame, event_key: Column,
                 how: str = "inner", table_key: str = "key", prefix: str = "") -> DataFrame:
     """Look each event's foreign key up in a current-state table.

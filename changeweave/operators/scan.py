@@ -13,8 +13,9 @@ log partition can hold a large share of all rows.
    per group and map task). Groups with more than ``rows_per_bucket`` rows are
    hot. Spark broadcasts this table only if it is small.
 2. Rows of a hot group get a bucket number from quantiles of the order
-   (``order_num``, a long that never decreases along the order), so each
-   bucket holds about ``rows_per_bucket`` rows. Other groups use one bucket.
+   (``order_num``, a long that never decreases along the order), so no bucket
+   holds many more than ``rows_per_bucket`` rows, however large the group is.
+   Quantiles are taken of hot groups alone. Other groups use one bucket.
 3. For hot groups only, a summary per (group, bucket) (max, sum or last
    value) is folded over the earlier buckets with a window partitioned by the
    group; that window sees at most a few rows per bucket.
@@ -33,8 +34,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeweave.session import stored
+
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-CUTS = 256  # at most so many buckets per hot group
 
 _B = "_scan_bucket"
 _S = "_scan_real"
@@ -56,19 +58,31 @@ class Agg:
 
 
 def hot_groups(df: DataFrame, group_cols: list[str], order_num: str,
-               rows_per_bucket: int) -> DataFrame:
+               rows_per_bucket: int) -> DataFrame | None:
     """Groups holding more than ``rows_per_bucket`` rows, with the cuts between their buckets.
 
     The cuts are approximate quantiles of the order, so buckets hold about
     equally many rows even where one row lies far off or many lie close together.
+    The largest group decides how fine the quantiles are. None if no group is hot.
     """
-    stats = df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(order_num, [i / CUTS for i in range(1, CUTS)], F.lit(20 * CUTS)).alias("_all"))
-    step = F.greatest(F.lit(1), F.floor(F.lit(CUTS * rows_per_bucket) / F.col("_n"))).cast("int")
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    hot = stored(sizes.where(F.col("_n") > rows_per_bucket), "hot-groups")
+    largest = hot.agg(F.max("_n")).first()[0]
+    if largest is None:
+        return None
+    n = -(-largest // rows_per_bucket)
+    quantiles = F.percentile_approx(order_num, [i / n for i in range(1, n)], F.lit(20 * n))
+    step = F.greatest(F.lit(1), F.floor(F.lit(n * rows_per_bucket) / F.col("_n"))).cast("int")
     cuts = F.filter("_all", lambda x, i: (i + 1) % step == 0)
-    return (stats.where(F.col("_n") > F.lit(rows_per_bucket))
-            .select(*group_cols, F.array_distinct(cuts).alias("_cuts")))
+    return stored(df.join(hot, group_cols).groupBy(*group_cols, "_n").agg(quantiles.alias("_all"))
+                  .select(*group_cols, F.array_distinct(cuts).alias("_cuts")), "hot-group-cuts")
+
+
+def count_below(values: Column, x: Column, up_to: int = 1 << 24) -> Column:
+    """How many entries of the sorted array ``values`` (``up_to`` at most) are less than ``x``, by binary search."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(up_to.bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.get(values, found + step - 1) < x, found + step).otherwise(found))
 
 
 def _summary(a: Agg, order_cols: list[Column]) -> Column:
@@ -120,11 +134,10 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
         detect_sample, sample_fraction = base, 1.0
     threshold = max(1, int(rows_per_bucket * sample_fraction))
     hot = hot_groups(detect_sample, group_cols, _ON, threshold)
-    if hot.isEmpty():
+    if hot is None:
         rows = base.withColumn(_B, F.lit(None).cast("long")).withColumn(_S, F.lit(1))
         return _finish(rows, group_cols, order, aggs, drop_copies_on)
-    bucket = F.when(F.col("_cuts").isNotNull(),
-                    F.size(F.filter("_cuts", lambda x: x < F.col(_ON))).cast("long"))
+    bucket = F.when(F.col("_cuts").isNotNull(), count_below(F.col("_cuts"), F.col(_ON)).cast("long"))
     rows = (base.join(hot, on=group_cols, how="left")
             .withColumn(_B, bucket).drop("_cuts")
             .withColumn(_S, F.lit(1)))

@@ -111,6 +111,19 @@ def reject_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return rej.join(totals, "topic", "inner").select("topic", "reason", "rejected", "total")
 
 
+def reject_examples(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """At most ``k`` rejected records per log and reason, to look at before repairing the rest.
+
+    They are those with the smallest hash of their position, so every run over the
+    same records shows the same ones. Each task keeps its own ``k`` first, so
+    a frequent reason doesn't gather in one task.
+    """
+    by_hash = Window.partitionBy("topic", "reason").orderBy(F.xxhash64(*RECORD_ID), *RECORD_ID)
+    return (rejected_records(spark, data_dir).withColumn("example", F.row_number().over(by_hash))
+            .where(F.col("example") <= k)
+            .select("topic", "reason", "example", "partition", "offset", "timestamp", "key", "value"))
+
+
 def payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields that each log really holds, by type, and whether its decoder knows them.
 

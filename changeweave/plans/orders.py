@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from changeweave.functions.render import notification_text
 from changeweave.functions.text import canonical_name_col
-from changeweave.operators.joins import join_as_of, join_lookup, join_within
+from changeweave.operators.joins import join_as_of, join_history, join_lookup, join_within
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET
 from changeweave.operators.transforms import tap
 from changeweave.plans import inputs as I
@@ -229,15 +229,14 @@ def orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_item_as_of(spark: SparkSession, data_dir: str,
-                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                           versions_per_key: int = 10_000) -> DataFrame:
     """Orders priced with the item version current when they happened."""
     o = I.orders(spark, data_dir, dedupe=False)
     iv = I.item_versions(spark, data_dir, rows_per_bucket)
     iv = iv.withColumn("state", F.struct("deleted", "description", "price",
                                          F.col("offset").alias("item_offset")))
-    at = join_as_of(o, F.col("item_id").cast("string"), F.col("timestamp"), [("item", iv)],
-                    rows_per_bucket=rows_per_bucket,
-                    row_bound=I.row_bound(spark, data_dir, ORDER_LOG, ITEM_LOG))
+    at = join_history(o, F.col("item_id").cast("string"), F.col("timestamp"), "item", iv, versions_per_key)
     return at.where(_live("item")).select(
         "partition", "offset", "id", "customer_id", "item_id",
         F.col("item.description").alias("description"), F.col("item.price").alias("price"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock for day/hour bucketing, adaptive
 # execution for runtime re-planning (broadcast of small build sides after their
@@ -48,3 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor never repeats the work before them, and the planner knows their size.
+    """
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
