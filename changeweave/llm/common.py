@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeweave.session import new_location
+from changeweave.session import stored
+
+__all__ = ["packed", "remainder", "sample", "stored", "table", "unpacked", "utf8"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def packed(df: DataFrame, *columns: Column) -> DataFrame:
+    """All columns of ``df`` in one named ``_row`` beside ``columns``, so that no working name can clash with theirs."""
+    return df.select(F.struct(*df.columns).alias("_row"), *columns)
+
 
-    Later steps then start from files that every executor can read, so a lost
-    executor never repeats the work before them.
-    """
-    path = new_location(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def unpacked(df: DataFrame, names: list[str], *added: str) -> DataFrame:
+    """The packed columns ``names`` followed by the columns ``added``, which replace any of the same name."""
+    return df.select(*(F.col("_row").getField(c).alias(c) for c in names if c not in added), *added)
 
 
 def remainder(key: str, n: int) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeweave.llm.common import stored, table
+from changeweave.llm.common import packed, stored, table, unpacked
 
 #: Where a sentence ends within a line; initials and numbers of one digit don't end one.
 ENDS = r"""(?<=[\p{L}\p{N}]{2}[.!?\u2026]["'\u201d\u2019)]{0,1} )(?=[^ ])|(?<=[\u3002\uff01\uff1f])(?=.)"""
@@ -54,30 +54,37 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", se
     """``docs`` with later copies of repeated windows cut from ``text``; adds n_lines and n_removed.
 
     n_removed counts the lines that lost all or part of their text. Occurrences are
-    ordered by key and position; the first stays whole. Null texts (0 lines) stay
-    as they are. Rows that repeat a key are treated alike; a row without a key is
-    left alone. Columns named n_lines and n_removed are replaced.
+    ordered by key and position; where a later one overlaps the first, only what lies
+    beyond the first is cut. Null texts (0 lines) stay as they are. Rows that repeat a
+    key are treated alike; a row without a key is left alone. Columns named n_lines and
+    n_removed are replaced.
 
-    A very frequent window is counted before the shuffle, and the join that finds
-    its occurrences can be split at run time.
+    A window that holds over a thousandth of all occurrences would gather in one task
+    of the join. There are less than a thousand such windows, so they are broadcast.
     """
     seen = stored(sentence_windows(docs.where(F.col(key).isNotNull()), key, text, sentences), "windows")
     first = (seen.groupBy("a", "b").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    covered = (seen.join(first, ["a", "b"]).where(F.struct("id", "pos") > F.col("first"))
-               .groupBy(F.col("id").alias(key)).agg(F.collect_set(F.struct("pos", "size")).alias("_at")))
-    found = F.col("_at").isNotNull() & F.col(text).isNotNull()
-    places = F.array_distinct(F.flatten(F.transform("_at", lambda r: F.sequence(r["pos"], r["pos"] + r["size"] - 1))))
+             .where("n > 1"))
+    frequent = F.broadcast(first.where(F.col("n") * 1000 > seen.count()))
+    repeats = seen.join(frequent, ["a", "b"]).unionByName(
+        seen.join(frequent, ["a", "b"], "left_anti").join(first, ["a", "b"]))
+    begin = F.when(F.col("id") == F.col("first.id"), F.greatest("pos", F.col("first.pos") + F.col("size"))).otherwise(F.col("pos"))
+    covered = (repeats.where(F.struct("id", "pos") > F.col("first"))
+               .groupBy(F.col("id").alias("_id"))
+               .agg(F.collect_set(F.struct(begin.alias("start"), (F.col("pos") + F.col("size")).alias("end"))).alias("_at")))
+    rows = packed(docs, F.col(key).alias("_key"), F.col(text).alias("_text")).join(covered, F.col("_key") == F.col("_id"), "left")
+    found = F.col("_at").isNotNull() & F.col("_text").isNotNull()
+    places = F.array_distinct(F.flatten(F.transform("_at", lambda r: F.sequence(r["start"], r["end"] - 1))))
     line = lambda p: F.get("_s", p)["line"]
     joined = F.transform("_kept", lambda p, i: F.concat(
         F.when((i > 0) & (line(p) != line(F.get("_kept", i - 1))), "\n").otherwise(""), F.get("_s", p)["s"]))
-    return (docs.join(covered, key, "left")
-            .withColumns({"_s": F.when(found, sentences_of(text)), "_gone": F.when(found, places)})
-            .withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_s") - 1), "_gone"))
-            .withColumn("n_lines", F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(F.col(text), "\n"))))
-            .withColumn("n_removed", F.when(found, F.size(F.array_distinct(F.transform("_gone", line)))).otherwise(0))
-            .withColumn(text, F.when(found, F.array_join(joined, "")).otherwise(F.col(text)))
-            .drop("_at", "_s", "_gone", "_kept"))
+    cut = (rows.withColumns({"_s": F.when(found, sentences_of("_text")), "_gone": F.when(found, places)})
+           .withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_s") - 1), "_gone"))
+           .withColumn("n_lines", F.when(F.col("_text").isNull(), 0).otherwise(F.size(F.split("_text", "\n"))))
+           .withColumn("n_removed", F.when(found, F.size(F.array_distinct(F.transform("_gone", line)))).otherwise(0))
+           .withColumn("_text", F.when(found, F.array_join(joined, "")).otherwise(F.col("_text")))
+           .withColumn("_row", F.col("_row").withField(f"`{text}`", F.col("_text"))))
+    return unpacked(cut, docs.columns, "n_lines", "n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

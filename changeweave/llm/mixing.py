@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from changeweave.llm.common import sample, stored, table, utf8
+from changeweave.llm.common import packed, sample, stored, table, unpacked, utf8
 
 #: Wanted share of all tokens for each language.
 LANGUAGE_WEIGHTS = {"de": 0.2, "en": 0.5, "es": 0.1, "fr": 0.2}
@@ -79,55 +79,71 @@ def _rate(pull: np.ndarray, least: float):
 
 
 def fit_pull(rows: DataFrame, weights: list[float], total: float | None = None, least: float = 0.0,
-             steps: int = 25, tolerance: float = 1e-4) -> np.ndarray:
-    """Projected gradient for the rates of (n_tokens, posterior) rows: one number per domain.
+             steps: int = 100, tolerance: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Projected gradient for the rates of (n_tokens, posterior) rows: one number per domain, and the gap left.
 
     The gradient of the squared gap is the same combination of domains for every
     document, so only its sum over the steps is kept; each step projects the rates
     onto ``least`` or more and sums the domains' tokens in one pass. Steps are
-    scaled by the curvature over all documents, which no projection exceeds, so the
-    gap never grows. ``total`` is the wanted number of tokens; by default the least
-    with which no domain shrinks. A domain without tokens can't be filled; the others meet their targets.
+    scaled by the curvature over the documents that the projection leaves free.
+
+    ``total`` is the wanted number of tokens. By default it is the least with which no
+    domain shrinks, and it rises while a domain holds more than its share. A domain
+    without tokens can't be filled; the others meet their targets. The gap is
+    the greatest distance from a target as a share of ``total``. The search ends when it is within
+    ``tolerance`` or hasn't shrunk for five steps, which happens if no rates meet the targets; the best rates found count.
     """
-    n, share = len(weights), np.array(weights) / sum(weights)
+    n, share, free = len(weights), np.array(weights) / sum(weights), total is None
     pull, p = np.zeros(n), [F.get("posterior", F.lit(i)) for i in range(n)]
+    best, since = (pull.copy(), np.inf), 0
     for _ in range(steps):
         rate, tokens = _rate(pull, least), F.col("n_tokens")
-        sums = rows.agg(*(F.sum(rate * tokens * a) for a in p), *(F.sum(tokens * a * b) for a in p for b in p)).first()
+        moving = F.when(rate > least, tokens).otherwise(0.001 * tokens) if pull.any() else tokens
+        sums = rows.agg(*(F.sum(rate * tokens * a) for a in p), *(F.sum(moving * a * b) for a in p for b in p)).first()
         if sums[0] is None:
-            break
+            return pull, 0.0
         have, curve = np.array(sums[:n]), np.array(sums[n:]).reshape(n, n)
-        if total is None:
-            total = (have[have > 0] / share[have > 0]).max()
+        if free:
+            total = max(total or 0, (have[have > 0] / share[have > 0]).max())
         gap = total * share - have
         gap[have <= 1e-9 * have.sum()] = 0
-        if np.abs(gap).max() <= tolerance * total:
+        left = float(np.abs(gap).max() / total)
+        since = 0 if left < 0.99 * best[1] else since + 1
+        if left < best[1]:
+            best = pull.copy(), left
+        if left <= tolerance or since == 5:
             break
         pull += np.linalg.lstsq(curve, gap, rcond=1e-9)[0]
-    return pull
+    return best
 
 
 def mixing_rates(docs: DataFrame, weights: dict[str, float], domain: str = "lang", key: str = "doc_id",
                  text: str = "text", total: float | None = None, least: float = 0.0) -> DataFrame:
-    """Add n_tokens, posterior, rate and copies to every document.
+    """Add n_tokens, posterior, rate, copies and target_gap to every document.
 
     ``copies`` is the rate rounded up or down by a hash of the key, so that its
-    expectation is the rate. Columns of these names are replaced, others kept;
-    null texts count as empty; rows that repeat a key get the same copies.
+    expectation is the rate. ``target_gap`` is the same for all: how far the expected mix is from
+    its worst-met target, as a share of all tokens. Columns of these names are replaced, others kept;
+    null texts count as empty; rows that repeat a key get the same copies, and so do rows without one.
     """
     domains = sorted(weights)
     model = fit_domains(docs, domains, domain, key, text)
     rows = stored(described(docs.select(F.col(text).alias("text")), model).select("n_tokens", "posterior"), "posteriors")
-    pull = fit_pull(rows, [weights[d] for d in domains], total, least)
-    chance = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
-    return (described(docs, model, text).withColumn("rate", _rate(pull, least))
-            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")))
+    pull, gap = fit_pull(rows, [weights[d] for d in domains], total, least)
+    chance = F.pmod(F.xxhash64("_key", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
+    rated = (described(packed(docs, F.col(key).alias("_key"), F.col(text).alias("_text")), model, "_text")
+             .withColumn("rate", _rate(pull, least))
+             .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).withColumn("target_gap", F.lit(gap)))
+    return unpacked(rated, docs.columns, "n_tokens", "posterior", "rate", "copies", "target_gap")
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] = LANGUAGE_WEIGHTS) -> DataFrame:
-    """The mix itself: each document as often as its copies say, at least once, with its own columns."""
-    rated = mixing_rates(docs.withColumn("_row", F.struct(*docs.columns)), weights, least=1.0)
-    return rated.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")
+    """The mix itself: each document as often as its copies say, at least once, with its own columns.
+
+    Repeated rows are repeated each; an empty table stays empty.
+    """
+    rated = mixing_rates(docs.select("doc_id", "text", "lang", F.struct(*docs.columns).alias("row")), weights, least=1.0)
+    return rated.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

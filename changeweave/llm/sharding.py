@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeweave.llm.common import table
+from changeweave.llm.common import packed, table, unpacked
 
 
 def fits(total: list[int], capacity: int, shards: int) -> list[int] | None:
@@ -64,9 +64,10 @@ def sharded(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str =
     grows with the table.
     """
     whole = F.coalesce(F.col(text), F.lit("")).cast("string")
-    docs = (docs.withColumn("size", F.octet_length(whole).cast("long") + 8)
-            .withColumn("text_crc32", F.crc32(whole.cast("binary")))
-            .withColumn("_group", F.pmod(F.xxhash64(whole), F.lit(groups)).cast("int")))
+    names = docs.columns
+    docs = packed(docs, F.col(key).alias("_key"), (F.octet_length(whole).cast("long") + 8).alias("size"),
+                  F.crc32(whole.cast("binary")).alias("text_crc32"),
+                  F.pmod(F.xxhash64(whole), F.lit(groups)).cast("int").alias("_group"))
     sizes = dict(docs.groupBy("_group").agg(F.sum("size")).collect())
     even = sum(sizes.values()) / shards
     large = sorted(g for g, n in sizes.items() if n > even)
@@ -81,15 +82,15 @@ def sharded(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str =
     for g in large:
         shard = F.when(F.col("_group") == g, shard_of[g]).otherwise(shard)
     docs = (docs.withColumn("shard", shard)
-            .withColumn("_lane", F.pmod(F.xxhash64(key, "text_crc32", "size"), F.lit(lanes)).cast("int")))
+            .withColumn("_lane", F.pmod(F.xxhash64("_key", "text_crc32", "size"), F.lit(lanes)).cast("int")))
     counts = docs.groupBy("shard", "_lane").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("shard").orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
     first = counts.select("shard", "_lane", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    in_lane = Window.partitionBy("shard", "_lane").orderBy(key, "text_crc32")
-    return (docs.withColumn("_nth", F.row_number().over(in_lane) - 1)
-            .join(F.broadcast(first), ["shard", "_lane"])
-            .withColumn("slot", F.col("_first") + F.col("_nth"))
-            .drop("_group", "_lane", "_first", "_nth"))
+    in_lane = Window.partitionBy("shard", "_lane").orderBy("_key", "text_crc32")
+    numbered = (docs.withColumn("_nth", F.row_number().over(in_lane) - 1)
+                .join(F.broadcast(first), ["shard", "_lane"])
+                .withColumn("slot", F.col("_first") + F.col("_nth")))
+    return unpacked(numbered, names, "size", "text_crc32", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

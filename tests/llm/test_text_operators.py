@@ -94,6 +94,33 @@ def test_contamination_matches_a_plain_search(spark, docs):
             assert (r.matches.n_words, r.matches.n_hit, r.matches["items"]) == (len(w), len(hit), sorted(found))
 
 
+def test_the_longest_match_lies_in_one_item(spark):
+    w = lambda c, n: [f"{c}{i}" for i in range(n)]
+    a, b = w("a", 20), w("b", 30)
+    bench = spark.createDataFrame([("a", " ".join(a)), ("b", " ".join(b)), ("same", "x " * 40), ("short", "red tree")],
+                                  "item_id string, text string")
+    texts = ["p q " + " ".join(a[2:17] + b[5:23]) + " red tree", "x " * 25, "a red tree", "none", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for block in (1, 10**6):
+        got = {r.doc_id: r.matches for r in contamination.benchmark_matches(docs, bench, block_bytes=block).collect()}
+        assert [(got[i].longest, got[i].longest_at, got[i].longest_item) for i in range(4)] == [
+            (18, 17, "b"), (25, 0, "same"), (2, 1, "short"), (0, 0, "")]
+        assert got[0].n_hit == 35 and got[0].spans == [2, 37] and got[4].n_words == 0
+
+
+def test_working_names_do_not_clash_with_columns(spark, docs):
+    names = ["_matches", "matches", "_group", "_lane", "_first", "_nth", "_at", "_s", "_gone", "_kept", "_d", "_key", "_text", "row"]
+    more = docs.select("*", *(F.lit(n).alias(n) for n in names))
+    bench = spark.createDataFrame([("a", docs.where("doc_id = 5").first().text)], "item_id string, text string")
+    clean = contamination.decontaminate(more, bench)
+    ids = {r.doc_id for r in clean.collect()}
+    assert 5 not in ids and 43 not in ids and {0, 40, 41, None} <= ids
+    for result in (clean, sharding.sharded(more), line_windows.without_repeats(more),
+                   mixing.mixing_rates(more, {"en": 1.0, "fr": 1.0}), mixing.mixed(more, {"en": 1.0, "fr": 1.0})):
+        assert set(more.columns) - {"shard"} <= set(result.columns)
+        assert all(r[n] == n for r in result.limit(5).collect() for n in names)
+
+
 def test_shards_keep_equal_texts_together_and_number_rows(docs):
     got = sharding.sharded(docs, shards=5).collect()
     assert len(got) == docs.count()
@@ -144,6 +171,13 @@ def test_later_copies_of_long_passages_go_whatever_their_lines(spark):
     assert [got[i] for i in (3, 4, 5)] == [("", 1), ("", 1), ("New one. \nMiddle part. \nLast one.", 3)]
 
 
+def test_the_first_of_overlapping_copies_stays_whole(spark):
+    rows = spark.createDataFrame([(0, "Same old line.\n" * 4 + "Same old line."), (1, "Same old line.\n" * 3 + "Another one.")],
+                                 "doc_id int, text string")
+    got = {r.doc_id: r.text for r in line_windows.without_repeats(rows).collect()}
+    assert got == {0: "Same old line.\n" * 2 + "Same old line.", 1: "Another one."}
+
+
 def test_fingerprints_agree_as_often_as_texts_are_alike(spark, docs):
     a, b = "a a a b b c d e f g", "a b b b c d x y z g"
     pairs = spark.createDataFrame([(0, a), (1, b), (2, a), (3, ""), (4, None)], "k int, t string")
@@ -166,10 +200,21 @@ def test_rates_meet_the_targets(spark):
     rng = np.random.default_rng(2)
     p = rng.dirichlet([0.3, 0.3, 0.3], 300)
     rows = spark.createDataFrame([(int(n), x.tolist()) for n, x in zip(rng.integers(1, 99, 300), p)], "n_tokens long, posterior array<double>")
-    pull = mixing.fit_pull(rows, [0.5, 0.3, 0.2], total=9_000.0)
+    pull, gap = mixing.fit_pull(rows, [0.5, 0.3, 0.2], total=9_000.0)
     got = rows.select("n_tokens", "posterior", mixing._rate(pull, 0.0).alias("r")).toPandas()
     sums = (np.stack(got.posterior) * (got.n_tokens * got.r).to_numpy()[:, None]).sum(0)
-    assert np.allclose(sums, [4_500, 2_700, 1_800], rtol=0.01) and got.r.min() >= 0
+    assert np.allclose(sums, [4_500, 2_700, 1_800], rtol=0.01) and got.r.min() >= 0 and gap <= 1e-4
+    # With no rate below one, the total rises until the shares fit.
+    pull, gap = mixing.fit_pull(rows, [0.5, 0.3, 0.2], least=1.0)
+    r = np.maximum(1, 1 + np.stack(got.posterior) @ pull)
+    sums = (np.stack(got.posterior) * (got.n_tokens * r).to_numpy()[:, None]).sum(0)
+    assert gap <= 1e-4 and np.allclose(sums / sums.sum(), [0.5, 0.3, 0.2], atol=1e-3)
+
+
+def test_shares_that_no_rates_can_reach_leave_a_gap(spark):
+    rows = spark.createDataFrame([(10, [0.5, 0.5])] * 4, "n_tokens long, posterior array<double>")
+    _, gap = mixing.fit_pull(rows, [0.9, 0.1], least=1.0)
+    assert gap > 0.1
 
 
 def test_hosts_are_shrunk_and_rules_win(spark):
@@ -199,6 +244,19 @@ def test_classifiers_score_every_row(docs, labels):
     assert len(q) == len(t) == docs.count() and all(0 <= r.s <= 1 for r in q + t)
 
 
+def test_quality_is_told_apart_on_held_out_texts(spark):
+    rng = random.Random(6)  # made up: good texts are sentences, bad ones strings of digits and signs
+    good = lambda: ". ".join(" ".join(rng.choices("the river runs past old stone houses and trees".split(), k=9)).capitalize() for _ in range(6)) + "."
+    bad = lambda: " ".join("".join(rng.choices("0123456789#|$%", k=7)) for _ in range(50))
+    rows = spark.createDataFrame([(i, good() if i % 2 else bad()) for i in range(300)], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    score = quality.quality_score(quality.trained(rows, marks))
+    right = [(r.s >= 0.5) == bool(r.doc_id % 2) for r in rows.where("doc_id >= 200").select("doc_id", score.alias("s")).collect()]
+    assert len(right) == 100 and sum(right) >= 95
+    kept = quality.good_documents(rows, marks)
+    assert kept.columns == rows.columns and {r.doc_id % 2 for r in kept.where("doc_id >= 200").collect()} == {1}
+
+
 def test_toxicity_tolerates_inserted_characters():
     rng, clean = random.Random(3), "table water green seven light paper north quiet".split()
     text = lambda bad: " ".join([*rng.choices(clean, k=12), *([rng.choice(["blorgface", "snivelwart"])] if bad else [])]).encode()
