@@ -18,9 +18,9 @@ ENDS = r"""(?<=[\p{L}\p{N}]{2}[.!?\u2026]["'\u201d\u2019)]{0,1} )(?=[^ ])|(?<=[\
 LONG = 50  # words; a passage of more is found even if it has fewer sentences than a window
 
 
-def sentences_of(text: str) -> Column:
+def sentences_of(text: Column) -> Column:
     """(line, s) of every sentence, each with the space after it."""
-    return F.flatten(F.transform(F.split(F.col(text), "\n"), lambda l, i: F.transform(
+    return F.flatten(F.transform(F.split(text, "\n"), lambda l, i: F.transform(
         F.split(l, ENDS), lambda s: F.struct(i.alias("line"), s.alias("s")))))
 
 
@@ -31,7 +31,7 @@ def sentence_windows(docs: DataFrame, key: str, text: str, sentences: int) -> Da
     Space after a sentence doesn't count.
     """
     split = (docs.where(F.col(text).isNotNull())
-             .select(F.col(key).alias("id"), F.transform(sentences_of(text), lambda x: F.rtrim(x["s"])).alias("s"))
+             .select(F.col(key).alias("id"), F.transform(sentences_of(F.col(text)), lambda x: F.rtrim(x["s"])).alias("s"))
              .select("id", "s", F.size("s").alias("n"),
                      F.transform("s", lambda x: F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words")))
 
@@ -72,18 +72,18 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", se
     covered = (repeats.where(F.struct("id", "pos") > F.col("first"))
                .groupBy(F.col("id").alias("_id"))
                .agg(F.collect_set(F.struct(begin.alias("start"), (F.col("pos") + F.col("size")).alias("end"))).alias("_at")))
-    rows = packed(docs, F.col(key).alias("_key"), F.col(text).alias("_text")).join(covered, F.col("_key") == F.col("_id"), "left")
-    found = F.col("_at").isNotNull() & F.col("_text").isNotNull()
+    rows = packed(docs, F.col(key).alias("_key")).join(covered, F.col("_key") == F.col("_id"), "left")
+    whole = F.col("_row").getField(text)
+    found = F.col("_at").isNotNull() & whole.isNotNull()
     places = F.array_distinct(F.flatten(F.transform("_at", lambda r: F.sequence(r["start"], r["end"] - 1))))
     line = lambda p: F.get("_s", p)["line"]
     joined = F.transform("_kept", lambda p, i: F.concat(
         F.when((i > 0) & (line(p) != line(F.get("_kept", i - 1))), "\n").otherwise(""), F.get("_s", p)["s"]))
-    cut = (rows.withColumns({"_s": F.when(found, sentences_of("_text")), "_gone": F.when(found, places)})
+    cut = (rows.withColumns({"_s": F.when(found, sentences_of(whole)), "_gone": F.when(found, places)})
            .withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_s") - 1), "_gone"))
-           .withColumn("n_lines", F.when(F.col("_text").isNull(), 0).otherwise(F.size(F.split("_text", "\n"))))
+           .withColumn("n_lines", F.when(whole.isNull(), 0).otherwise(F.size(F.split(whole, "\n"))))
            .withColumn("n_removed", F.when(found, F.size(F.array_distinct(F.transform("_gone", line)))).otherwise(0))
-           .withColumn("_text", F.when(found, F.array_join(joined, "")).otherwise(F.col("_text")))
-           .withColumn("_row", F.col("_row").withField(f"`{text}`", F.col("_text"))))
+           .withColumn("_row", F.col("_row").withField(f"`{text}`", F.when(found, F.array_join(joined, "")).otherwise(whole))))
     return unpacked(cut, docs.columns, "n_lines", "n_removed")
 
 
