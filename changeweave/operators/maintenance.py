@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, running
-from changeweave.sources.logs import ENVELOPE_COLUMNS, RECORD_ID
+from changeweave.sources.logs import ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID, write_log
 
 
 def record_size(key: str = "key", value: str = "value"):
@@ -30,6 +30,36 @@ def compact(log: DataFrame) -> DataFrame:
     return kept.unionByName(loose)
 
 
+def read_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """The records of a compacted log that is kept as ``files`` (name: path)."""
+    if not files:
+        return spark.createDataFrame([], ENVELOPE)
+    return spark.read.schema(ENVELOPE).parquet(*files.values())
+
+
+def fold_segment(files: dict[str, str], segment: DataFrame, folder: str) -> dict[str, str]:
+    """Fold new records into a compacted log kept as ``files``; returns the files of the new version.
+
+    Only files that hold a key of the segment are read whole and replaced by new
+    ones in ``folder``; the others are part of the new version as they are. Nothing is removed,
+    so the previous version stays readable. Each file holds a range of keys, so
+    records of new or neighbouring keys touch few files.
+
+    A record without a key is kept once per segment: all copies of a record carry
+    one timestamp, so segments cut by time never share one.
+    """
+    spark, place = segment.sparkSession, ["topic", "partition", "key"]
+    old = read_files(spark, files)
+    touched = set()
+    if files:
+        homes = old.select(*place, F.col("_metadata.file_name").alias("_file")).join(segment.select(*place), place, "left_semi")
+        touched = {r[0] for r in homes.select("_file").distinct().collect()}
+    replaced = read_files(spark, {name: path for name, path in files.items() if name in touched})
+    write_log(compact(replaced.unionByName(segment.select(*ENVELOPE_COLUMNS))).repartitionByRange(*place), folder)
+    names = spark.read.schema(ENVELOPE).parquet(folder).select("_metadata.file_name").distinct().collect()
+    return {n: path for n, path in files.items() if n not in touched} | {r[0]: f"{folder}/{r[0]}" for r in names}
+
+
 def retain_time(log: DataFrame, as_of: str, horizon: str) -> DataFrame:
     """Rows with timestamp >= as_of - horizon (an interval such as '7 days')."""
     cut = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {horizon}")

@@ -341,21 +341,20 @@ def incremental_compaction(spark: SparkSession, data_dir: str, log: str = ADDRES
                            ) -> DataFrame:
     """Fold successive time segments of a changelog into a compacted log.
 
-    Each round compacts the previous version together with the next segment
-    and writes a new version; the previous version stays readable.
+    Each fold rewrites only the files that hold a key of its segment. The
+    result is a new version; the previous one stays readable.
     """
     raw = read_log(spark, data_dir, log)
     bounds = [None, *cuts, None]
-    current = None
+    files = {}
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         seg = raw
         if lo is not None:
             seg = seg.where(F.col("timestamp") >= F.lit(lo).cast("timestamp"))
         if hi is not None:
             seg = seg.where(F.col("timestamp") < F.lit(hi).cast("timestamp"))
-        merged = seg if current is None else current.unionByName(seg)
-        current = _rewrite(spark, M.compact(merged), f"compacted-{log}")
-    return current
+        files = M.fold_segment(files, seg, new_location(spark, f"compacted-{log}"))
+    return M.read_files(spark, files)
 
 
 def retention_by_time(spark: SparkSession, data_dir: str, log: str = ORDER_LOG,

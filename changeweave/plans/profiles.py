@@ -166,13 +166,14 @@ def city_moves(spark: SparkSession, data_dir: str,
 def customers_in_city(spark: SparkSession, data_dir: str, city: str = "Itaperuna Nova") -> DataFrame:
     """Current customers whose address is in ``city`` (compared canonically).
 
-    The address changelog is filtered as a changelog: a version elsewhere
-    becomes a tombstone, so a customer who moves away drops out.
+    The newest version of each customer's address is filtered as a changelog: one elsewhere
+    becomes a tombstone, so a customer who moves away drops out. Only these
+    newest versions are compared, one per customer.
     """
     target = canonical_name(city)
-    versions = I.addresses(spark, data_dir, dedupe=False)
-    inside = filter_changelog(versions, canonical_name_col(F.col("city")) == F.lit(target))
-    return snapshot(inside).select("key", "id", "city", "offset")
+    newest = latest_per_key(I.addresses(spark, data_dir, dedupe=False))
+    inside = filter_changelog(newest, canonical_name_col(F.col("city")) == F.lit(target))
+    return inside.where(~F.col("deleted")).select("key", "id", "city", "offset")
 
 
 def _as_of(versions: DataFrame, moment: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import collections
 import json
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from changeweave.operators import records as R
 from changeweave.operators.tables import snapshot
 from changeweave.plans import items as IT
 from changeweave.plans import logs as L
-from changeweave.sources.logs import read_log
+from changeweave.sources.logs import ENVELOPE, read_log
 
 
 def _snap(spark, log_df, spec):
@@ -43,6 +44,23 @@ def test_incremental_compaction_equals_full(spark, odd):
         assert sorted(map(tuple, inc.select("partition", "offset").collect())) == full
 
 
+def test_folding_a_segment_leaves_files_of_other_keys_alone(spark, scratch):
+    def segment(keys, first):
+        return spark.createDataFrame(
+            [("T", 0, first + i, datetime(2026, 3, 1), k, f"v{first + i}", None) for i, k in enumerate(keys)], ENVELOPE)
+
+    parts = [segment(["a", "b", "a", None], 0), segment(["x", "y"], 10), segment(["y", None, "z"], 20), segment([], 30)]
+    versions = [{}]
+    for i, part in enumerate(parts):
+        versions.append(M.fold_segment(versions[-1], part, f"{scratch}/fold-{i}"))
+    _, first, second, third, last = versions
+    assert first.items() <= second.items() and first.items() <= third.items() and last == third
+    whole = parts[0].union(parts[1]).union(parts[2])
+    offsets = lambda df: sorted(r.offset for r in df.collect())
+    assert offsets(M.read_files(spark, last)) == offsets(M.compact(whole)) == [1, 2, 3, 10, 20, 21, 22]
+    assert offsets(M.read_files(spark, second)) == [1, 2, 3, 10, 11]  # still readable
+
+
 def test_split_partitions_give_the_same_scans(spark, odd):
     a = sorted(map(tuple, L.late_records(spark, odd).collect()))
     b = sorted(map(tuple, L.late_records(spark, odd, rows_per_bucket=5).collect()))
