@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from changeweave.operators.tables import effective_time
 from changeweave.sources.logs import RECORD_ID
-from changeweave.streaming.runner import complete, version_path, write_batch
+from changeweave.streaming.runner import batch_path, complete, version_path, write_batch
 
 FOLD_AFTER = 32  # micro-batches whose changes are merged into a new base
 Merge = Callable[[DataFrame], DataFrame]
 
-SEEN = "topic string, partition int, block long, bits binary"
+SEEN = "topic string, partition int, block long, words array<long>, bits binary"
 VERSIONS = ("side int, key string, offset long, partition int, deleted boolean, timestamp timestamp, "
             "id long, name string, email string, city string")
 CONTACT, ADDRESS = 0, 1
@@ -45,29 +45,60 @@ def write_changes(df: DataFrame, root: str, batch_id: int) -> None:
     write_batch(df, f"{root}/changes", batch_id)
 
 
+def read_changes(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
+    """What micro-batch ``batch_id`` has written."""
+    return spark.read.schema(schema).parquet(batch_path(f"{root}/changes", batch_id))
+
+
 # ---- records seen: one bit each ------------------------------------------------------
 
+WORD, BLOCK = 32, 32_768  # offsets
+
+
+def _marks(records: DataFrame) -> DataFrame:
+    """One row for each word of offsets in which there are records, with a bit for each of them."""
+    return records.groupBy("topic", "partition", "word").agg(F.bit_or("mark").alias("mark"))
+
+
+def _packed(marks: DataFrame) -> DataFrame:
+    """The marks of each block of offsets in one row. Words without records take no room,
+    so a log with gaps between its offsets costs a few bytes for each record at most."""
+    cells = F.array_sort(F.collect_list(F.struct("word", "mark")))
+    blocks = marks.groupBy("topic", "partition", F.expr(f"word DIV {BLOCK // WORD}").alias("block")).agg(cells.alias("_cells"))
+    return blocks.select("topic", "partition", "block", F.col("_cells.word").alias("words"),
+                         F.expr("unhex(array_join(transform(_cells, c -> lpad(hex(c.mark), 8, '0')), ''))").alias("bits"))
+
+
+def _unpacked(seen: DataFrame) -> DataFrame:
+    return (seen.select("topic", "partition", "bits", F.posexplode("words").alias("_at", "word"))
+            .select("topic", "partition", "word", F.expr("CAST(conv(hex(substring(bits, 4 * _at + 1, 4)), 16, 10) AS LONG)").alias("mark")))
+
+
 def _seen(df: DataFrame) -> DataFrame:
-    return df.groupBy("topic", "partition", "block").agg(F.bitmap_or_agg("bits").alias("bits"))
+    return _packed(_marks(_unpacked(df)))
+
+
+def _placed(records: DataFrame) -> DataFrame:
+    return records.withColumns({"word": F.expr(f"offset DIV {WORD}"),
+                                "mark": F.expr(f"shiftleft(1L, CAST(offset % {WORD} AS INT))")})
 
 
 def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     """The records of a micro-batch that no earlier one had, each once.
 
-    Each block of offsets of a log partition has one bitmap, so a record costs a bit.
+    They are dealt out by their place in the log, which serves to find copies and to
+    look up what was seen, so that no task has to sort what it reads.
     """
-    seen = read_stored(batch.sparkSession, root, SEEN, _seen, batch_id)
-    marked = batch.dropDuplicates(RECORD_ID).withColumns({
-        "block": F.bitmap_bucket_number("offset"), "_bit": F.bitmap_bit_position("offset")})
-    byte = "CAST(conv(hex(substring(bits, CAST(_bit DIV 8 AS INT) + 1, 1)), 16, 10) AS INT)"
-    known = F.expr(f"bits IS NOT NULL AND (shiftright({byte}, CAST(_bit % 8 AS INT)) & 1) = 1")
-    return marked.join(seen, ["topic", "partition", "block"], "left").where(~known).drop("block", "_bit", "bits")
+    place = ["topic", "partition", "word"]
+    seen = _unpacked(read_stored(batch.sparkSession, root, SEEN, _seen, batch_id)).withColumnRenamed("mark", "_known")
+    records = _placed(batch).repartition(*place).dropDuplicates([*place, "offset"])
+    known = F.coalesce(F.col("_known").bitwiseAND(F.col("mark")) != 0, F.lit(False))
+    return records.join(seen, place, "left").where(~known).drop("word", "mark", "_known")
 
 
 def mark_seen(fresh: DataFrame, root: str, batch_id: int) -> None:
     """Remember the records that ``unseen`` returned."""
-    write_changes(fresh.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("block"))
-                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits")), root, batch_id)
+    write_changes(_packed(_marks(_placed(fresh.select(*RECORD_ID)))), root, batch_id)
 
 
 # ---- latest contact and address of each customer ----------------------------------------

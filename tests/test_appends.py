@@ -104,6 +104,13 @@ def test_seen_records_cost_one_bit_each(spark, scratch):
     assert state.count() <= 10 and state.agg(F.sum(F.bitmap_count("bits"))).first()[0] == 100_005
 
 
+def test_seen_records_between_gaps_cost_a_few_bytes(spark, scratch):
+    rows = spark.range(0, 2_000).select(F.lit("T").alias("topic"), F.lit(0).alias("partition"), (F.col("id") * 1_000_003).alias("offset"))
+    S.mark_seen(S.unseen(rows, scratch, 0), scratch, 0)
+    assert S.unseen(rows.union(rows.withColumn("offset", F.col("offset") + 1)), scratch, 1).count() == 2_000
+    assert S.read_stored(spark, scratch, S.SEEN, S._seen).agg(F.sum(F.length("bits"))).first()[0] <= 10 * 2_000
+
+
 def test_stored_changes_are_folded_and_read_as_before(spark, scratch, monkeypatch):
     monkeypatch.setattr(S, "FOLD_AFTER", 3)
     merge = lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))
