@@ -299,14 +299,15 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return top.select(F.row_number().over(w).alias("rank"), "key", "spend", "orders")
 
 
-def retry_pairs(orders: DataFrame, bound_seconds: float) -> DataFrame:
+def retry_pairs(orders: DataFrame, bound_seconds: float, new: str = "true") -> DataFrame:
     """Pairs of distinct order records with equal id, the second at most
-    ``bound_seconds`` after the first (ties ordered by partition, offset)."""
-    o = orders.select("id", "partition", "offset", "timestamp", "customer_id", "item_id")
+    ``bound_seconds`` after the first (ties ordered by partition, offset).
+    At least one of the two is ``new``, a condition on orders."""
+    o = orders.select("id", "partition", "offset", "timestamp", "customer_id", "item_id", F.expr(new).alias("new"))
     pairs = join_within(o, o, "id", "timestamp", bound_seconds)
     first = F.struct("l_timestamp", "l_partition", "l_offset")
     second = F.struct("r_timestamp", "r_partition", "r_offset")
-    pairs = pairs.where(first < second)
+    pairs = pairs.where((first < second) & (F.col("l_new") | F.col("r_new")))
     gap = (F.unix_micros("r_timestamp") - F.unix_micros("l_timestamp")) / F.lit(1e6)
     same = (F.col("l_customer_id").eqNullSafe(F.col("r_customer_id"))
             & F.col("l_item_id").eqNullSafe(F.col("r_item_id")))

@@ -22,7 +22,7 @@ from changeweave.functions.render import java_double_text
 from changeweave.operators import records as R
 from changeweave.operators.joins import join_as_of
 from changeweave.plans.inputs import SPECS
-from changeweave.plans.orders import send_notifications
+from changeweave.plans.orders import retry_pairs, send_notifications
 from changeweave.plans.profiles import changes_of
 from changeweave.session import new_location
 from changeweave.sources.logs import (ADDRESS_LOG, CONTACT_LOG, ITEM_LOG, MAIL_LOG, ORDER_LOG,
@@ -148,33 +148,42 @@ def windowed_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- stream-stream retry pairs --------------------------------------------------------
 
+RECENT = "topic string, partition int, offset bigint, timestamp timestamp, id bigint, customer_id bigint, item_id bigint"
+
+
 def run_retry_pairs(spark: SparkSession, source: Source, out_dir: str,
                     bound: str = "1 hour", delay: str = "2 hours",
                     max_files_per_trigger: int | None = None,
                     trigger: dict | None = None) -> StreamingQuery | None:
     """Pairs of order records with equal id, the second within ``bound`` after
-    the first, joined as two watermarked streams so state stays bounded."""
-    def side(prefix: str) -> DataFrame:
-        d = _once(_decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger), delay)
-        d = d.where(F.col("reason").isNull())
-        return d.select(*[F.col(c).alias(prefix + c) for c in
-                          ("id", "partition", "offset", "timestamp", "customer_id", "item_id")])
-
-    a, b = side("a_"), side("b_")
-    cond = (F.expr("a_id = b_id")
-            & F.expr(f"b_timestamp BETWEEN a_timestamp AND a_timestamp + INTERVAL {bound}")
-            & (F.struct("a_timestamp", "a_partition", "a_offset")
-               < F.struct("b_timestamp", "b_partition", "b_offset")))
-    pairs = a.join(b, cond, "inner").select(
-        F.col("a_id").alias("id"), F.col("a_partition").alias("first_partition"),
-        F.col("a_offset").alias("first_offset"), F.col("b_partition").alias("second_partition"),
-        F.col("b_offset").alias("second_offset"),
-        ((F.unix_micros("b_timestamp") - F.unix_micros("a_timestamp")) / F.lit(1e6))
-        .cast("double").alias("gap_seconds"),
-        (F.col("a_customer_id").eqNullSafe(F.col("b_customer_id"))
-         & F.col("a_item_id").eqNullSafe(F.col("b_item_id"))).alias("same_content"))
-    return run(pairs.writeStream.outputMode("append").format("parquet")
-               .option("path", f"{out_dir}/pairs"), f"{out_dir}/_checkpoint", trigger)
+    the first, from the order stream joined with itself.
+
+    The watermark is the latest order time of earlier micro-batches minus ``delay``.
+    Orders at or behind it come too late and are dropped; those that one after it can still pair
+    with are kept in ``out_dir/recent``. A micro-batch joins its orders with each
+    other and with these in one shuffle, so large ones need no keyed state in memory.
+    """
+    dec = _decoded_stream(spark, source, ORDER_LOG, max_files_per_trigger)
+    seconds = spark.sql(f"SELECT unix_micros(TIMESTAMP_SECONDS(0) + INTERVAL {bound}) / 1e6D").first()[0]
+    recent = f"{out_dir}/recent"
+
+    def needed(orders: DataFrame) -> DataFrame:
+        oldest = orders.agg(F.max("timestamp") - F.expr(f"INTERVAL {delay}") - F.expr(f"INTERVAL {bound}"))
+        return orders.where(F.col("timestamp") >= F.lit(oldest.first()[0]))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        known = S.read_stored(spark, recent, RECENT, needed, batch_id)
+        watermark = known.agg(F.max("timestamp") - F.expr(f"INTERVAL {delay}")).first()[0]
+        new = R.accepted(batch, R.ORDER).select(*known.columns)
+        if watermark is not None:
+            new = new.where(F.col("timestamp") > F.lit(watermark)).join(known.select(*RECORD_ID), RECORD_ID, "left_anti")
+        S.write_changes(new, recent, batch_id)
+        orders = S.read_changes(spark, recent, RECENT, batch_id).withColumn("new", F.lit(True))
+        if watermark is not None:
+            orders = orders.unionByName(known.withColumn("new", F.lit(False)))
+        write_batch(retry_pairs(orders, seconds, new="new"), f"{out_dir}/pairs", batch_id)
+
+    return run(dec.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint", trigger)
 
 
 def order_retries_stream(spark: SparkSession, data_dir: str) -> DataFrame:

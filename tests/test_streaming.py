@@ -120,6 +120,26 @@ def test_stream_state_keeps_big_ids_and_ignores_older_offsets(spark, scratch):
     assert [(r.op, r.id, r.city) for r in rows] == [("upsert", 9007199254740993, "NEW")]
 
 
+def test_retry_pairs_meet_across_micro_batches_without_keyed_state(spark, scratch):
+    from logs_builder import write_logs
+
+    # Made-up orders: 7 comes again in the next micro-batch, which also repeats a record; the
+    # last one is over the bound from it. In the end an order comes behind the watermark.
+    order = '{"id":%d,"customerId":1,"itemId":5}'
+    steps = [[(0, 1, 0, "7", order % 7), (0, 2, 60, "8", order % 8)],
+             [(0, 1, 0, "7", order % 7), (1, 1, 1_800, "7", order % 7), (0, 3, 20_000, "9", order % 9)],
+             [(0, 4, 20_060, "9", order % 9), (0, 5, 24_000, "9", order % 9), (1, 2, 61, "8", order % 8)]]
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    for i, step in enumerate(steps):
+        full = write_logs(os.path.join(scratch, f"made{i}"), {"order_log": step})
+        pq.write_table(pq.read_table(os.path.join(full, "order_log.parquet")), os.path.join(src, f"order_log.parquet.part{i}"))
+        J.run_retry_pairs(spark, src, out)
+    pairs = spark.read.parquet(f"{out}/pairs").select("id", "first_offset", "second_partition", "second_offset", "gap_seconds")
+    assert sorted(map(tuple, pairs.collect())) == [(7, 1, 1, 1, 1800.0), (9, 3, 0, 4, 60.0)]
+    assert not os.path.exists(f"{out}/_checkpoint/state")
+
+
 def test_running_stream_takes_its_own_sources_and_new_prices(spark, scratch):
     from changeweave.sources.logs import ENVELOPE
     from logs_builder import write_logs
