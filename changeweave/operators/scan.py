@@ -34,9 +34,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeweave.operators.transforms import spread
 from changeweave.session import stored
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+DEFAULT_ROWS_PER_BUCKET = 500_000
 
 _B = "_scan_bucket"
 _S = "_scan_real"
@@ -118,7 +119,8 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
 
     ``row_bound``: an upper bound on the rows of ``df`` (for instance the row
     count of the raw logs it is derived from). When it is at most
-    ``rows_per_bucket`` no group can be hot and detection is skipped.
+    ``rows_per_bucket`` no group can be hot and detection is skipped. It also
+    decides over how many tasks the rows are spread.
 
     ``detect_sample``: rows sampled with ``sample_fraction`` from the inputs of
     ``df`` (columns: the group columns and ``_scan_order_num``), used to find
@@ -126,6 +128,7 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
     rows are spread over tasks; results never depend on it.
     """
     base = df.withColumn(_ON, order_num)
+    bound = row_bound or 0
     order = [F.col(c) for c in order_cols]
     if row_bound is not None and row_bound <= rows_per_bucket:
         rows = base.withColumn(_B, F.lit(None).cast("long")).withColumn(_S, F.lit(1))
@@ -135,7 +138,7 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
     threshold = max(1, int(rows_per_bucket * sample_fraction))
     hot = hot_groups(detect_sample, group_cols, _ON, threshold)
     if hot is None:
-        rows = base.withColumn(_B, F.lit(None).cast("long")).withColumn(_S, F.lit(1))
+        rows = spread(base, bound, *group_cols).withColumn(_B, F.lit(None).cast("long")).withColumn(_S, F.lit(1))
         return _finish(rows, group_cols, order, aggs, drop_copies_on)
     bucket = F.when(F.col("_cuts").isNotNull(), count_below(F.col("_cuts"), F.col(_ON)).cast("long"))
     rows = (base.join(hot, on=group_cols, how="left")
@@ -155,8 +158,8 @@ def running(df: DataFrame, group_cols: list[str], order_cols: list[str],
     carried = summaries.select(
         *part, *[_window_agg(by_source[s].kind, F.col(s), prior).alias(s) for s in sources])
     sentinels = carried.withColumn(_S, F.lit(0))
-    return _finish(rows.unionByName(sentinels, allowMissingColumns=True), group_cols, order,
-                   aggs, drop_copies_on)
+    rows = spread(rows.unionByName(sentinels, allowMissingColumns=True), bound, *part)
+    return _finish(rows, group_cols, order, aggs, drop_copies_on)
 
 
 def _finish(merged: DataFrame, group_cols: list[str], order: list[Column], aggs: list[Agg],

@@ -41,6 +41,15 @@ def filter_changelog(versions: DataFrame, predicate: Column) -> DataFrame:
     return versions.withColumn("deleted", F.col("deleted") | ~keep)
 
 
+def spread(df: DataFrame, rows: int, *by: str, rows_per_task: int = 100_000) -> DataFrame:
+    """Deal ``df``, of at most ``rows`` rows, out by columns so that each task gets about ``rows_per_task``.
+
+    Grouping or windows by these columns then need no further shuffle, and what
+    a task holds does not grow with the table. Small tables are left to the planner.
+    """
+    return df if rows <= 10 * rows_per_task else df.repartition(-(-rows // rows_per_task), *by)
+
+
 def tap(df: DataFrame, name: str, *metrics: Column) -> tuple[DataFrame, Observation]:
     """Observe records without changing them: aggregate metrics (default a row
     count) are collected as the DataFrame is computed, with no extra pass."""

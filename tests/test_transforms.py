@@ -38,3 +38,9 @@ def test_filtered_changelog_hides_older_matching_versions(spark):
     assert sorted(r.key for r in snapshot(filtered).collect()) == ["j"]
     dropped = X.filter_records(versions, F.col("v") == "in")
     assert sorted(r.key for r in snapshot(dropped).collect()) == ["j", "k"]
+
+
+def test_large_tables_are_spread_by_their_rows(spark):
+    rows = spark.range(3_000).withColumn("k", F.col("id") % 500)
+    assert X.spread(rows, 3_000, "k", rows_per_task=100).rdd.getNumPartitions() == 30
+    assert X.spread(rows, 1_000, "k", rows_per_task=100) is rows
