@@ -11,6 +11,7 @@ from changeweave.functions.json_fields import is_null_value
 from changeweave.operators import maintenance as M
 from changeweave.operators import records as R
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET
+from changeweave.operators.transforms import spread
 from changeweave.plans import inputs as I
 from changeweave.session import new_location
 from changeweave.sources.appends import append_log
@@ -46,6 +47,7 @@ def ingest(spark: SparkSession, data_dir: str, log: str, out_dir: str) -> str:
     out = dec.select(*typed_cols, F.when(rejected, F.col("value")).alias("value"), "reason",
                      F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("outcome"))
     path = f"{out_dir}/{log}"
+    out = spread(out, I.row_bound(spark, data_dir, log), *RECORD_ID)
     out.dropDuplicates(RECORD_ID).write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return path
 
