@@ -9,6 +9,7 @@ from changeweave.functions.json_fields import is_null_value
 from changeweave.operators import records as R
 from changeweave.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, running
 from changeweave.operators.tables import latest_per_key
+from changeweave.operators.transforms import spread
 from changeweave.plans import inputs as I
 from changeweave.session import new_location
 from changeweave.sources.logs import (ADDRESS_LOG, CONTACT_LOG, ENVELOPE_COLUMNS, MAIL_LOG, ORDER_LOG,
@@ -35,7 +36,8 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = (filled.unionByName(read_log(spark, data_dir, MAIL_LOG))
             .join(erased, "key", "left_anti").join(owned, RECORD_ID, "left_anti"))
     path = new_location(spark, "erased-logs")
-    write_log(kept.unionByName(tables.where(tombstone)).dropDuplicates(RECORD_ID), path, partition_by=["topic"])
+    rows = spread(kept.unionByName(tables.where(tombstone)), I.row_bound(spark, data_dir, CONTACT_LOG, ADDRESS_LOG, MAIL_LOG), *RECORD_ID)
+    write_log(rows.dropDuplicates(RECORD_ID), path, partition_by=["topic"])
     return spark.read.parquet(path).select(*ENVELOPE_COLUMNS)
 
 
