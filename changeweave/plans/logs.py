@@ -223,7 +223,7 @@ def _record_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log partition: records, repeats, offsets, times, tombstones, keys, bytes."""
-    facts = _record_facts(spark, data_dir)
+    facts = spread(_record_facts(spark, data_dir), I.row_bound(spark, data_dir, *LOGS), *RECORD_ID)
     per_record = facts.groupBy(*RECORD_ID).agg(
         F.count(F.lit(1)).alias("copies"), F.any_value("timestamp").alias("timestamp"),
         F.any_value("key").alias("key"), F.any_value("tombstone").alias("tombstone"),
