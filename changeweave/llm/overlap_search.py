@@ -43,6 +43,8 @@ ROWS = 500  # documents whose sets a task holds at a time
 BLOCK_SHINGLES = 500_000  # about so many shingles in a searched block
 GROUP = 1_000  # larger groups are spread over several blocks
 QUERIES = 20_000  # at most about so many documents look a block up in one task
+PART_BITS = 32_768  # bits that ``bitmap_construct_agg`` keeps in one row
+FILTER_PARTS = 8_192  # rows of a filter at most, 4 KB each
 
 
 def needed(n):
@@ -177,6 +179,22 @@ def _shared(rows: DataFrame) -> DataFrame:
                         F.max("f").over(same).alias("b")).where("a != b").select("f", "x", "df"))
 
 
+def _passed(rows: DataFrame, chosen: DataFrame, *on: str) -> DataFrame:
+    """All ``rows`` whose columns ``on`` occur in ``chosen``, and about one in 400 of the others.
+
+    A Bloom filter with two bytes for each chosen row, 32 MB at most, is sent to every
+    task, so the rows themselves, with their texts, stay where they are read. Beyond
+    that size it lets more of the others through.
+    """
+    parts = min(FILTER_PARTS, 1 + 16 * chosen.count() // PART_BITS)
+    part = F.pmod(F.xxhash64(*on), F.lit(parts)).alias("_part")
+    places = F.array(*(F.pmod(F.xxhash64(*on, F.lit(i)), F.lit(PART_BITS)) for i in range(4)))
+    bits = chosen.select(part, F.explode(places).alias("at")).groupBy("_part").agg(F.bitmap_construct_agg("at").alias("_bits"))
+    byte = lambda at: F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.select("*", part).join(F.broadcast(bits), "_part")
+            .where(F.forall(places, lambda at: F.getbit(byte(at), (at % 8).cast("int")) == 1)).drop("_part", "_bits"))
+
+
 def _ranked(docs: DataFrame, marked: DataFrame, words: int) -> DataFrame:
     """(f, n, h) of the sets that may have a partner; ``h``: their shared hashes, rare ones first."""
     met = _shared(marked.select("f", F.explode("h").alias("x"))).groupBy("f").agg(F.count("*").alias("met"))
@@ -184,8 +202,8 @@ def _ranked(docs: DataFrame, marked: DataFrame, words: int) -> DataFrame:
     # Copies of a set count several times here, which keeps some sets too many.
     chosen = stored(marked.join(met, "f").where(f"100 * met >= {FORWARD} * {_NEEDED}")
                     .groupBy("f", "n").agg(F.min(F.struct("t", "id")).alias("r")).select("f", "n", "r.*"), "likely")
-    texts = docs.withColumn("t", F.xxhash64("text")).alias("d").join(
-        chosen.alias("c"), (F.col("d.t") == F.col("c.t")) & F.col("d.id").eqNullSafe(F.col("c.id")), "left_semi")
+    # Some other texts may pass as well: their shingles count, but they are not among the chosen sets below.
+    texts = _passed(docs.withColumn("t", F.xxhash64("text")), chosen, "t", "id")
     ranked = _shared(texts.select(utf8("text").alias("text")).mapInArrow(_members(words), "f long, x long")).groupBy("f").agg(F.array_sort(F.collect_set(F.struct("df", "x"))).alias("h"))
     return stored(ranked.join(chosen.select("f", "n"), "f").where(f"size(h) >= {_NEEDED}")
                   .select("f", "n", F.col("h.x").alias("h")), "shared-shingles")

@@ -44,6 +44,21 @@ def test_overlapping_documents_equal_those_of_all_pairs(spark):
     assert overlap_search.overlapping(docs.limit(0)).collect() == []
 
 
+def test_texts_are_read_again_without_a_shuffle(spark):
+    docs = spark.range(60_000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"), F.concat(F.lit("text "), "id").alias("text"))
+    chosen = docs.where("id IS NULL OR id % 10 = 3").select("id", "text")
+    passed = overlap_search._passed(docs, chosen, "id", "text")
+    assert chosen.exceptAll(passed).isEmpty() and passed.count() < 6_001 + 600
+    assert overlap_search._passed(docs, chosen.limit(0), "id", "text").isEmpty()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the chosen rows were too many to broadcast
+    try:
+        plan = overlap_search._passed(docs, chosen, "id", "text")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_values_in_enough_lists_are_found_by_merging_and_probing():
     rng = random.Random(6)
     for _ in range(200):
