@@ -15,6 +15,7 @@ from changeweave.session import new_location
 from changeweave.sources.logs import ENVELOPE, FUNNEL_REPORTS, exists, table_path
 
 BATCH = "batch_id"
+SMALL_LOG = 100_000  # records of a log whose keys are few enough to be sent to every task
 _STORED = T.StructType([*ENVELOPE.fields, T.StructField(BATCH, T.LongType())])
 
 
@@ -22,18 +23,27 @@ def _written(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(_STORED).parquet(path) if exists(spark, path) else None
 
 
-def placed(records: DataFrame, known: DataFrame | None, partitions: Column | int) -> DataFrame:
+def placed(records: DataFrame, known: DataFrame | None, partitions: Column | int, order: tuple[str, ...] = ()) -> DataFrame:
     """Give each record a partition: the one where its key is already, if that is a single one,
-    else one by the key's hash. Records without a key are dealt in turn."""
+    else one by the key's hash. Records without a key are dealt in turn.
+
+    The rows come out sorted by partition and ``order`` within each task. To look up the
+    keys of a large log, all records of a key meet in one task. They only pass through it,
+    unsorted, and are then dealt out by ranges, so no task holds a busy key's records.
+    """
+    large = known is not None and known.count() > SMALL_LOG
     count = partitions if isinstance(partitions, Column) else F.lit(partitions)
     chosen = F.pmod(F.when(F.col("key").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("key")), count)
     if known is not None:
         homes = (known.where("key IS NOT NULL").groupBy("topic", "key")
                  .agg(F.min("partition").alias("_home"), F.max("partition").alias("_other"))
                  .where("_home = _other").drop("_other"))
-        records = records.join(homes, ["topic", "key"], "left")
+        records = records.join(homes.hint("shuffle_hash") if large else homes, ["topic", "key"], "left")
         chosen = F.coalesce(F.col("_home"), chosen)
-    return records.withColumn("partition", chosen.cast("int")).drop("_home")
+    records = records.withColumn("partition", chosen.cast("int")).drop("_home")
+    if large:
+        records = records.repartitionByRange("topic", "partition", *order, "key", "value")
+    return records.sortWithinPartitions("topic", "partition", *order)
 
 
 def append_log(records: DataFrame, path: str, *, partitions: Column | int = 3, earlier: DataFrame | None = None,
@@ -60,8 +70,7 @@ def append_log(records: DataFrame, path: str, *, partitions: Column | int = 3, e
     if "headers" not in records.columns:
         records = records.withColumn("headers", F.lit(None).cast(ENVELOPE["headers"].dataType))
     staged = new_location(spark, "appended")
-    ready = (placed(records, before, partitions).sortWithinPartitions("topic", "partition", *order)
-             .withColumn("_place", F.monotonically_increasing_id()))
+    ready = placed(records, before, partitions, order).withColumn("_place", F.monotonically_increasing_id())
     ready.write.parquet(staged)
     rows = spark.read.schema(ready.schema).parquet(staged).withColumn("_task", F.shiftright("_place", 33))
     group = ["topic", "partition"]

@@ -119,3 +119,26 @@ def test_stored_changes_are_folded_and_read_as_before(spark, scratch, monkeypatc
         S.write_changes(spark.createDataFrame([(0, 1), (1, 2)], "k int, n long"), scratch, i)
     assert {r.k: r.n for r in S.read_stored(spark, scratch, "k int, n long", merge).collect()} == {0: 8, 1: 16}
     assert exists(spark, f"{scratch}/base")
+
+
+def test_a_busy_key_is_not_gathered_when_a_large_log_goes_on(spark, scratch):
+    earlier = spark.range(120_000).selectExpr("'T' AS topic", "CAST(id % 3 AS int) AS partition", "id AS offset", "CAST(id AS string) AS key")
+    records = spark.range(0, 40_000, 1, 4).selectExpr("'T' AS topic", "IF(id % 2 = 0, '7', CAST(id AS string)) AS key",
+                                                      "CAST(id AS string) AS value", "id * 7919 % 40000 AS at")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        sent = append_log(records, f"{scratch}/log", earlier=earlier, order=("at",))
+        busy = sent.where("key = '7'").withColumn("file", F.input_file_name())
+        assert busy.select("file").distinct().count() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    rows = sent.orderBy("partition", "offset").select("partition", "offset", "at", "key").collect()
+    assert len(rows) == 40_000 and all(r.partition == int(r.key) % 3 for r in rows)
+    for p in range(3):
+        own = [r for r in rows if r.partition == p]
+        assert [r.offset for r in own] == list(range(119_997 + p + 1, 119_997 + p + 1 + len(own)))
+        assert [r.at for r in own] == sorted(r.at for r in own)
